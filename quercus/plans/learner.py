@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,10 +86,12 @@ class LevelStore:
         return committed_path(self.spark, self.root, self._name(depth, part)) is not None
 
     def last_complete_level(self) -> int | None:
-        """Deepest level whose nodes and rows are both committed (levels are written in order)."""
+        """Deepest level whose node table is committed (levels are committed in order)."""
+        if not self.has(0, "rows"):
+            return None
         d = None
         i = 0
-        while self.has(i, "nodes") and self.has(i, "rows"):
+        while self.has(i, "nodes"):
             d = i
             i += 1
         return d
@@ -155,32 +157,46 @@ def best_attribute(scores: DataFrame, keys: list[str], attr: str = "attr_idx") -
     return best.select(*keys, F.col("b.a").alias(attr), F.col("b.ce").alias("cond_entropy"))
 
 
-def _grow_level(frontier: DataFrame, rows: DataFrame, feature_domains: DataFrame, id_type: T.DataType,
-                max_depth: int | None) -> DataFrame:
-    """Children of every frontier node (``is_open``), with class totals from the parent's counts."""
-    counts = level_counts(rows)
-    splits = best_attribute(attribute_scores(counts, ["_g", "node_id"]), ["_g", "node_id"]).withColumnRenamed(
-        "attr_idx", "split_idx"
+def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFrame, id_type: T.DataType,
+                max_depth: int | None, n_open: int) -> DataFrame:
+    """Children of every frontier node (``is_open``), with class totals from the parent's counts.
+
+    ``counts`` is the level's stored contingency table. It is hash-partitioned once by node;
+    the per-value and per-attribute sums, the best attribute (a window per node) and the
+    children's totals then all run inside that partitioning without another exchange. A
+    node's counts are bounded by its declared domains times the classes, so one node per
+    task is never too much.
+    """
+    node = ["_g", "node_id"]
+    counts = counts.repartition(*node)
+    per_value = counts.groupBy(*node, "attr_idx", "ord").agg(F.sum("n").alias("n_v"), F.sum(xlog2x("n")).alias("s_v"))
+    per_attr = per_value.groupBy(*node, "attr_idx").agg(
+        F.sum("n_v").alias("n"), F.sum(xlog2x("n_v") - F.col("s_v")).alias("score")
     )
+    key = F.struct(F.round(F.col("score") / F.col("n").cast("double"), 9).alias("k"), F.col("attr_idx").alias("a"))
+    best = per_attr.withColumn("_best", F.min(key).over(Window.partitionBy(*node)))
+    splits = best.filter(F.col("attr_idx") == F.col("_best.a")).select(*node, F.col("attr_idx").alias("split_idx"))
     child_counts = (
-        counts.join(splits.select("_g", "node_id", F.col("split_idx").alias("attr_idx")), ["_g", "node_id", "attr_idx"], "left_semi")
-        .groupBy("_g", "node_id", F.col("ord").alias("ordinal"))
+        counts.join(splits, node)
+        .filter(F.col("attr_idx") == F.col("split_idx"))
+        .groupBy(*node, F.col("ord").alias("ordinal"))
         .agg(
             F.sum("n").alias("n"),
             majority("n", "label").alias("label"),
             F.count_if(F.col("n") > 0).cast("int").alias("n_classes"),
         )
     )
-    parents = frontier.filter("is_open").select("_g", "node_id", "depth", "path", "unused", "branching").join(
-        splits.select("_g", "node_id", "split_idx"), ["_g", "node_id"]
-    )
+    parents = frontier.filter("is_open").select(*node, "depth", "path", "unused", "branching")
+    if n_open <= BROADCAST_NODE_LIMIT:
+        parents = F.broadcast(parents)
+    parents = splits.join(parents, node)
     shared = "_g" not in feature_domains.columns
     dom = feature_domains.select(
         *([] if shared else ["_g"]),
         F.col("attr_idx").alias("split_idx"), "ordinal", F.col("attr").alias("edge_attr"), F.col("value").alias("edge_value"),
     )
     dom_keys = ["split_idx"] if shared else ["_g", "split_idx"]
-    kids = parents.join(F.broadcast(dom), dom_keys).join(child_counts, ["_g", "node_id", "ordinal"], "left")
+    kids = parents.join(F.broadcast(dom), dom_keys).join(child_counts, [*node, "ordinal"], "left")
     depth = F.col("depth") + 1
     unused = F.array_remove("unused", F.col("split_idx"))
     kids = kids.select(
@@ -229,9 +245,16 @@ def _advance_rows(rows: DataFrame, children: DataFrame, n_open: int, id_type: T.
     )
 
 
+MATERIALIZE_EVERY = 3
+
+
+def _open_count(nodes: DataFrame) -> int:
+    return nodes.filter("is_open").count()
+
+
 def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataFrame, groups: DataFrame,
                *, id_type: T.DataType = LONG_ID, max_depth: int | None = None,
-               level_budget: int | None = None) -> DataFrame | None:
+               level_budget: int | None = None, materialize_every: int = MATERIALIZE_EVERY) -> DataFrame | None:
     """Grow every group's tree to completion, resuming from the store's last committed level.
 
     ``rows``: ``_g, vals array<int>, label string, weight bigint`` (NULL-free, encoded);
@@ -242,33 +265,54 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
     Returns the node table with ``_g``, ``path`` and ``ordinal`` alongside the node columns.
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
+
+    A level is complete once its node table is committed. Rows are written every
+    ``materialize_every`` levels; in between they advance through chained broadcast joins
+    against the committed node tables, which is also how a resumed fit rebuilds them.
     """
     last = store.last_complete_level()
     if last is None:
         if rows is None:
             raise ValueError("nothing to resume and no rows given")
         r0 = rows.join(groups.select("_g", "unused"), "_g").withColumn("node_id", F.lit(0).cast(id_type))
-        root = store.write(0, "nodes", _root_nodes(r0, groups, id_type, max_depth))
-        open_roots = root.filter("is_open").select("_g")
-        store.write(0, "rows", r0.join(F.broadcast(open_roots), "_g", "left_semi"))
+        r0 = store.write(0, "rows", r0.select("_g", "node_id", "vals", "label", "weight", "unused"))
+        store.write(0, "nodes", _root_nodes(r0, groups, id_type, max_depth))
         last = 0
+    level_rows = _rebuild_rows(store, last, id_type)
     depth = last
     grown = 0
     while True:
         nodes = store.read(depth, "nodes")
-        n_open = nodes.filter("is_open").count()
+        n_open = _open_count(nodes)
         if n_open == 0:
             break
         if level_budget is not None and grown >= level_budget:
             return None
         grown += 1
-        level_rows = store.read(depth, "rows")
-        children = store.write(depth + 1, "nodes", _grow_level(nodes, level_rows, feature_domains, id_type, max_depth))
-        store.write(depth + 1, "rows", _advance_rows(level_rows, children, n_open, id_type))
+        counts = store.write(depth, "counts", level_counts(level_rows))
+        children = store.write(depth + 1, "nodes", _grow_level(nodes, counts, feature_domains, id_type, max_depth, n_open))
+        level_rows = _advance_rows(level_rows, children, n_open, id_type)
+        if (depth + 1) % materialize_every == 0:
+            level_rows = store.write(depth + 1, "rows", level_rows)
         depth += 1
     return assemble_nodes(store, depth)
 
 
+def _rebuild_rows(store: LevelStore, depth: int, id_type: T.DataType) -> DataFrame:
+    """Rows of the open nodes at ``depth``: the latest stored rows advanced through later levels."""
+    s = depth
+    while s > 0 and not store.has(s, "rows"):
+        s -= 1
+    rows = store.read(s, "rows")
+    if s == 0:
+        open_roots = store.read(0, "nodes").filter("is_open").select("_g")
+        rows = rows.join(F.broadcast(open_roots), "_g", "left_semi")
+    for d in range(s, depth):
+        parents_open = _open_count(store.read(d, "nodes"))
+        rows = _advance_rows(rows, store.read(d + 1, "nodes"), parents_open, id_type)
+    return rows
+
+
 def assemble_nodes(store: LevelStore, depth: int) -> DataFrame:
     """Union the committed levels and attach each inner node's split attribute."""
     levels = [store.read(d, "nodes") for d in range(depth + 1)]

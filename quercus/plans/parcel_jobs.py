@@ -22,7 +22,7 @@ from quercus.operators import tree_ops as TO
 from quercus.plans.fit import collapse_rows, fit_tree
 from quercus.plans.learner import NODE_COLUMNS, LevelStore, attribute_scores, best_attribute
 from quercus.sources import parcels as P
-from quercus.sources.schema_text import Schema, dataset_schema, parse_schema_text
+from quercus.sources.schema_text import Schema, header_schemas
 from quercus.sources.storage import new_scratch_path, write_committed, write_text_file
 
 PARCEL_DATASET = 100
@@ -34,7 +34,10 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def parcel_schema(spark: SparkSession, base: str) -> Schema:
-    return dataset_schema(parse_schema_text(_t(spark, base, "schema_lines")), PARCEL_DATASET)
+    schemas = header_schemas(_t(spark, base, "schema_lines"))
+    if PARCEL_DATASET not in schemas:
+        raise ValueError(f"header dataset {PARCEL_DATASET} is missing or unusable")
+    return schemas[PARCEL_DATASET]
 
 
 def training_rows(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:

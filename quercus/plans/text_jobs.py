@@ -18,6 +18,7 @@ from quercus.plans.fit import fit_text_datasets
 from quercus.plans.learner import NODE_COLUMNS
 from quercus.sources import data_lines as D
 from quercus.sources.schema_text import check_schema_text as _check_schema
+from quercus.sources.schema_text import domains_frame, header_schemas
 from quercus.sources.schema_text import parse_schema_text as _parse_schema
 from quercus.sources.storage import new_scratch_path, write_text_file
 
@@ -64,9 +65,13 @@ def line_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     return D.line_quality_summary(_t(spark, base, "schema_lines"), _t(spark, base, "data_lines"))
 
 
+def _domains(schema_lines: DataFrame) -> DataFrame:
+    return domains_frame(schema_lines.sparkSession, header_schemas(schema_lines))
+
+
 def clean_datasets(schema_lines: DataFrame, data_lines: DataFrame) -> DataFrame:
     """Datasets with a usable header and no invalid line among their first loads."""
-    with_header = _parse_schema(schema_lines).select("dataset_id").distinct()
+    with_header = _domains(schema_lines).select("dataset_id").distinct()
     bad = D.quarantine_bad_lines(schema_lines, data_lines).select("dataset_id").distinct()
     present = D.first_loads(data_lines).select("dataset_id").distinct()
     return present.join(with_header, "dataset_id").join(bad, "dataset_id", "left_anti")
@@ -78,7 +83,7 @@ def class_entropy_per_dataset(spark: SparkSession, base: str) -> DataFrame:
     ok = clean_datasets(sl, dl)
     valid = D.valid_lines(sl, dl).join(ok, "dataset_id", "left_semi")
     per = valid.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
-    classes = _parse_schema(sl).filter("is_label").join(ok, "dataset_id", "left_semi").select("dataset_id", F.col("value").alias("label"))
+    classes = _domains(sl).filter("is_label").join(ok, "dataset_id", "left_semi").select("dataset_id", F.col("value").alias("label"))
     grid = classes.join(per, ["dataset_id", "label"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     tot = grid.groupBy("dataset_id").agg(F.sum("n").alias("total"), F.sum(xlog2x("n")).alias("s"))
     return grid.join(tot, "dataset_id").select(
@@ -89,7 +94,7 @@ def class_entropy_per_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fit_datasets(spark: SparkSession, sl: DataFrame, dl: DataFrame, datasets: DataFrame) -> DataFrame:
-    domains = _parse_schema(sl).join(datasets, "dataset_id", "left_semi")
+    domains = _domains(sl).join(datasets, "dataset_id", "left_semi")
     valid = D.valid_lines(sl, dl).join(datasets, "dataset_id", "left_semi")
     return fit_text_datasets(spark, valid.select("dataset_id", "ords", "label"), domains)
 
@@ -140,7 +145,7 @@ def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Da
 def text_dataset_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per clean dataset: how many of its own lines its tree labels correctly."""
     nodes, sl, dl, ok = _clean_fit(spark, base)
-    names = _parse_schema(sl).filter(~F.col("is_label")).groupBy("dataset_id").agg(
+    names = _domains(sl).filter(~F.col("is_label")).groupBy("dataset_id").agg(
         F.sort_array(F.collect_list(F.struct("attr_idx", "attr"))).alias("a")
     ).select("dataset_id", F.transform("a", lambda x: x["attr"]).alias("names"))
     valid = D.valid_lines(sl, dl).join(ok, "dataset_id", "left_semi").join(F.broadcast(names), "dataset_id")

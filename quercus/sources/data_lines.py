@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quercus.functions.columns import split_fields
-from quercus.sources.schema_text import parse_schema_text
+from quercus.sources.schema_text import Schema, domains_frame, header_schemas
 from quercus.sources.storage import commit_marker, list_names, path_exists, read_small_text
 
 LINE_COLUMNS = ["dataset_id", "file_name", "line_no", "line", "loaded_at"]
@@ -114,19 +114,16 @@ class LineStore:
         return self.spark.read.option("mergeSchema", "false").parquet(*paths).select(*LINE_COLUMNS)
 
 
-def dataset_domain_maps(domains: DataFrame) -> DataFrame:
-    """Per dataset: ``k`` and, per column (attributes then class), a value-to-ordinal map."""
-    per_col = domains.groupBy("dataset_id", "attr_idx").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "ordinal"))).alias("dmap"),
-        F.first("is_label").alias("is_label"),
-    )
-    per_ds = per_col.groupBy("dataset_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("attr_idx", "dmap"))).alias("cols"),
-        F.count_if(~F.col("is_label")).cast("int").alias("k"),
-    )
-    return per_ds.select(
-        "dataset_id", "k", F.transform(F.sequence(F.lit(0), F.col("k")), lambda i: F.element_at("cols", i)).alias("dmaps")
-    )
+def dataset_domain_maps(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
+    """Per dataset: ``k`` and, per column (attributes then class), a value-to-ordinal map.
+
+    One small row per declared header, built as a local relation and broadcast to the lines.
+    """
+    rows = [
+        (ds, len(sc.features), [{v: o for o, v in enumerate(d)} for d in (*sc.domains, sc.classes)])
+        for ds, sc in schemas.items()
+    ]
+    return spark.createDataFrame(rows, "dataset_id bigint, k int, dmaps array<map<string,int>>")
 
 
 def validate_lines(schema_lines: DataFrame, lines: DataFrame) -> DataFrame:
@@ -137,8 +134,7 @@ def validate_lines(schema_lines: DataFrame, lines: DataFrame) -> DataFrame:
     undeclared field) and ``ords`` (ordinals of the first ``k + 1`` fields of a valid line).
     The per-dataset domain maps are one small row per declared header and are broadcast.
     """
-    domains = parse_schema_text(schema_lines)
-    maps = dataset_domain_maps(domains)
+    maps = dataset_domain_maps(lines.sparkSession, header_schemas(schema_lines))
     lined = lines.select(*LINE_COLUMNS).withColumn("fields", split_fields("line")).withColumn(
         "n_fields", F.size("fields").cast("int")
     )
@@ -198,8 +194,7 @@ def check_line_domains(schema_lines: DataFrame, data_lines: DataFrame) -> DataFr
     Lines shorter than ``k + 1`` fields are counted once per dataset in a row whose
     ``attr_idx`` and ``value`` are NULL. Datasets without a usable header are skipped.
     """
-    domains = parse_schema_text(schema_lines)
-    maps = dataset_domain_maps(domains)
+    maps = dataset_domain_maps(data_lines.sparkSession, header_schemas(schema_lines))
     lined = first_loads(data_lines).select("dataset_id", split_fields("line").alias("fields"))
     j = lined.join(F.broadcast(maps), "dataset_id", "inner")
     short = F.size("fields") < F.col("k") + 1

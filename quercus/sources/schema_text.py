@@ -168,12 +168,57 @@ class Schema:
 MAX_DECLARED_VALUES = 1_000_000
 
 
+def collect_schemas(domains: DataFrame) -> dict[int, Schema]:
+    """Fetch every clean header's declared schema to the driver (headers are small; checked)."""
+    rows = domains.select("dataset_id", "attr_idx", "attr", "ordinal", "value", "is_label")
+    rows = rows.limit(MAX_DECLARED_VALUES + 1).collect()
+    if len(rows) > MAX_DECLARED_VALUES:
+        raise ValueError(f"headers declare more than {MAX_DECLARED_VALUES} values")
+    by_ds: dict[int, list] = {}
+    for r in rows:
+        by_ds.setdefault(int(r["dataset_id"]), []).append(r)
+    return {ds: _schema_of(ds, rs) for ds, rs in sorted(by_ds.items())}
+
+
+_SCHEMA_CACHE: dict[tuple, dict[int, Schema]] = {}
+
+
+def header_schemas(schema_lines: DataFrame) -> dict[int, Schema]:
+    """Parsed schemas of a header table, parsed once per set of input files in this process."""
+    try:
+        key = tuple(sorted(schema_lines.inputFiles()))
+    except Exception:
+        key = ()
+    if key and key in _SCHEMA_CACHE:
+        return _SCHEMA_CACHE[key]
+    out = collect_schemas(parse_schema_text(schema_lines))
+    if key:
+        _SCHEMA_CACHE[key] = out
+    return out
+
+
+def domains_frame(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
+    """The ``domains`` table rebuilt from parsed schemas as a local relation (no scan)."""
+    rows = []
+    for ds, sc in schemas.items():
+        for i, (f, d) in enumerate(zip(sc.features, sc.domains)):
+            rows += [(ds, i, f, o, v, False) for o, v in enumerate(d)]
+        rows += [(ds, len(sc.features), None, o, v, True) for o, v in enumerate(sc.classes)]
+    return spark.createDataFrame(
+        rows, "dataset_id bigint, attr_idx int, attr string, ordinal int, value string, is_label boolean"
+    )
+
+
 def dataset_schema(domains: DataFrame, dataset_id: int) -> Schema:
     """Fetch one dataset's declared schema to the driver (a header is small; its size is checked)."""
     rows = domains.filter(F.col("dataset_id") == dataset_id).select("attr_idx", "attr", "ordinal", "value", "is_label")
     rows = rows.limit(MAX_DECLARED_VALUES + 1).collect()
     if len(rows) > MAX_DECLARED_VALUES:
         raise ValueError(f"dataset {dataset_id} declares more than {MAX_DECLARED_VALUES} values")
+    return _schema_of(dataset_id, rows)
+
+
+def _schema_of(dataset_id: int, rows: list) -> Schema:
     if not rows:
         raise ValueError(f"dataset {dataset_id} has no usable header")
     feats: dict[int, tuple[str, list[tuple[int, str]]]] = {}
