@@ -128,8 +128,8 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
             "weight",
         )
     fdom = spark.createDataFrame(
-        [(i, f, o, v) for i, (f, d) in enumerate(zip(schema.features, schema.domains)) for o, v in enumerate(d)],
-        "attr_idx int, attr string, ordinal int, value string",
+        [(i, f, list(d)) for i, (f, d) in enumerate(zip(schema.features, schema.domains))],
+        "attr_idx int, attr string, values array<string>",
     )
     if by:
         groups = collapsed.select("_g").distinct()
@@ -159,32 +159,31 @@ def _committed_input(store: LevelStore) -> str:
     return path
 
 
-def fit_text_datasets(spark: SparkSession, valid: DataFrame, domains: DataFrame, *,
+def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int, Schema], *,
                       store: LevelStore | None = None, max_depth: int | None = None) -> DataFrame:
     """One tree per dataset of validated text lines, each with its own header's domains.
 
-    ``valid``: ``dataset_id, ords array<int>`` (first ``k`` field ordinals) and ``label``.
-    ``domains``: the parsed header table. All datasets grow in the same passes.
+    ``valid``: ``dataset_id, ords array<int>`` (ordinals of the first ``k`` fields) and
+    ``label``. ``schemas``: the parsed headers of the datasets to fit. All datasets grow in
+    the same passes; their domains travel as small local tables.
     """
     store = store or LevelStore.fresh(spark, "text-fit")
-    feat = domains.filter(~F.col("is_label"))
-    meta = domains.groupBy("dataset_id").agg(
-        F.max(F.col("ordinal") + 1).alias("max_dom"),
-        F.count_distinct(F.when(~F.col("is_label"), F.col("attr_idx"))).cast("int").alias("k"),
+    ids = sorted(schemas)
+    bound_b = max((sc.branching for sc in schemas.values()), default=1)
+    bound_k = max((len(sc.features) for sc in schemas.values()), default=0)
+    id_type = id_type_for(bound_b, bound_k if max_depth is None else min(bound_k, max_depth))
+    groups = spark.createDataFrame(
+        [(ds, sc.branching, list(range(len(sc.features)))) for ds, sc in schemas.items()],
+        "_g bigint, branching bigint, unused array<int>",
     )
-    bounds = meta.agg(F.max("max_dom").alias("b"), F.max("k").alias("k")).collect()[0]
-    id_type = id_type_for(int(bounds["b"] or 1), int(bounds["k"] or 0) if max_depth is None else min(int(bounds["k"] or 0), max_depth))
-    present = valid.select("dataset_id").distinct()
-    groups = meta.join(present, "dataset_id").select(
-        F.col("dataset_id").alias("_g"),
-        F.col("max_dom").cast("long").alias("branching"),
-        F.sequence(F.lit(0), F.col("k") - 1).cast(T.ArrayType(T.IntegerType())).alias("unused"),
+    fdom = spark.createDataFrame(
+        [(ds, i, f, list(d)) for ds, sc in schemas.items() for i, (f, d) in enumerate(zip(sc.features, sc.domains))],
+        "_g bigint, attr_idx int, attr string, values array<string>",
     )
     rows = None
     if store.last_complete_level() is None:
-        rows = valid.groupBy(F.col("dataset_id").alias("_g"), F.col("ords").alias("vals"), "label").agg(
-            F.count(F.lit(1)).alias("weight")
-        )
-    fdom = feat.select(F.col("dataset_id").alias("_g"), "attr_idx", "attr", "ordinal", "value")
+        rows = valid.filter(F.col("dataset_id").isin(ids)).groupBy(
+            F.col("dataset_id").cast("long").alias("_g"), F.col("ords").alias("vals"), "label"
+        ).agg(F.count(F.lit(1)).alias("weight"))
     nodes = grow_trees(store, rows, fdom, groups, id_type=id_type, max_depth=max_depth)
     return nodes.withColumnRenamed("_g", "dataset_id")

@@ -42,11 +42,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quercus.functions.columns import majority, xlog2x
-from quercus.sources.storage import committed_path, new_scratch_path, read_committed, write_committed
+from pyspark import StorageLevel
+
+from quercus.sources.storage import committed_path, content_bytes, new_scratch_path, read_committed, write_committed
 
 LONG_ID = T.LongType()
 WIDE_ID = T.DecimalType(38, 0)
-BROADCAST_NODE_LIMIT = 2_000_000
+BROADCAST_BYTES_LIMIT = 16 * 1024 * 1024
 
 NODE_COLUMNS = ["node_id", "parent_id", "depth", "edge_attr", "edge_value", "split_attr", "is_leaf", "label", "n"]
 
@@ -82,6 +84,35 @@ class LevelStore:
     def read(self, depth: int, part: str) -> DataFrame | None:
         return read_committed(self.spark, self.root, self._name(depth, part))
 
+    def write_nodes(self, depth: int, df: DataFrame) -> None:
+        """Commit a level's nodes, split into ``is_open=true`` and ``is_open=false`` folders."""
+        write_committed(df, self.root, self._name(depth, "nodes"), partition_by=["is_open"])
+
+    def _nodes_path(self, depth: int) -> str:
+        path = committed_path(self.spark, self.root, self._name(depth, "nodes"))
+        if path is None:
+            raise ValueError(f"level {depth} of {self.root} is not committed")
+        return path
+
+    def open_bytes(self, depth: int) -> int | None:
+        """Size of the level's open nodes on storage, None when no node is open (no job runs)."""
+        return content_bytes(self.spark, f"{self._nodes_path(depth)}/is_open=true")
+
+    def read_nodes(self, depth: int, which: str = "all") -> DataFrame | None:
+        """A level's nodes: ``open``, ``closed`` or ``all``, with the ``is_open`` flag restored."""
+        base = self._nodes_path(depth)
+        parts = []
+        for flag in ([True] if which == "open" else [False] if which == "closed" else [True, False]):
+            sub = f"{base}/is_open={'true' if flag else 'false'}"
+            if content_bytes(self.spark, sub) is not None:
+                parts.append(self.spark.read.parquet(sub).withColumn("is_open", F.lit(flag)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def has(self, depth: int, part: str) -> bool:
         return committed_path(self.spark, self.root, self._name(depth, part)) is not None
 
@@ -158,45 +189,49 @@ def best_attribute(scores: DataFrame, keys: list[str], attr: str = "attr_idx") -
 
 
 def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFrame, id_type: T.DataType,
-                max_depth: int | None, n_open: int) -> DataFrame:
-    """Children of every frontier node (``is_open``), with class totals from the parent's counts.
-
-    ``counts`` is the level's stored contingency table. It is hash-partitioned once by node;
-    the per-value and per-attribute sums, the best attribute (a window per node) and the
-    children's totals then all run inside that partitioning without another exchange. A
-    node's counts are bounded by its declared domains times the classes, so one node per
-    task is never too much.
+                max_depth: int | None, open_bytes: int) -> DataFrame:
+    """Children of every frontier node, with class totals taken from the parent's counts.
+
+    ``counts`` is the level's contingency table, hash-partitioned by node. Every step below
+    groups or joins on the node key, so it stays inside that partitioning with no further
+    exchange: per-value and per-attribute sums, the best attribute (a struct minimum), and
+    the children's totals, folded into one ``ordinal -> totals`` map per node. Each node
+    then explodes the declared values of its split attribute (a small broadcast table of
+    domain arrays), so unseen values still get a child. A node's counts are bounded by its
+    declared domains times the classes, so one node per task is never too much.
     """
     node = ["_g", "node_id"]
-    counts = counts.repartition(*node)
     per_value = counts.groupBy(*node, "attr_idx", "ord").agg(F.sum("n").alias("n_v"), F.sum(xlog2x("n")).alias("s_v"))
     per_attr = per_value.groupBy(*node, "attr_idx").agg(
         F.sum("n_v").alias("n"), F.sum(xlog2x("n_v") - F.col("s_v")).alias("score")
     )
     key = F.struct(F.round(F.col("score") / F.col("n").cast("double"), 9).alias("k"), F.col("attr_idx").alias("a"))
-    best = per_attr.withColumn("_best", F.min(key).over(Window.partitionBy(*node)))
-    splits = best.filter(F.col("attr_idx") == F.col("_best.a")).select(*node, F.col("attr_idx").alias("split_idx"))
-    child_counts = (
+    splits = per_attr.groupBy(*node).agg(F.min(key)["a"].alias("split_idx"))
+    child = (
         counts.join(splits, node)
         .filter(F.col("attr_idx") == F.col("split_idx"))
-        .groupBy(*node, F.col("ord").alias("ordinal"))
+        .groupBy(*node, "ord")
         .agg(
             F.sum("n").alias("n"),
             majority("n", "label").alias("label"),
             F.count_if(F.col("n") > 0).cast("int").alias("n_classes"),
         )
     )
-    parents = frontier.filter("is_open").select(*node, "depth", "path", "unused", "branching")
-    if n_open <= BROADCAST_NODE_LIMIT:
+    seen = child.groupBy(*node).agg(
+        F.map_from_entries(F.collect_list(F.struct("ord", F.struct("n", "label", "n_classes")))).alias("seen")
+    )
+    decided = splits.join(seen, node, "left")
+    parents = frontier.select(*node, "depth", "path", "unused", "branching")
+    if open_bytes <= BROADCAST_BYTES_LIMIT:
         parents = F.broadcast(parents)
-    parents = splits.join(parents, node)
     shared = "_g" not in feature_domains.columns
     dom = feature_domains.select(
-        *([] if shared else ["_g"]),
-        F.col("attr_idx").alias("split_idx"), "ordinal", F.col("attr").alias("edge_attr"), F.col("value").alias("edge_value"),
+        *([] if shared else ["_g"]), F.col("attr_idx").alias("split_idx"), F.col("attr").alias("edge_attr"), "values"
     )
     dom_keys = ["split_idx"] if shared else ["_g", "split_idx"]
-    kids = parents.join(F.broadcast(dom), dom_keys).join(child_counts, [*node, "ordinal"], "left")
+    kids = decided.join(parents, node).join(F.broadcast(dom), dom_keys)
+    kids = kids.select("*", F.posexplode("values").alias("ordinal", "edge_value"))
+    stats = F.element_at(F.col("seen"), F.col("ordinal"))
     depth = F.col("depth") + 1
     unused = F.array_remove("unused", F.col("split_idx"))
     kids = kids.select(
@@ -205,21 +240,25 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
         F.col("node_id").cast(id_type).alias("parent_id"),
         depth.alias("depth"),
         F.array_append("path", F.col("ordinal")).alias("path"),
-        "ordinal",
+        F.col("ordinal").cast("int").alias("ordinal"),
         F.col("split_idx").alias("edge_attr_idx"),
         "edge_attr",
         "edge_value",
-        "label",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("n_classes", F.lit(0)).cast("int").alias("n_classes"),
+        stats["label"].alias("label"),
+        F.coalesce(stats["n"], F.lit(0)).cast("long").alias("n"),
+        F.coalesce(stats["n_classes"], F.lit(0)).cast("int").alias("n_classes"),
         unused.alias("unused"),
         "branching",
     )
     return kids.withColumn("is_open", _open_flag(F.col("n_classes"), F.col("unused"), F.col("depth"), max_depth))
 
 
-def _advance_rows(rows: DataFrame, children: DataFrame, n_open: int, id_type: T.DataType) -> DataFrame:
-    """Move each row one edge down and keep it only if its child is still open."""
+def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int, id_type: T.DataType) -> DataFrame:
+    """Move each row one edge down and keep it only if its child is still open.
+
+    The moves table has one row per split parent; it is broadcast when the parents' stored
+    size is under the limit, else joined with a shuffle on the node key.
+    """
     moves = (
         children.filter("is_open")
         .groupBy("_g", F.col("parent_id").alias("node_id"))
@@ -229,7 +268,7 @@ def _advance_rows(rows: DataFrame, children: DataFrame, n_open: int, id_type: T.
             F.first("branching").alias("branching"),
         )
     )
-    if n_open <= BROADCAST_NODE_LIMIT:
+    if parents_bytes <= BROADCAST_BYTES_LIMIT:
         moves = F.broadcast(moves)
     moved = rows.join(moves, ["_g", "node_id"]).withColumn(
         "ord", F.element_at("vals", F.col("split_idx") + 1)
@@ -248,10 +287,6 @@ def _advance_rows(rows: DataFrame, children: DataFrame, n_open: int, id_type: T.
 MATERIALIZE_EVERY = 3
 
 
-def _open_count(nodes: DataFrame) -> int:
-    return nodes.filter("is_open").count()
-
-
 def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataFrame, groups: DataFrame,
                *, id_type: T.DataType = LONG_ID, max_depth: int | None = None,
                level_budget: int | None = None, materialize_every: int = MATERIALIZE_EVERY) -> DataFrame | None:
@@ -259,16 +294,19 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
 
     ``rows``: ``_g, vals array<int>, label string, weight bigint`` (NULL-free, encoded);
     it may be None when resuming a store whose level 0 is committed.
-    ``feature_domains``: ``[_g,] attr_idx, attr, ordinal, value``; without ``_g`` the
-    domains are shared by every group. Declared domains are small and broadcast.
+    ``feature_domains``: ``[_g,] attr_idx, attr, values array<string>`` (declared values in
+    order); without ``_g`` the domains are shared by every group. They are small and broadcast.
     ``groups``: ``_g, branching bigint, unused array<int>`` (attributes available at the root).
     Returns the node table with ``_g``, ``path`` and ``ordinal`` alongside the node columns.
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
 
-    A level is complete once its node table is committed. Rows are written every
-    ``materialize_every`` levels; in between they advance through chained broadcast joins
-    against the committed node tables, which is also how a resumed fit rebuilds them.
+    A level is complete once its node table is committed; that write is the level's only
+    job. Its counts are cached so the plan computes them once, and rows stay persisted from
+    one level to the next and are written every ``materialize_every`` levels, which cuts the
+    lineage; a resumed fit rebuilds them from the last written rows through the committed
+    node tables. Whether a frontier is empty, and whether it is small enough to broadcast,
+    is read from the size of its ``is_open=true`` folder, without a Spark job.
     """
     last = store.last_complete_level()
     if last is None:
@@ -276,25 +314,38 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
             raise ValueError("nothing to resume and no rows given")
         r0 = rows.join(groups.select("_g", "unused"), "_g").withColumn("node_id", F.lit(0).cast(id_type))
         r0 = store.write(0, "rows", r0.select("_g", "node_id", "vals", "label", "weight", "unused"))
-        store.write(0, "nodes", _root_nodes(r0, groups, id_type, max_depth))
+        store.write_nodes(0, _root_nodes(r0, groups, id_type, max_depth))
         last = 0
     level_rows = _rebuild_rows(store, last, id_type)
     depth = last
     grown = 0
-    while True:
-        nodes = store.read(depth, "nodes")
-        n_open = _open_count(nodes)
-        if n_open == 0:
-            break
-        if level_budget is not None and grown >= level_budget:
-            return None
-        grown += 1
-        counts = store.write(depth, "counts", level_counts(level_rows))
-        children = store.write(depth + 1, "nodes", _grow_level(nodes, counts, feature_domains, id_type, max_depth, n_open))
-        level_rows = _advance_rows(level_rows, children, n_open, id_type)
-        if (depth + 1) % materialize_every == 0:
-            level_rows = store.write(depth + 1, "rows", level_rows)
-        depth += 1
+    cached: list[DataFrame] = []
+    try:
+        while True:
+            open_bytes = store.open_bytes(depth)
+            if open_bytes is None:
+                break
+            if level_budget is not None and grown >= level_budget:
+                return None
+            grown += 1
+            level_rows = level_rows.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(level_rows)
+            frontier = store.read_nodes(depth, "open")
+            counts = level_counts(level_rows).repartition("_g", "node_id").persist(StorageLevel.MEMORY_AND_DISK)
+            store.write_nodes(depth + 1, _grow_level(frontier, counts, feature_domains, id_type, max_depth, open_bytes))
+            counts.unpersist()
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            depth += 1
+            child_open = store.open_bytes(depth)
+            if child_open is None:
+                continue
+            level_rows = _advance_rows(level_rows, store.read_nodes(depth, "open"), open_bytes, id_type)
+            if depth % materialize_every == 0:
+                level_rows = store.write(depth, "rows", level_rows)
+    finally:
+        for df in cached:
+            df.unpersist()
     return assemble_nodes(store, depth)
 
 
@@ -305,17 +356,21 @@ def _rebuild_rows(store: LevelStore, depth: int, id_type: T.DataType) -> DataFra
         s -= 1
     rows = store.read(s, "rows")
     if s == 0:
-        open_roots = store.read(0, "nodes").filter("is_open").select("_g")
-        rows = rows.join(F.broadcast(open_roots), "_g", "left_semi")
+        open_roots = store.read_nodes(0, "open")
+        if open_roots is None:
+            return rows.limit(0)
+        rows = rows.join(F.broadcast(open_roots.select("_g")), "_g", "left_semi")
     for d in range(s, depth):
-        parents_open = _open_count(store.read(d, "nodes"))
-        rows = _advance_rows(rows, store.read(d + 1, "nodes"), parents_open, id_type)
+        kids = store.read_nodes(d + 1, "open")
+        if kids is None:
+            return rows.limit(0)
+        rows = _advance_rows(rows, kids, store.open_bytes(d) or 0, id_type)
     return rows
 
 
 def assemble_nodes(store: LevelStore, depth: int) -> DataFrame:
     """Union the committed levels and attach each inner node's split attribute."""
-    levels = [store.read(d, "nodes") for d in range(depth + 1)]
+    levels = [store.read_nodes(d) for d in range(depth + 1)]
     nodes = levels[0]
     for lv in levels[1:]:
         nodes = nodes.unionByName(lv)

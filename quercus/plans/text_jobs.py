@@ -93,10 +93,16 @@ def class_entropy_per_dataset(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _fit_datasets(spark: SparkSession, sl: DataFrame, dl: DataFrame, datasets: DataFrame) -> DataFrame:
-    domains = _domains(sl).join(datasets, "dataset_id", "left_semi")
-    valid = D.valid_lines(sl, dl).join(datasets, "dataset_id", "left_semi")
-    return fit_text_datasets(spark, valid.select("dataset_id", "ords", "label"), domains)
+def _fit_datasets(spark: SparkSession, sl: DataFrame, dl: DataFrame, datasets: list[int]) -> DataFrame:
+    """Grow the trees of the given datasets (a short list of header ids) in one grouped fit."""
+    schemas = {ds: sc for ds, sc in header_schemas(sl).items() if ds in set(datasets)}
+    valid = D.valid_lines(sl, dl).filter(F.col("dataset_id").isin(list(schemas)))
+    return fit_text_datasets(spark, valid.select("dataset_id", "ords", "label"), schemas)
+
+
+def clean_dataset_ids(schema_lines: DataFrame, data_lines: DataFrame) -> list[int]:
+    """Ids of the clean datasets (one per declared header, so a short list)."""
+    return sorted(int(r[0]) for r in clean_datasets(schema_lines, data_lines).collect())
 
 
 def _require_clean(sl: DataFrame, dl: DataFrame, dataset_id: int) -> None:
@@ -117,9 +123,8 @@ def train_tree_from_text(spark: SparkSession, base: str, dataset_id: int = 101,
     sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
     _require_clean(sl, dl, dataset_id)
     out = out or new_scratch_path(spark, f"text-tree-{dataset_id}")
-    one = spark.range(1).select(F.lit(dataset_id).cast("long").alias("dataset_id"))
     t0 = time.perf_counter()
-    nodes = _fit_datasets(spark, sl, dl, one)
+    nodes = _fit_datasets(spark, sl, dl, [dataset_id])
     elapsed = time.perf_counter() - t0
     nodes.drop("dataset_id").write.mode("overwrite").parquet(f"{out}/nodes")
     stored = spark.read.parquet(f"{out}/nodes")
@@ -136,19 +141,19 @@ def save_tree_model(spark: SparkSession, base: str, dataset_id: int = 101, out:
     return spark.read.parquet(f"{out}/nodes").select(*NODE_COLUMNS)
 
 
-def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, list[int]]:
     sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
-    ok = clean_datasets(sl, dl)
+    ok = clean_dataset_ids(sl, dl)
     return _fit_datasets(spark, sl, dl, ok), sl, dl, ok
 
 
 def text_dataset_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per clean dataset: how many of its own lines its tree labels correctly."""
     nodes, sl, dl, ok = _clean_fit(spark, base)
-    names = _domains(sl).filter(~F.col("is_label")).groupBy("dataset_id").agg(
+    names = _domains(sl).filter(~F.col("is_label")).select("dataset_id", "attr_idx", "attr").distinct().groupBy("dataset_id").agg(
         F.sort_array(F.collect_list(F.struct("attr_idx", "attr"))).alias("a")
     ).select("dataset_id", F.transform("a", lambda x: x["attr"]).alias("names"))
-    valid = D.valid_lines(sl, dl).join(ok, "dataset_id", "left_semi").join(F.broadcast(names), "dataset_id")
+    valid = D.valid_lines(sl, dl).filter(F.col("dataset_id").isin(ok)).join(F.broadcast(names), "dataset_id")
     routed = TO.route(valid, nodes, F.map_from_arrays("names", "vals"), group=["dataset_id"])
     labels = nodes.filter("is_leaf").select("dataset_id", "node_id", F.col("label").alias("predicted"))
     scored = routed.join(labels, ["dataset_id", "node_id"], "left")
@@ -179,6 +184,5 @@ def export_report_per_dataset(spark: SparkSession, base: str, out: str | None =
 def fit_meter_faults_tree(spark: SparkSession, base: str, dataset_id: int = 104) -> DataFrame:
     """Tree of the wide meter dataset from its valid lines; deep ids switch to decimal(38,0)."""
     sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
-    one = spark.range(1).select(F.lit(dataset_id).cast("long").alias("dataset_id"))
-    nodes = _fit_datasets(spark, sl, dl, one)
+    nodes = _fit_datasets(spark, sl, dl, [dataset_id])
     return nodes.select(*NODE_COLUMNS)

@@ -44,6 +44,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def content_bytes(spark: SparkSession, path: str) -> int | None:
+    """Total size in bytes of the files under ``path``, or None when it does not exist."""
+    fs, jpath = _jvm_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _jvm_path(spark, path)
