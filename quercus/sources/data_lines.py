@@ -95,11 +95,11 @@ class LineStore:
             candidates = candidates.join(done.select("file_name"), "file_name", "left_anti")
         attempt = f"{self.root}/attempts/{uuid.uuid4().hex}"
         candidates.write.partitionBy("dataset_id").parquet(f"{attempt}/lines")
+        if not any(n.startswith("dataset_id=") for n in list_names(self.spark, f"{attempt}/lines")):
+            return 0
         written = self.spark.read.parquet(f"{attempt}/lines")
         files = written.groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_lines"))
         files.write.parquet(f"{attempt}/files")
-        if self.spark.read.parquet(f"{attempt}/files").limit(1).count() == 0:
-            return 0
         runs = self._runs()
         run = (runs[-1] if runs else 0) + 1
         if not commit_marker(self.spark, f"{self.root}/_runs/run-{run:08d}", attempt):
@@ -110,8 +110,11 @@ class LineStore:
         folders = self._committed_folders()
         if not folders:
             raise ValueError(f"nothing loaded into {self.root}")
-        paths = [f"{f}/lines" for f in folders if path_exists(self.spark, f"{f}/lines")]
-        return self.spark.read.option("mergeSchema", "false").parquet(*paths).select(*LINE_COLUMNS)
+        parts = [self.spark.read.parquet(f"{f}/lines").select(*LINE_COLUMNS) for f in folders if path_exists(self.spark, f"{f}/lines")]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
 
 def dataset_domain_maps(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
