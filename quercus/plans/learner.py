@@ -69,6 +69,7 @@ class LevelStore:
 
     spark: SparkSession
     root: str
+    node_schema: T.StructType | None = None
 
     @staticmethod
     def fresh(spark: SparkSession, name: str = "tree-fit") -> "LevelStore":
@@ -105,7 +106,10 @@ class LevelStore:
         for flag in ([True] if which == "open" else [False] if which == "closed" else [True, False]):
             sub = f"{base}/is_open={'true' if flag else 'false'}"
             if content_bytes(self.spark, sub) is not None:
-                parts.append(self.spark.read.parquet(sub).withColumn("is_open", F.lit(flag)))
+                if self.node_schema is None:
+                    self.node_schema = self.spark.read.parquet(sub).schema
+                nodes = self.spark.read.schema(self.node_schema).parquet(sub)
+                parts.append(nodes.withColumn("is_open", F.lit(flag)))
         if not parts:
             return None
         out = parts[0]
@@ -301,8 +305,7 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
 
-    A level is complete once its node table is committed; that write is the level's only
-    job. Its counts are cached so the plan computes them once, and rows stay persisted from
+    A level is complete once its node table is committed; that is the level's only write. Its counts are cached so the plan computes them once, and rows stay persisted from
     one level to the next and are written every ``materialize_every`` levels, which cuts the
     lineage; a resumed fit rebuilds them from the last written rows through the committed
     node tables. Whether a frontier is empty, and whether it is small enough to broadcast,
@@ -320,27 +323,26 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
     depth = last
     grown = 0
     cached: list[DataFrame] = []
+    open_bytes = store.open_bytes(depth)
+    frontier = None if open_bytes is None else store.read_nodes(depth, "open")
     try:
-        while True:
-            open_bytes = store.open_bytes(depth)
-            if open_bytes is None:
-                break
+        while open_bytes is not None:
             if level_budget is not None and grown >= level_budget:
                 return None
             grown += 1
             level_rows = level_rows.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(level_rows)
-            frontier = store.read_nodes(depth, "open")
             counts = level_counts(level_rows).repartition("_g", "node_id").persist(StorageLevel.MEMORY_AND_DISK)
             store.write_nodes(depth + 1, _grow_level(frontier, counts, feature_domains, id_type, max_depth, open_bytes))
             counts.unpersist()
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             depth += 1
-            child_open = store.open_bytes(depth)
-            if child_open is None:
-                continue
-            level_rows = _advance_rows(level_rows, store.read_nodes(depth, "open"), open_bytes, id_type)
+            parents_bytes, open_bytes = open_bytes, store.open_bytes(depth)
+            if open_bytes is None:
+                break
+            frontier = store.read_nodes(depth, "open")
+            level_rows = _advance_rows(level_rows, frontier, parents_bytes, id_type)
             if depth % materialize_every == 0:
                 level_rows = store.write(depth, "rows", level_rows)
     finally:
