@@ -42,21 +42,26 @@ def split_data_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("n_fields", F.size("fields").cast("int"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per ``(file_name, line_no, loaded_at)``: repeated rows of a load are copies."""
+    return lines.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no", "loaded_at"])
+
+
 def first_loads(lines: DataFrame) -> DataFrame:
     """Lines of the first load of every file; later re-deliveries of a file are left out.
 
-    The earliest ``loaded_at`` per file is a map-side-combined aggregate (one row per file),
-    joined back on ``(file_name, loaded_at)``; AQE broadcasts it when small and splits a hot
-    file's partition otherwise.
+    Copies of a row collapse to one. The earliest ``loaded_at`` per file is a map-side-
+    combined aggregate (one row per file), joined back on ``(file_name, loaded_at)``; AQE
+    broadcasts it when small and splits a hot file's partition otherwise.
     """
     first = lines.groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at"))
-    return lines.join(first, ["file_name", "loaded_at"], "left_semi").select(*LINE_COLUMNS)
+    return distinct_lines(lines).join(first, ["file_name", "loaded_at"], "left_semi").select(*LINE_COLUMNS)
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
-    """Lines of loads after a file's first one."""
+    """Lines of loads after a file's first one (copies collapsed)."""
     first = lines.groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at"))
-    return lines.join(first, ["file_name", "loaded_at"], "left_anti").select(*LINE_COLUMNS)
+    return distinct_lines(lines).join(first, ["file_name", "loaded_at"], "left_anti").select(*LINE_COLUMNS)
 
 
 class LineStore:
