@@ -60,35 +60,76 @@ def ingest_parcels(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 
 class OutcomeTable:
-    """A stored current-outcome table, one latest record per parcel, versioned by commit markers.
-
-    ``merge`` combines the stored table with a batch by ``max(struct(recorded_at, outcome,
-    source))`` per parcel, which is order- and batch-independent and idempotent, so a re-run
-    with the same events changes nothing.
+    """A stored current-outcome table, one latest record per parcel, kept in hash buckets.
+
+    Rows live in ``buckets`` hash buckets of ``parcel_id``. ``merge`` reduces a batch to its
+    latest record per parcel, rewrites only the buckets the batch touches (each from its stored
+    rows plus the batch, by ``max(struct(recorded_at, outcome, source))``) and publishes a new
+    manifest naming every bucket's folder with one atomic commit. The merge is order- and
+    batch-independent and idempotent, so a re-run with the same events changes nothing, and a
+    stop before the commit leaves the previous version intact.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _version(self) -> int:
         from quercus.sources.storage import list_names
 
-        names = [n for n in list_names(self.spark, f"{self.root}/_commits") if n.startswith("v") and "." not in n]
+        names = [n for n in list_names(self.spark, f"{self.root}/_manifests") if n.startswith("v") and "." not in n]
         return max((int(n[1:]) for n in names), default=0)
 
-    def current(self) -> DataFrame | None:
-        from quercus.sources.storage import read_committed
+    def _manifest(self) -> dict[int, str]:
+        import json
+
+        from quercus.sources.storage import read_small_text
 
         v = self._version()
-        return None if v == 0 else read_committed(self.spark, self.root, f"v{v:08d}")
+        if v == 0:
+            return {}
+        return {int(k): p for k, p in json.loads(read_small_text(self.spark, f"{self.root}/_manifests/v{v:08d}")).items()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.root).parquet(*paths)
+
+    def current(self) -> DataFrame | None:
+        manifest = self._manifest()
+        if not manifest:
+            return None
+        return self._read(sorted(manifest.values())).select("parcel_id", "outcome", "recorded_at", "source")
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        cur = self.current()
-        merged = P.current_outcomes(batch) if cur is None else P.merge_outcomes(cur, batch)
+        import json
+        import uuid
+
+        from quercus.sources.storage import commit_marker
+
+        bucket = F.pmod(F.xxhash64("parcel_id"), F.lit(self.buckets)).cast("int")
+        reduced = P.current_outcomes(batch).withColumn("bucket", bucket)
+        attempt = f"{self.root}/attempts/{uuid.uuid4().hex}"
+        reduced.write.partitionBy("bucket").parquet(f"{attempt}/batch")
+        from quercus.sources.storage import list_names
+
+        touched = sorted(int(n.split("=")[1]) for n in list_names(self.spark, f"{attempt}/batch") if n.startswith("bucket="))
+        manifest = self._manifest()
+        parts = [self._read([f"{attempt}/batch/bucket={b}" for b in touched])]
+        old = [manifest[b] for b in touched if b in manifest]
+        if old:
+            parts.append(self._read(old))
+        cols = ["parcel_id", "outcome", "recorded_at", "source"]
+        union = parts[0].select(*cols)
+        for extra in parts[1:]:
+            union = union.unionByName(extra.select(*cols))
+        merged = P.current_outcomes(union).withColumn("bucket", bucket)
+        merged.write.partitionBy("bucket").parquet(f"{attempt}/merged")
+        for b in touched:
+            manifest[b] = f"{attempt}/merged/bucket={b}"
         v = self._version() + 1
-        path = write_committed(merged, self.root, f"v{v:08d}")
-        return self.spark.read.parquet(path)
+        if not commit_marker(self.spark, f"{self.root}/_manifests/v{v:08d}", json.dumps({str(k): p for k, p in manifest.items()})):
+            raise RuntimeError("another merge committed the same version concurrently; retry")
+        return self.current()
 
 
 def upsert_current_outcomes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -84,11 +84,26 @@ def _violation_cells(df: DataFrame, schema: Schema) -> DataFrame:
     return df.select(F.explode(F.array(*bad)).alias("c")).filter(F.col("c").isNotNull()).select("c.attr", "c.value")
 
 
-def stream_domain_violations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Count NULL or undeclared parcel attribute values as parcel rows arrive, each parcel once."""
+DEDUPE_DELAY = "30 days"
+
+
+def stream_domain_violations(spark: SparkSession, base: str, out: str | None = None,
+                             delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Count NULL or undeclared parcel attribute values as parcel rows arrive, each parcel once.
+
+    Repeated deliveries of a parcel are identical rows, ``loaded_at`` included, so the stream
+    deduplicates on ``(parcel_id, loaded_at)`` under a ``loaded_at`` watermark: the state of
+    a parcel expires ``delay`` after its load time instead of growing with every parcel seen.
+    The feed arrives in ``loaded_at`` order, so no first delivery is ever behind the watermark.
+    """
     out = out or new_scratch_path(spark, "stream-violations")
     s = PJ.parcel_schema(spark, base)
-    rows = _stream(spark, _path(base, "parcels")).dropDuplicates(["parcel_id"]).withColumn("weight_band", P.weight_band("weight_g"))
+    rows = (
+        _stream(spark, _path(base, "parcels"))
+        .withWatermark("loaded_at", delay)
+        .dropDuplicates(["parcel_id", "loaded_at"])
+        .withColumn("weight_band", P.weight_band("weight_g"))
+    )
     counts = _violation_cells(rows, s).groupBy("attr", "value").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
