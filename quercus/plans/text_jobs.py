@@ -54,7 +54,9 @@ def quarantine_bad_lines(spark: SparkSession, base: str, out: str | None = None)
     """Write valid lines as typed rows and invalid ones to a quarantine; return the quarantine."""
     out = out or new_scratch_path(spark, "validated-lines")
     _, bad = D.write_validated(_t(spark, base, "schema_lines"), _t(spark, base, "data_lines"), out)
-    return spark.read.parquet(bad).select("dataset_id", "file_name", "line_no", "reason", "field_idx", "value")
+    return spark.read.parquet(bad).select(
+        F.col("dataset_id").cast("long").alias("dataset_id"), "file_name", "line_no", "reason", "field_idx", "value"
+    )
 
 
 def check_line_domains(spark: SparkSession, base: str) -> DataFrame:

@@ -115,7 +115,11 @@ class LineStore:
         folders = self._committed_folders()
         if not folders:
             raise ValueError(f"nothing loaded into {self.root}")
-        parts = [self.spark.read.parquet(f"{f}/lines").select(*LINE_COLUMNS) for f in folders if path_exists(self.spark, f"{f}/lines")]
+        parts = [
+            self.spark.read.parquet(f"{f}/lines").withColumn("dataset_id", F.col("dataset_id").cast("long")).select(*LINE_COLUMNS)
+            for f in folders
+            if path_exists(self.spark, f"{f}/lines")
+        ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
