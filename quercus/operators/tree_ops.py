@@ -69,9 +69,15 @@ def with_paths(nodes: DataFrame, group: Sequence[str] = (), branching: int | Non
 
 
 def report_line() -> Column:
-    """``'|----'`` per level below the first, ``attr = value``, and ``' : label'`` on leaves."""
-    leaf = F.when(F.col("is_leaf"), F.concat(F.lit(" : "), F.coalesce(F.col("label"), F.lit("null")))).otherwise(F.lit(""))
-    return F.concat(F.repeat(F.lit("|----"), F.col("depth") - 1), F.col("edge_attr"), F.lit(" = "), F.col("edge_value"), leaf)
+    """``'|----'`` per level below the first, ``attr = value``, and ``' : label'`` on leaves.
+
+    A missing label, attribute or value is written as ``null``, so every node has a line.
+    """
+    def text(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit("null"))
+
+    leaf = F.when(F.col("is_leaf"), F.concat(F.lit(" : "), text("label"))).otherwise(F.lit(""))
+    return F.concat(F.repeat(F.lit("|----"), F.col("depth") - 1), text("edge_attr"), F.lit(" = "), text("edge_value"), leaf)
 
 
 def render_report(nodes: DataFrame, group: Sequence[str] = (), branching: int | None = None) -> DataFrame:

@@ -127,3 +127,12 @@ def test_grow_one_level_keeps_tree_and_adds_children(spark, sf0001, tables):
         kids = [r for r in rows.values() if r["parent_id"] == nid]
         assert kids and all(k["edge_attr"] == attr and k["is_leaf"] for k in kids)
         assert sum(k["n"] for k in kids) == rows[nid]["n"]
+
+
+def test_report_has_a_line_for_every_node_of_an_odd_tree(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    lines = PJ.render_tree_report(spark, base).collect()
+    n_nodes = spark.read.parquet(os.path.join(base, "tree_nodes.parquet")).filter("depth > 0").count()
+    assert len(lines) == n_nodes
+    assert all(r["line"] is not None for r in lines)
+    assert sorted(r["line_no"] for r in lines) == list(range(1, n_nodes + 1))
