@@ -196,35 +196,31 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
                 max_depth: int | None, open_bytes: int) -> DataFrame:
     """Children of every frontier node, with class totals taken from the parent's counts.
 
-    ``counts`` is the level's contingency table, hash-partitioned by node. Every step below
-    groups or joins on the node key, so it stays inside that partitioning with no further
-    exchange: per-value and per-attribute sums, the best attribute (a struct minimum), and
-    the children's totals, folded into one ``ordinal -> totals`` map per node. Each node
-    then explodes the declared values of its split attribute (a small broadcast table of
-    domain arrays), so unseen values still get a child. A node's counts are bounded by its
-    declared domains times the classes, so one node per task is never too much.
+    ``counts`` is the level's contingency table, hash-partitioned by node. Three chained
+    aggregations on the node key then stay inside that partitioning with no join and no
+    further exchange: per value (class totals, majority), per attribute (score and an
+    ``ordinal -> totals`` map) and per node (the best attribute by rounded conditional
+    entropy then index, and that attribute's map via ``min_by``). Each node then explodes
+    the declared values of its split attribute (a small broadcast table of domain arrays),
+    so unseen values still get a child. A node's counts are bounded by its declared domains
+    times the classes, so one node per task is never too much.
     """
     node = ["_g", "node_id"]
-    per_value = counts.groupBy(*node, "attr_idx", "ord").agg(F.sum("n").alias("n_v"), F.sum(xlog2x("n")).alias("s_v"))
+    per_value = counts.groupBy(*node, "attr_idx", "ord").agg(
+        F.sum("n").alias("n_v"),
+        F.sum(xlog2x("n")).alias("s_v"),
+        majority("n", "label").alias("label"),
+        F.count_if(F.col("n") > 0).cast("int").alias("n_classes"),
+    )
     per_attr = per_value.groupBy(*node, "attr_idx").agg(
-        F.sum("n_v").alias("n"), F.sum(xlog2x("n_v") - F.col("s_v")).alias("score")
+        F.sum("n_v").alias("n"),
+        F.sum(xlog2x("n_v") - F.col("s_v")).alias("score"),
+        F.map_from_entries(
+            F.collect_list(F.struct("ord", F.struct(F.col("n_v").alias("n"), "label", "n_classes")))
+        ).alias("seen"),
     )
     key = F.struct(F.round(F.col("score") / F.col("n").cast("double"), 9).alias("k"), F.col("attr_idx").alias("a"))
-    splits = per_attr.groupBy(*node).agg(F.min(key)["a"].alias("split_idx"))
-    child = (
-        counts.join(splits, node)
-        .filter(F.col("attr_idx") == F.col("split_idx"))
-        .groupBy(*node, "ord")
-        .agg(
-            F.sum("n").alias("n"),
-            majority("n", "label").alias("label"),
-            F.count_if(F.col("n") > 0).cast("int").alias("n_classes"),
-        )
-    )
-    seen = child.groupBy(*node).agg(
-        F.map_from_entries(F.collect_list(F.struct("ord", F.struct("n", "label", "n_classes")))).alias("seen")
-    )
-    decided = splits.join(seen, node, "left")
+    decided = per_attr.groupBy(*node).agg(F.min(key)["a"].alias("split_idx"), F.min_by("seen", key).alias("seen"))
     parents = frontier.select(*node, "depth", "path", "unused", "branching")
     if open_bytes <= BROADCAST_BYTES_LIMIT:
         parents = F.broadcast(parents)
@@ -305,10 +301,11 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
 
-    A level is complete once its node table is committed; that is the level's only write. Its counts are cached so the plan computes them once, and rows stay persisted from
-    one level to the next and are written every ``materialize_every`` levels, which cuts the
-    lineage; a resumed fit rebuilds them from the last written rows through the committed
-    node tables. Whether a frontier is empty, and whether it is small enough to broadcast,
+    A level is complete once its node table is committed; that is the level's only write.
+    Its counts feed a single chain of per-node aggregations, so they are computed once. Rows
+    stay persisted from one level to the next and are written every ``materialize_every``
+    levels, which cuts the lineage; a resumed fit rebuilds them from the last written rows
+    through the committed node tables. Whether a frontier is empty, and whether it is small enough to broadcast,
     is read from the size of its ``is_open=true`` folder, without a Spark job.
     """
     last = store.last_complete_level()
@@ -332,9 +329,8 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
             grown += 1
             level_rows = level_rows.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(level_rows)
-            counts = level_counts(level_rows).repartition("_g", "node_id").persist(StorageLevel.MEMORY_AND_DISK)
+            counts = level_counts(level_rows).repartition("_g", "node_id")
             store.write_nodes(depth + 1, _grow_level(frontier, counts, feature_domains, id_type, max_depth, open_bytes))
-            counts.unpersist()
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             depth += 1
