@@ -162,6 +162,7 @@ def _root_nodes(rows: DataFrame, groups: DataFrame, id_type: T.DataType, max_dep
         F.coalesce(F.col("n_classes"), F.lit(0)).cast("int").alias("n_classes"),
         F.col("unused"),
         F.col("branching").cast("long").alias("branching"),
+        F.array().cast(T.ArrayType(T.IntegerType())).alias("open_ords"),
     ).withColumn("is_open", _open_flag(F.col("n_classes"), F.col("unused"), F.col("depth"), max_depth))
 
 
@@ -230,6 +231,13 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
     )
     dom_keys = ["split_idx"] if shared else ["_g", "split_idx"]
     kids = decided.join(parents, node).join(F.broadcast(dom), dom_keys)
+    can_open = F.size("unused") > 1
+    if max_depth is not None:
+        can_open = can_open & (F.col("depth") + 1 < F.lit(max_depth))
+    open_ords = F.array_sort(F.map_keys(F.map_filter("seen", lambda k, v: v["n_classes"] > 1)))
+    kids = kids.withColumn(
+        "open_ords", F.when(can_open, open_ords).otherwise(F.array().cast(T.ArrayType(T.IntegerType())))
+    )
     kids = kids.select("*", F.posexplode("values").alias("ordinal", "edge_value"))
     stats = F.element_at(F.col("seen"), F.col("ordinal"))
     depth = F.col("depth") + 1
@@ -249,6 +257,7 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
         F.coalesce(stats["n_classes"], F.lit(0)).cast("int").alias("n_classes"),
         unused.alias("unused"),
         "branching",
+        "open_ords",
     )
     return kids.withColumn("is_open", _open_flag(F.col("n_classes"), F.col("unused"), F.col("depth"), max_depth))
 
@@ -256,17 +265,17 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
 def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int, id_type: T.DataType) -> DataFrame:
     """Move each row one edge down and keep it only if its child is still open.
 
-    The moves table has one row per split parent; it is broadcast when the parents' stored
-    size is under the limit, else joined with a shuffle on the node key.
+    Every child row carries its parent's split attribute and open ordinals, so the moves
+    table (one row per split parent with an open child) is the parents' first children, with
+    no aggregation. It is broadcast when the parents' stored size is under the limit, else
+    joined with a shuffle on the node key.
     """
-    moves = (
-        children.filter("is_open")
-        .groupBy("_g", F.col("parent_id").alias("node_id"))
-        .agg(
-            F.collect_list("ordinal").alias("open_ords"),
-            F.first("edge_attr_idx").alias("split_idx"),
-            F.first("branching").alias("branching"),
-        )
+    moves = children.filter((F.col("ordinal") == 0) & (F.size("open_ords") > 0)).select(
+        "_g",
+        F.col("parent_id").alias("node_id"),
+        "open_ords",
+        F.col("edge_attr_idx").alias("split_idx"),
+        "branching",
     )
     if parents_bytes <= BROADCAST_BYTES_LIMIT:
         moves = F.broadcast(moves)
@@ -337,8 +346,9 @@ def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataF
             parents_bytes, open_bytes = open_bytes, store.open_bytes(depth)
             if open_bytes is None:
                 break
-            frontier = store.read_nodes(depth, "open")
-            level_rows = _advance_rows(level_rows, frontier, parents_bytes, id_type)
+            children = store.read_nodes(depth)
+            frontier = children.filter("is_open")
+            level_rows = _advance_rows(level_rows, children, parents_bytes, id_type)
             if depth % materialize_every == 0:
                 level_rows = store.write(depth, "rows", level_rows)
     finally:
@@ -359,10 +369,9 @@ def _rebuild_rows(store: LevelStore, depth: int, id_type: T.DataType) -> DataFra
             return rows.limit(0)
         rows = rows.join(F.broadcast(open_roots.select("_g")), "_g", "left_semi")
     for d in range(s, depth):
-        kids = store.read_nodes(d + 1, "open")
-        if kids is None:
+        if store.open_bytes(d + 1) is None:
             return rows.limit(0)
-        rows = _advance_rows(rows, kids, store.open_bytes(d) or 0, id_type)
+        rows = _advance_rows(rows, store.read_nodes(d + 1), store.open_bytes(d) or 0, id_type)
     return rows
 
 
