@@ -63,9 +63,10 @@ class OutcomeTable:
     """A stored current-outcome table, one latest record per parcel, kept in hash buckets.
 
     Rows live in ``buckets`` hash buckets of ``parcel_id``. ``merge`` reduces a batch to its
-    latest record per parcel, rewrites only the buckets the batch touches (each from its stored
-    rows plus the batch, by ``max(struct(recorded_at, outcome, source))``) and publishes a new
-    manifest naming every bucket's folder with one atomic commit. The merge is order- and
+    latest record per parcel, written per bucket; a bucket with no stored rows takes that
+    folder as it is, and only buckets that already hold rows are rewritten, from their stored
+    rows plus the batch by ``max(struct(recorded_at, outcome, source))``. A new manifest naming
+    every bucket's folder is then published with one atomic commit. The merge is order- and
     batch-independent and idempotent, so a re-run with the same events changes nothing, and a
     stop before the commit leaves the previous version intact.
     """
@@ -104,28 +105,26 @@ class OutcomeTable:
         import json
         import uuid
 
-        from quercus.sources.storage import commit_marker
+        from quercus.sources.storage import commit_marker, list_names
 
         bucket = F.pmod(F.xxhash64("parcel_id"), F.lit(self.buckets)).cast("int")
         reduced = P.current_outcomes(batch).withColumn("bucket", bucket)
         attempt = f"{self.root}/attempts/{uuid.uuid4().hex}"
         reduced.write.partitionBy("bucket").parquet(f"{attempt}/batch")
-        from quercus.sources.storage import list_names
-
         touched = sorted(int(n.split("=")[1]) for n in list_names(self.spark, f"{attempt}/batch") if n.startswith("bucket="))
         manifest = self._manifest()
-        parts = [self._read([f"{attempt}/batch/bucket={b}" for b in touched])]
-        old = [manifest[b] for b in touched if b in manifest]
-        if old:
-            parts.append(self._read(old))
-        cols = ["parcel_id", "outcome", "recorded_at", "source"]
-        union = parts[0].select(*cols)
-        for extra in parts[1:]:
-            union = union.unionByName(extra.select(*cols))
-        merged = P.current_outcomes(union).withColumn("bucket", bucket)
-        merged.write.partitionBy("bucket").parquet(f"{attempt}/merged")
+        stale = [b for b in touched if b in manifest]
         for b in touched:
-            manifest[b] = f"{attempt}/merged/bucket={b}"
+            if b not in manifest:
+                manifest[b] = f"{attempt}/batch/bucket={b}"
+        if stale:
+            cols = ["parcel_id", "outcome", "recorded_at", "source"]
+            fresh = self._read([f"{attempt}/batch/bucket={b}" for b in stale]).select(*cols)
+            old = self._read([manifest[b] for b in stale]).select(*cols)
+            merged = P.current_outcomes(fresh.unionByName(old)).withColumn("bucket", bucket)
+            merged.write.partitionBy("bucket").parquet(f"{attempt}/merged")
+            for b in stale:
+                manifest[b] = f"{attempt}/merged/bucket={b}"
         v = self._version() + 1
         if not commit_marker(self.spark, f"{self.root}/_manifests/v{v:08d}", json.dumps({str(k): p for k, p in manifest.items()})):
             raise RuntimeError("another merge committed the same version concurrently; retry")
