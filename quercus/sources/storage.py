@@ -2,7 +2,7 @@
 
 All paths go through the Hadoop ``FileSystem`` of the session, so they work on HDFS, object
 stores and local disks alike. Scratch space lives under the folder the cluster names in
-``spark.checkpoint.dir``; it is never a machine-local temporary folder.
+``spark.checkpoint.dir``, or else in the warehouse; it is never a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the session's checkpoint directory."""
+    """The shared folder for intermediate tables.
+
+    That is the session's checkpoint folder or, where none is set, a folder in the warehouse:
+    both lie on storage that every executor reaches.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
-    raise ValueError(
-        "no shared scratch folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-        "to a folder every executor can reach"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
 
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
