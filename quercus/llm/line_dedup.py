@@ -47,7 +47,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     likely = halves.join(shared.select("half"), "half", "left_semi").select("line").distinct()
     chosen = firsts.join(likely, "line", "left_semi").groupBy("first.doc_id", "first.version").agg(F.collect_set("first.line_no").alias("wanted"))
     close = keep(_variants(_versioned(docs).join(chosen, ["doc_id", "version"])), "variants")
-    nearly = _verified(_earliest(close), close)
+    nearly = _verified(_earliest(close.select("line", "key", "kind"), firsts), close)
 
     exact = lines.join(firsts, "line").select("line", place.alias("here"), "first")
     found = exact.join(nearly, "line", "left").select("here", F.least("first", F.coalesce("match", "first")).alias("first")).where("first < here")
@@ -118,7 +118,7 @@ def whole_key(spans: Spans, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def _variants(docs: DataFrame) -> DataFrame:
-    """Keys of the wanted lines: ``line``, place, ``kind``, and for the whole line its words."""
+    """Keys of the wanted lines: ``line``, ``key``, ``kind``, and for the whole line its words."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 100):
             words, text_no, line_no, begin, end = _line_words(batch["text"])
@@ -133,25 +133,25 @@ def _variants(docs: DataFrame) -> DataFrame:
             keys = np.concatenate([scramble(shorter + (at + 1).astype(np.uint64)).view(np.int64), whole, scramble(shorter).view(np.int64)])
             kind = np.repeat([SUBSTITUTED, WHOLE, DELETED], [len(of), len(size), len(of)])
             line = np.concatenate([of, np.arange(len(size)), of])
-            held = [None] * len(of) + [words[a:b].view(np.int64) for a, b in zip(begin, end)] + [None] * len(of)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(text_no[line])), batch["version"].take(pa.array(text_no[line])),
-                 pa.array(line_no[line], pa.int32()), pa.array(whole[line]), pa.array(keys), pa.array(kind, pa.int32()),
-                 pa.array(held, pa.list_(pa.int64()))], [*_PLACE, "line", "key", "kind", "words"])
+            held = [None] * len(of) + [words[a:b].astype(np.uint32).view(np.int32) for a, b in zip(begin, end)] + [None] * len(of)
+            yield pa.RecordBatch.from_arrays([pa.array(whole[line]), pa.array(keys), pa.array(kind, pa.int32()), pa.array(held, pa.list_(pa.int32()))],
+                                             ["line", "key", "kind", "words"])
+
+    return docs.select("text", "wanted").mapInArrow(emit, "line long, key long, kind int, words array<int>")
 
-    return docs.select("doc_id", "version", "text", "wanted").mapInArrow(
-        emit, "doc_id long, version long, line_no int, line long, key long, kind int, words array<long>")
 
+def _earliest(keys: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each line, the earliest line that shares a key in a way that means one edit.
 
-def _earliest(keys: DataFrame) -> DataFrame:
-    """For each line, the earliest line that shares a key in a way that means one edit."""
-    place = F.struct(*_PLACE, "line")
-    least = keys.groupBy("key").agg(*(F.min(F.when(F.col("kind") == kind, place)).alias(name) for kind, name in
-                                      ((SUBSTITUTED, "substituted"), (WHOLE, "whole"), (DELETED, "deleted"))))
-    least = least.where("whole is not null and deleted is not null or substituted is not null")
+    Most keys belong to a single line; those go before places are looked up.
+    """
+    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
+    meeting = keys.join(shared, "key").join(firsts, "line").select("key", "kind", "line", F.struct("first.*", "line").alias("here"))
+    meeting = keep(meeting, "meeting_lines")
+    least = meeting.groupBy("key").agg(*(F.min(F.when(F.col("kind") == kind, F.col("here"))).alias(name) for kind, name in
+                                         ((SUBSTITUTED, "substituted"), (WHOLE, "whole"), (DELETED, "deleted"))))
     match = F.when(F.col("kind") == SUBSTITUTED, F.col("substituted")).when(F.col("kind") == WHOLE, F.col("deleted")).otherwise(F.col("whole"))
-    return (keys.select("key", "kind", "line", place.alias("here")).join(least, "key")
-            .select("line", "here", match.alias("match")).where("match < here")
+    return (meeting.join(least, "key").select("line", "here", match.alias("match")).where("match < here")
             .groupBy("line").agg(F.min("match").alias("match")))
 
 
