@@ -53,9 +53,14 @@ def token_rows(docs: DataFrame, row_tokens: int = 2048, end_id: int = 50256, ran
 
     def assemble(task: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["doc_id", "start", "ids"], ignore_index=True)
-        pieces["row"], pieces["offset"] = pack_lengths(pieces["ids"].str.len().to_numpy() // 2, row_tokens)
-        return pd.DataFrame([_row(int(row) * tasks + task[0], segments, row_tokens, end_id)
-                             for row, segments in pieces.sort_values(["row", "offset"]).groupby("row")])
+        sizes = pieces["ids"].str.len().to_numpy() // 2
+        row, offset = pack_lengths(sizes, row_tokens)
+        order = np.lexsort((offset, row))
+        ids, starts = pieces["ids"].to_list(), pieces["start"].to_list()
+        docs = [None if x != x else int(x) for x in pieces["doc_id"].to_list()]
+        return pd.DataFrame([_row(int(row[at[0]]) * tasks + task[0], [ids[i] for i in at], sizes[at], [docs[i] for i in at], [starts[i] for i in at],
+                                  row_tokens, end_id)
+                             for at in np.split(order, np.flatnonzero(np.diff(row[order])) + 1)])
 
     pieces = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
               .mapInArrow(encode, "doc_id long, start long, ids binary"))
@@ -68,12 +73,11 @@ def document_token_rows(spark: SparkSession, folder: str) -> DataFrame:
     return token_rows(table(spark, folder, "documents"))
 
 
-def _row(number: int, segments: pd.DataFrame, row_tokens: int, end_id: int) -> dict:
-    ids = np.frombuffer(b"".join(segments["ids"]), "<u2")
-    ends = np.cumsum(segments["ids"].str.len().to_numpy() // 2)
-    starts = np.concatenate([[0], ends[:-1]])
-    positions = np.arange(len(ids)) - np.repeat(starts, ends - starts)
-    pad = row_tokens - len(ids)
-    return {"sequence_id": number, "n_tokens": len(ids), "token_ids": np.pad(ids, (0, pad), constant_values=end_id).tobytes(),
-            "position_ids": np.pad(positions, (0, pad)).astype("<u2").tobytes(), "cu_seqlens": [0, *ends.tolist()],
-            "doc_ids": [None if pd.isna(x) else int(x) for x in segments["doc_id"]], "starts": segments["start"].tolist()}
+def _row(number: int, pieces: list[bytes], sizes: np.ndarray, docs: list, starts: list[int], row_tokens: int, end_id: int) -> dict:
+    ends = np.cumsum(sizes)
+    used = int(ends[-1])
+    ids, positions = np.full(row_tokens, end_id, "<u2"), np.zeros(row_tokens, "<u2")
+    ids[:used] = np.frombuffer(b"".join(pieces), "<u2")
+    positions[:used] = np.arange(used) - np.repeat(ends - sizes, sizes)
+    return {"sequence_id": number, "n_tokens": used, "token_ids": ids.tobytes(), "position_ids": positions.tobytes(),
+            "cu_seqlens": [0, *ends.tolist()], "doc_ids": docs, "starts": starts}

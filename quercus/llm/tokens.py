@@ -33,7 +33,7 @@ class TextEncoder:
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of the text (null: none), followed by the id ``end``."""
         parts = [self.encoding.encode_to_numpy(p, disallowed_special=()) for p in _parts(text or "")]
-        return np.concatenate([*parts, [end]]).astype("<u4")
+        return np.concatenate([*parts, np.array([end], "<u4")], dtype="<u4")
 
 
 def _parts(text: str) -> Iterator[str]:
