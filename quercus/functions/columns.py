@@ -65,12 +65,10 @@ def quantity_band(qty: Column | str) -> Column:
     return F.when(q <= 17, "low").when(q <= 34, "mid").otherwise("high")
 
 
-def child_id(parent_id: Column | str, ordinal: Column | str, branching: Column | str | int) -> Column:
-    """Node numbering of a multiway tree: ``parent * B + ordinal + 1``; the root is 0."""
-    p = F.col(parent_id) if isinstance(parent_id, str) else parent_id
-    o = F.col(ordinal) if isinstance(ordinal, str) else ordinal
-    b = F.lit(branching) if isinstance(branching, int) else (F.col(branching) if isinstance(branching, str) else branching)
-    return p * b + o + F.lit(1)
+def utc_date(instant: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    t = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))
 
 
 def majority(n: Column | str, label: Column | str) -> Column:

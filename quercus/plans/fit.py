@@ -20,9 +20,6 @@ from pyspark.sql import types as T
 from quercus.plans.learner import LevelStore, grow_trees, id_type_for
 from quercus.sources.schema_text import Schema
 
-MAX_DERIVED_VALUES = 1_000_000
-
-
 class InvalidTrainingData(ValueError):
     """Raised when training rows hold NULL or undeclared values."""
 
@@ -43,14 +40,12 @@ def collapse_rows(df: DataFrame, features: Sequence[str], label: str, by: str |
 def derive_domains(df: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
     """Sorted (binary order) distinct non-NULL values of each column over the whole table.
 
-    Only the distinct values reach the driver; their number is checked.
+    Only the distinct values reach the driver.
     """
     cells = df.select(
         F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f).cast("string").alias("v")) for i, f in enumerate(features)])).alias("c")
     ).select("c.i", "c.v").filter(F.col("v").isNotNull()).distinct()
-    rows = cells.limit(MAX_DERIVED_VALUES + 1).collect()
-    if len(rows) > MAX_DERIVED_VALUES:
-        raise InvalidTrainingData(f"more than {MAX_DERIVED_VALUES} distinct values: not categorical data")
+    rows = cells.collect()
     out: dict[str, list[str]] = {f: [] for f in features}
     for r in rows:
         out[features[r["i"]]].append(r["v"])
@@ -74,10 +69,10 @@ def _check(collapsed: DataFrame, schema: Schema) -> None:
         bad = c if bad is None else bad | c
     c = ~F.coalesce(F.col("label").isin(list(schema.classes)), F.lit(False))
     bad = c if bad is None else bad | c
-    sample = collapsed.filter(bad).limit(5).collect()
-    if sample:
-        shown = "; ".join(str({k: r[k] for k in [*schema.features, "label"]}) for r in sample)
-        raise InvalidTrainingData(f"training rows hold NULL or undeclared values, for example: {shown}")
+    shown = F.to_json(F.struct(*schema.features, "label"), {"ignoreNullFields": "false"})
+    rows, example = collapsed.filter(bad).agg(F.sum("weight"), F.min(shown)).first()
+    if rows:
+        raise InvalidTrainingData(f"{rows} training rows hold NULL or undeclared values, for example: {example}")
 
 
 def schema_from(df: DataFrame, features: Sequence[str], label: str,
@@ -134,7 +129,7 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
     if by:
         groups = collapsed.select("_g").distinct()
     else:
-        groups = spark.range(1).select(F.lit(0).alias("_g"))
+        groups = F.broadcast(spark.range(1).select(F.lit(0).alias("_g")))
     groups = groups.select("_g", F.lit(B).cast("long").alias("branching"),
                            F.array(*[F.lit(i) for i in unused]).cast(T.ArrayType(T.IntegerType())).alias("unused"))
     nodes = grow_trees(store, rows, fdom, groups, id_type=id_type, max_depth=max_depth, level_budget=level_budget)
@@ -163,8 +158,8 @@ def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int,
                       store: LevelStore | None = None, max_depth: int | None = None) -> DataFrame:
     """One tree per dataset of validated text lines, each with its own header's domains.
 
-    ``valid``: ``dataset_id, ords array<int>`` (ordinals of the first ``k`` fields) and
-    ``label``. ``schemas``: the parsed headers of the datasets to fit. All datasets grow in
+    ``valid``: ``dataset_id, ords array<int>`` (ordinals of the first ``k`` fields), ``label``
+    and ``weight``, the number of such lines. ``schemas``: the parsed headers of the datasets to fit. All datasets grow in
     the same passes; their domains travel as small local tables.
     """
     store = store or LevelStore.fresh(spark, "text-fit")
@@ -184,6 +179,6 @@ def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int,
     if store.last_complete_level() is None:
         rows = valid.filter(F.col("dataset_id").isin(ids)).groupBy(
             F.col("dataset_id").cast("long").alias("_g"), F.col("ords").alias("vals"), "label"
-        ).agg(F.count(F.lit(1)).alias("weight"))
-    nodes = grow_trees(store, rows, fdom, groups, id_type=id_type, max_depth=max_depth)
+        ).agg(F.sum("weight").alias("weight"))
+    nodes = grow_trees(store, rows, fdom, F.broadcast(groups), id_type=id_type, max_depth=max_depth)
     return nodes.withColumnRenamed("_g", "dataset_id")

@@ -12,11 +12,11 @@ header as base.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quercus.functions.columns import majority
+from quercus.functions.columns import majority, utc_date
 from quercus.operators import counts as C
 from quercus.operators import tree_ops as TO
 from quercus.plans.fit import collapse_rows, fit_tree
@@ -26,7 +26,10 @@ from quercus.sources.schema_text import Schema, header_schemas
 from quercus.sources.storage import new_scratch_path, write_committed, write_text_file
 
 PARCEL_DATASET = 100
-HOLDOUT_START = "2026-06-01 00:00:00"
+
+#: Numbering base of the stored parcel tree: the largest domain its header declares.
+STORED_BRANCHING = 13
+HOLDOUT_START = "2026-06-01T00:00:00Z"
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -40,8 +43,8 @@ def parcel_schema(spark: SparkSession, base: str) -> Schema:
     return schemas[PARCEL_DATASET]
 
 
-def training_rows(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
-    s = parcel_schema(spark, base)
+def training_rows(spark: SparkSession, base: str, extra: list[str] | None = None, schema: Schema | None = None) -> DataFrame:
+    s = schema or parcel_schema(spark, base)
     return P.training_view(_t(spark, base, "parcels"), _t(spark, base, "parcel_events"), s, extra)
 
 
@@ -59,6 +62,21 @@ def ingest_parcels(spark: SparkSession, base: str, out: str | None = None) -> Da
     return spark.read.parquet(clean)
 
 
+def release_repairable_parcels(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Win back quarantined parcels whose values differ from declared ones only in case or outer space.
+
+    Writes the clean parcels with the released ones, and what stays in quarantine. Re-running
+    replaces both. Returns the released parcels.
+    """
+    out = out or new_scratch_path(spark, "released-parcels")
+    s, parcels = parcel_schema(spark, base), _t(spark, base, "parcels")
+    P.repairable_parcels(parcels, s).write.mode("overwrite").parquet(f"{out}/released")
+    released = spark.read.parquet(f"{out}/released")
+    P.ingest_parcels(parcels, s).unionByName(released.drop("n_repaired")).write.mode("overwrite").parquet(f"{out}/clean")
+    P.quarantined_parcels(parcels, s).join(released, "parcel_id", "left_anti").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return released
+
+
 class OutcomeTable:
     """A stored current-outcome table, one latest record per parcel, kept in hash buckets.
 
@@ -154,7 +172,7 @@ def build_parcel_training_view(spark: SparkSession, base: str) -> DataFrame:
 
 def melt_parcel_features(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    return C.melt_features(training_rows(spark, base), s.features, "label", keep=["parcel_id"])
+    return C.melt_features(training_rows(spark, base, schema=s), s.features, "label", keep=["parcel_id"])
 
 
 def encode_parcel_ordinals(spark: SparkSession, base: str) -> DataFrame:
@@ -171,22 +189,21 @@ def derive_parcel_domains(spark: SparkSession, base: str) -> DataFrame:
     """Sorted distinct non-NULL values of each attribute over all parcel rows (no header used)."""
     from quercus.functions.numbering import dense_number
 
-    s = parcel_schema(spark, base)
     p = _t(spark, base, "parcels").withColumn("weight_band", P.weight_band("weight_g"))
     cells = p.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("attr_idx"), F.lit(f).alias("attr"), F.col(f).alias("value")) for i, f in enumerate(s.features)
+        F.struct(F.lit(i).alias("attr_idx"), F.lit(f).alias("attr"), F.col(f).alias("value")) for i, f in enumerate(P.ATTRIBUTES)
     ])).alias("c")).select("c.*").filter(F.col("value").isNotNull()).distinct()
     numbered = dense_number(cells, ["value"], "ordinal", restart_by=["attr_idx"])
     return numbered.select("attr_idx", "attr", (F.col("ordinal") - 1).cast("int").alias("ordinal"), "value")
 
 
 def approx_domain_sizes(spark: SparkSession, base: str) -> DataFrame:
-    return P.approx_domain_sizes(_t(spark, base, "parcels"), list(parcel_schema(spark, base).features))
+    return P.approx_domain_sizes(_t(spark, base, "parcels"), list(P.ATTRIBUTES))
 
 
 def collapse_weighted_rows(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    c = collapse_rows(training_rows(spark, base), s.features, "label")
+    c = collapse_rows(training_rows(spark, base, schema=s), s.features, "label")
     return c.select(*s.features, "label", "weight")
 
 
@@ -195,7 +212,7 @@ def collapse_weighted_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def _root_counts(spark: SparkSession, base: str, keys: list[str] | None = None, extra: list[str] | None = None) -> tuple[DataFrame, Schema]:
     s = parcel_schema(spark, base)
-    rows = training_rows(spark, base, extra)
+    rows = training_rows(spark, base, extra, s)
     return C.class_counts(rows, s.features, "label", keys=keys or []), s
 
 
@@ -208,7 +225,7 @@ def merge_shard_counts(spark: SparkSession, base: str, out: str | None = None) -
     """Count each daily load shard, store the shard tables, then merge the stored shards."""
     out = out or new_scratch_path(spark, "shard-counts")
     s = parcel_schema(spark, base)
-    rows = training_rows(spark, base, ["loaded_at"]).withColumn("shard", F.to_date("loaded_at"))
+    rows = training_rows(spark, base, ["loaded_at"], s).withColumn("shard", utc_date("loaded_at"))
     per_shard = C.class_counts(rows, s.features, "label", keys=["shard"])
     per_shard.write.mode("overwrite").partitionBy("shard").parquet(f"{out}/shards")
     stored = spark.read.parquet(f"{out}/shards")
@@ -227,19 +244,20 @@ def value_class_entropy(spark: SparkSession, base: str) -> DataFrame:
 
 def attribute_gain_by_month(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    rows = training_rows(spark, base, ["shipped_at"]).withColumn("month", F.trunc(F.to_date("shipped_at"), "month"))
+    rows = training_rows(spark, base, ["shipped_at"], s).withColumn("month", F.trunc(utc_date("shipped_at"), "month"))
     counts = C.class_counts(rows, s.features, "label", keys=["month"])
     return C.split_scores(counts, ["month"]).select("month", "attr", "n", "cond_entropy", "gain")
 
 
 def sampled_root_split(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Rank the root split candidates on a Bernoulli sample of the training view.
+    """Rank the root split candidates on a sample of the parcels.
 
-    Sampling is a map-side filter, so the scan, melt and count all shrink with ``fraction``;
-    ``rank = 1`` is the chosen attribute and ``n`` the sampled row count.
+    Parcels are sampled by a hash of their id at the scans of both tables, so only the sample is
+    shuffled and joined; ``rank = 1`` is the chosen attribute and ``n`` the sampled row count.
     """
     s = parcel_schema(spark, base)
-    sample = training_rows(spark, base).sample(withReplacement=False, fraction=fraction, seed=seed)
+    chosen = F.pmod(F.xxhash64("parcel_id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    sample = P.training_view(_t(spark, base, "parcels").filter(chosen), _t(spark, base, "parcel_events").filter(chosen), s)
     return C.split_scores(C.class_counts(sample, s.features, "label")).select("attr", "n", "cond_entropy", "gain", "rank")
 
 
@@ -267,7 +285,7 @@ def fit_parcel_tree(spark: SparkSession, base: str, out: str | None = None, max_
     out = out or new_scratch_path(spark, "parcel-tree")
     s = parcel_schema(spark, base)
     t0 = time.perf_counter()
-    nodes = fit_tree(training_rows(spark, base), s.features, "label", s.as_dict(), s.classes,
+    nodes = fit_tree(training_rows(spark, base, schema=s), s.features, "label", s.as_dict(), s.classes,
                      max_depth=max_depth, store=store)
     elapsed = time.perf_counter() - t0
     stored = _write_model(spark, nodes, out, elapsed)
@@ -289,14 +307,14 @@ def resume_tree_fit(spark: SparkSession, base: str, store_path: str | None = Non
     """
     store = LevelStore(spark, store_path) if store_path else LevelStore.fresh(spark, "resumable-fit")
     s = parcel_schema(spark, base)
-    nodes = fit_tree(training_rows(spark, base), s.features, "label", s.as_dict(), s.classes, store=store,
+    nodes = fit_tree(training_rows(spark, base, schema=s), s.features, "label", s.as_dict(), s.classes, store=store,
                      level_budget=level_budget)
     return None if nodes is None else nodes.select(*NODE_COLUMNS)
 
 
 def tree_shape_summary(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    nodes = fit_tree(training_rows(spark, base), s.features, "label", s.as_dict(), s.classes)
+    nodes = fit_tree(training_rows(spark, base, schema=s), s.features, "label", s.as_dict(), s.classes)
     return shape_summary(nodes)
 
 
@@ -315,7 +333,7 @@ def shape_summary(nodes: DataFrame) -> DataFrame:
 def fit_tree_per_carrier(spark: SparkSession, base: str) -> DataFrame:
     """One tree per carrier over the other attributes; carrier counts as used from the root."""
     s = parcel_schema(spark, base)
-    nodes = fit_tree(training_rows(spark, base), s.features, "label", s.as_dict(), s.classes,
+    nodes = fit_tree(training_rows(spark, base, schema=s), s.features, "label", s.as_dict(), s.classes,
                      by="carrier", used=["carrier"], branching=s.branching)
     return nodes.select("carrier", *NODE_COLUMNS)
 
@@ -323,7 +341,7 @@ def fit_tree_per_carrier(spark: SparkSession, base: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, base: str, split_at: str = HOLDOUT_START) -> DataFrame:
     """Fit on parcels shipped before ``split_at``; accuracy of the rest routed through that tree."""
     s = parcel_schema(spark, base)
-    rows = training_rows(spark, base, ["shipped_at"])
+    rows = training_rows(spark, base, ["shipped_at"], s)
     cut = F.col("shipped_at") < F.lit(split_at).cast("timestamp")
     train, test = rows.filter(cut), rows.filter(~cut)
     nodes = fit_tree(train, s.features, "label", s.as_dict(), s.classes)
@@ -347,28 +365,25 @@ def _parcel_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_parcels_to_leaves(spark: SparkSession, base: str) -> DataFrame:
-    s = parcel_schema(spark, base)
-    routed = TO.route(_parcel_rows(spark, base), stored_tree(spark, base), TO.attr_map(s.features))
+    routed = TO.route(_parcel_rows(spark, base), stored_tree(spark, base), TO.attr_map(P.ATTRIBUTES))
     return routed.select("parcel_id", "node_id", F.col("leaf_depth").alias("depth"))
 
 
 def predict_parcel_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    s = parcel_schema(spark, base)
-    return TO.predict(_parcel_rows(spark, base), stored_tree(spark, base), s.features).select("parcel_id", "node_id", "predicted")
+    return TO.predict(_parcel_rows(spark, base), stored_tree(spark, base), P.ATTRIBUTES).select("parcel_id", "node_id", "predicted")
 
 
 def score_requests_with_tree(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Label each score request with the stored tree; predictions are written keyed by request."""
     out = out or new_scratch_path(spark, "predictions")
-    s = parcel_schema(spark, base)
-    scored = TO.predict(_t(spark, base, "score_requests"), stored_tree(spark, base), s.features)
+    scored = TO.predict(_t(spark, base, "score_requests"), stored_tree(spark, base), P.ATTRIBUTES)
     scored.select("request_id", "node_id", F.col("predicted").alias("label")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def render_tree_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    s = parcel_schema(spark, base)
-    lines = TO.render_report(stored_tree(spark, base), branching=s.branching)
+def render_tree_report(spark: SparkSession, base: str, out: str | None = None, branching: int = STORED_BRANCHING) -> DataFrame:
+    """Report lines of the stored tree, also written as a text file."""
+    lines = TO.render_report(stored_tree(spark, base), branching=branching)
     path = out or f"{new_scratch_path(spark, 'report')}.txt"
     write_text_file(spark, path, [], lines, [])
     return lines
@@ -380,14 +395,14 @@ def leaf_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def confusion_matrix_parcels(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    scored = TO.predict(training_rows(spark, base), stored_tree(spark, base), s.features)
+    scored = TO.predict(training_rows(spark, base, schema=s), stored_tree(spark, base), s.features)
     return scored.groupBy(F.col("label").alias("actual"), "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _distribution(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     s = parcel_schema(spark, base)
     tree = stored_tree(spark, base)
-    return TO.node_class_distribution(training_rows(spark, base), tree, s.features), tree
+    return TO.node_class_distribution(training_rows(spark, base, schema=s), tree, s.features), tree
 
 
 def node_class_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -407,14 +422,26 @@ def node_purity(spark: SparkSession, base: str) -> DataFrame:
 
 def parcel_class_counts(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    return TO.leaf_counts(training_rows(spark, base), stored_tree(spark, base), s.features, branching=s.branching).select(
+    return TO.leaf_counts(training_rows(spark, base, schema=s), stored_tree(spark, base), s.features, branching=s.branching).select(
         "node_id", "attr", "value", "label", "n"
     )
 
 
+def leaf_counts_by_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Training rows of each class that reach, and that stop at, each depth of the stored tree."""
+    s, tree = parcel_schema(spark, base), stored_tree(spark, base)
+    routed = TO.route(training_rows(spark, base, schema=s), tree, TO.attr_map(s.features), visited=True)
+    stops = routed.groupBy((F.size("visited") - 1).alias("depth"), "label").agg(F.count(F.lit(1)).alias("n"))
+    grid = tree.select("depth").distinct().select("depth", F.explode(F.array(*map(F.lit, s.classes))).alias("label"))
+    deeper = Window.partitionBy("label").orderBy(F.desc("depth"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return grid.join(stops, ["depth", "label"], "left").select(
+        F.col("depth").cast("int"), "label", F.sum(n).over(deeper).alias("n_reached"), n.alias("n_stopped"))
+
+
 def _best_splits(spark: SparkSession, base: str) -> tuple[DataFrame, Schema]:
     s = parcel_schema(spark, base)
-    counts = TO.leaf_counts(training_rows(spark, base), stored_tree(spark, base), s.features, branching=s.branching)
+    counts = TO.leaf_counts(training_rows(spark, base, schema=s), stored_tree(spark, base), s.features, branching=s.branching)
     return best_splits_from_counts(counts, s), s
 
 
@@ -488,7 +515,7 @@ def grow_one_level(spark: SparkSession, base: str) -> DataFrame:
 def frontier_rows(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
     best, _ = _best_splits(spark, base)
-    routed = TO.route(training_rows(spark, base), stored_tree(spark, base), TO.attr_map(s.features))
+    routed = TO.route(training_rows(spark, base, schema=s), stored_tree(spark, base), TO.attr_map(s.features))
     return routed.join(best.select("node_id"), "node_id", "left_semi").select("parcel_id", "node_id", "label")
 
 
@@ -502,10 +529,8 @@ def refit_on_new_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """
     s = parcel_schema(spark, base)
     clean = P.ingest_parcels(_t(spark, base, "parcels"), s).select("parcel_id", *s.features)
-    ev = _t(spark, base, "parcel_events").withColumn("day", F.to_date("recorded_at"))
+    ev = _t(spark, base, "parcel_events").withColumn("day", utc_date("recorded_at"))
     per_day = ev.groupBy("parcel_id", "day").agg(F.max(F.struct("recorded_at", "outcome", "source")).alias("c"))
-    from pyspark.sql import Window
-
     by_parcel = Window.partitionBy("parcel_id").orderBy("day")
     hist = per_day.withColumn("cur", F.max("c").over(by_parcel.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "until", F.lead("day").over(by_parcel)

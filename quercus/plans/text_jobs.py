@@ -18,13 +18,18 @@ from quercus.plans.fit import fit_text_datasets
 from quercus.plans.learner import NODE_COLUMNS
 from quercus.sources import data_lines as D
 from quercus.sources.schema_text import check_schema_text as _check_schema
-from quercus.sources.schema_text import domains_frame, header_schemas
+from quercus.sources.schema_text import Schema, domains_frame, header_schemas
 from quercus.sources.schema_text import parse_schema_text as _parse_schema
 from quercus.sources.storage import new_scratch_path, write_text_file
 
 
 class BadTrainingLines(ValueError):
-    """Raised when a dataset to train on holds invalid lines; the message lists them."""
+    """Raised when a dataset to train on holds invalid lines; ``counts`` has their number per reason."""
+
+    def __init__(self, counts: dict[str, int]):
+        self.counts = counts
+        listed = ", ".join(f"{n} {reason}" for reason, n in counts.items())
+        super().__init__(f"invalid lines: {listed}; quarantine_bad_lines lists them")
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -67,25 +72,25 @@ def line_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     return D.line_quality_summary(_t(spark, base, "schema_lines"), _t(spark, base, "data_lines"))
 
 
-def _domains(schema_lines: DataFrame) -> DataFrame:
-    return domains_frame(schema_lines.sparkSession, header_schemas(schema_lines))
+def _domains(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
+    return domains_frame(spark, schemas)
 
 
-def clean_datasets(schema_lines: DataFrame, data_lines: DataFrame) -> DataFrame:
+def clean_datasets(schemas: dict[int, Schema], data_lines: DataFrame) -> DataFrame:
     """Datasets with a usable header and no invalid line among their first loads."""
-    with_header = _domains(schema_lines).select("dataset_id").distinct()
-    bad = D.quarantine_bad_lines(schema_lines, data_lines).select("dataset_id").distinct()
+    with_header = _domains(data_lines.sparkSession, schemas).select("dataset_id").distinct()
+    bad = D.quarantine_bad_lines(schemas, data_lines).select("dataset_id").distinct()
     present = D.first_loads(data_lines).select("dataset_id").distinct()
     return present.join(with_header, "dataset_id").join(bad, "dataset_id", "left_anti")
 
 
 def class_entropy_per_dataset(spark: SparkSession, base: str) -> DataFrame:
     """Per clean dataset and declared class: line count, share and the dataset's class entropy."""
-    sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
+    sl, dl = header_schemas(_t(spark, base, "schema_lines")), _t(spark, base, "data_lines")
     ok = clean_datasets(sl, dl)
     valid = D.valid_lines(sl, dl).join(ok, "dataset_id", "left_semi")
     per = valid.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
-    classes = _domains(sl).filter("is_label").join(ok, "dataset_id", "left_semi").select("dataset_id", F.col("value").alias("label"))
+    classes = _domains(spark, sl).filter("is_label").join(ok, "dataset_id", "left_semi").select("dataset_id", F.col("value").alias("label"))
     grid = classes.join(per, ["dataset_id", "label"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     tot = grid.groupBy("dataset_id").agg(F.sum("n").alias("total"), F.sum(xlog2x("n")).alias("s"))
     return grid.join(tot, "dataset_id").select(
@@ -95,45 +100,75 @@ def class_entropy_per_dataset(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _fit_datasets(spark: SparkSession, sl: DataFrame, dl: DataFrame, datasets: list[int]) -> DataFrame:
+def _fit_datasets(spark: SparkSession, schemas: dict[int, Schema], data_lines: DataFrame, datasets: list[int]) -> DataFrame:
     """Grow the trees of the given datasets (a short list of header ids) in one grouped fit."""
-    schemas = {ds: sc for ds, sc in header_schemas(sl).items() if ds in set(datasets)}
-    valid = D.valid_lines(sl, dl).filter(F.col("dataset_id").isin(list(schemas)))
-    return fit_text_datasets(spark, valid.select("dataset_id", "ords", "label"), schemas)
+    schemas = {ds: sc for ds, sc in schemas.items() if ds in set(datasets)}
+    lines = data_lines.filter(F.col("dataset_id").isin(list(schemas)))
+    valid = D.valid_lines(schemas, lines).withColumn("weight", F.lit(1).cast("long"))
+    return fit_text_datasets(spark, valid.select("dataset_id", "ords", "label", "weight"), schemas)
 
 
-def clean_dataset_ids(schema_lines: DataFrame, data_lines: DataFrame) -> list[int]:
+def clean_dataset_ids(schemas: dict[int, Schema], data_lines: DataFrame) -> list[int]:
     """Ids of the clean datasets (one per declared header, so a short list)."""
-    return sorted(int(r[0]) for r in clean_datasets(schema_lines, data_lines).collect())
+    return sorted(int(r[0]) for r in clean_datasets(schemas, data_lines).collect())
+
 
+def train_on_lines(schema: Schema, lines: DataFrame, out: str) -> DataFrame:
+    """Learn one tree from raw lines (column ``line``) and write its nodes and report to ``out``.
 
-def _require_clean(sl: DataFrame, dl: DataFrame, dataset_id: int) -> None:
-    lines = D.first_loads(dl).filter(F.col("dataset_id") == dataset_id)
-    bad = D.validate_lines(sl, lines).filter(F.col("reason").isNotNull())
-    sample = bad.select("file_name", "line_no", "reason", "field_idx", "value").orderBy("file_name", "line_no").limit(50).collect()
-    if sample:
-        listed = "; ".join(f"{r['file_name']}:{r['line_no']} {r['reason']}" + (f" at field {r['field_idx']} ({r['value']!r})" if r["field_idx"] is not None else "") for r in sample)
-        raise BadTrainingLines(f"dataset {dataset_id} has invalid lines (first {len(sample)}): {listed}")
+    The lines are read once and collapsed to weighted combinations of valid values, or counts of
+    what is wrong. Fails, writing no model, when any line is invalid; the message gives the number
+    of bad lines per reason, and ``quarantine_bad_lines`` lists them. Returns the report lines.
+    """
+    spark = lines.sparkSession
+    started = time.perf_counter()
+    blank = {c: F.lit(None).cast("string") for c in D.LINE_COLUMNS if c not in ("dataset_id", "line")}
+    checked = D.validate_lines({0: schema}, lines.select(F.lit(0).cast("long").alias("dataset_id"), "line").withColumns(blank))
+    label = F.element_at("fields", len(schema.features) + 1)
+    collapsed = new_scratch_path(spark, "weighted-lines")
+    (checked.select("dataset_id", "reason", F.slice("ords", 1, len(schema.features)).alias("ords"), F.when(F.col("reason").isNull(), label).alias("label"))
+     .groupBy("dataset_id", "reason", "ords", "label").agg(F.count(F.lit(1)).alias("weight")).write.parquet(collapsed))
+    rows = spark.read.parquet(collapsed)
+    if bad := rows.filter("reason is not null").groupBy("reason").agg(F.sum("weight").alias("n")).orderBy("reason").collect():
+        raise BadTrainingLines({r["reason"]: r["n"] for r in bad})
+    nodes = fit_text_datasets(spark, rows.select("dataset_id", "ords", "label", "weight"), {0: schema})
+    elapsed = time.perf_counter() - started
+    nodes.drop("dataset_id").write.mode("overwrite").parquet(f"{out}/nodes")
+    report = TO.render_report(spark.read.parquet(f"{out}/nodes")).select("line_no", "line")
+    write_text_file(spark, f"{out}/report.txt", [f"Elapsed time: {elapsed}", "", "---new tree---", ""], report, ["", "---end tree---"])
+    return report
 
 
 def train_tree_from_text(spark: SparkSession, base: str, dataset_id: int = 101, out: str | None = None) -> DataFrame:
-    """Whole training job for one dataset: validate, learn, store nodes and write the report.
+    """Whole training job for one dataset: validate the first load of each file, learn, report."""
+    schemas = header_schemas(_t(spark, base, "schema_lines").filter(F.col("dataset_id") == dataset_id))
+    if dataset_id not in schemas:
+        raise ValueError(f"dataset {dataset_id} has no usable header")
+    lines = D.first_loads(_t(spark, base, "data_lines").filter(F.col("dataset_id") == dataset_id))
+    return train_on_lines(schemas[dataset_id], lines, out or new_scratch_path(spark, f"text-tree-{dataset_id}"))
+
+
+def train_tree_from_files(spark: SparkSession, header: str, data: list[str], out: str) -> DataFrame:
+    """Train from files: the path of a header file, paths of data files or folders, an output folder.
 
-    Fails, writing nothing, when any first-load line of the dataset is invalid. Returns the
-    report lines (``line_no, line``).
+    Lines end at a line feed, a carriage return or both. Writes ``out/report.txt`` and
+    ``out/nodes`` and returns the report lines.
     """
-    sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
-    _require_clean(sl, dl, dataset_id)
-    out = out or new_scratch_path(spark, f"text-tree-{dataset_id}")
-    t0 = time.perf_counter()
-    nodes = _fit_datasets(spark, sl, dl, [dataset_id])
-    elapsed = time.perf_counter() - t0
-    nodes.drop("dataset_id").write.mode("overwrite").parquet(f"{out}/nodes")
-    stored = spark.read.parquet(f"{out}/nodes")
-    lines = TO.render_report(stored).select("line_no", "line")
-    head = [f"Elapsed time: {elapsed}", "", "---new tree---", ""]
-    write_text_file(spark, f"{out}/report.txt", head, lines, ["", "---end tree---"])
-    return lines
+    text = spark.read.text(header, wholetext=True)
+    lines = text.select(F.lit(0).cast("long").alias("dataset_id"), F.lit(header).alias("file_name"),
+                        F.posexplode(F.split("value", "\r\n|\r|\n")).alias("line_no", "line"))
+    schemas = header_schemas(lines)
+    if not schemas:
+        raise ValueError(f"{header} is not a usable header: {[r['issue'] for r in _check_schema(lines).collect()]}")
+    return train_on_lines(schemas[0], D.read_data_files(spark, data), out)
+
+
+def fit_car_evaluation_tree(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Learn the car-evaluation table, whose header and data lines lie in one table of lines."""
+    lines = _t(spark, base, "car_lines")
+    header = F.col("file_name").endswith(".names")
+    (schema,) = header_schemas(lines.filter(header)).values()
+    return train_on_lines(schema, lines.filter(~header), out or new_scratch_path(spark, "car-tree"))
 
 
 def save_tree_model(spark: SparkSession, base: str, dataset_id: int = 101, out: str | None = None) -> DataFrame:
@@ -143,8 +178,8 @@ def save_tree_model(spark: SparkSession, base: str, dataset_id: int = 101, out:
     return spark.read.parquet(f"{out}/nodes").select(*NODE_COLUMNS)
 
 
-def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, list[int]]:
-    sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
+def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, dict[int, Schema], DataFrame, list[int]]:
+    sl, dl = header_schemas(_t(spark, base, "schema_lines")), _t(spark, base, "data_lines")
     ok = clean_dataset_ids(sl, dl)
     return _fit_datasets(spark, sl, dl, ok), sl, dl, ok
 
@@ -152,13 +187,13 @@ def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Da
 def text_dataset_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per clean dataset: how many of its own lines its tree labels correctly."""
     nodes, sl, dl, ok = _clean_fit(spark, base)
-    names = _domains(sl).filter(~F.col("is_label")).select("dataset_id", "attr_idx", "attr").distinct().groupBy("dataset_id").agg(
+    names = _domains(spark, sl).filter(~F.col("is_label")).select("dataset_id", "attr_idx", "attr").distinct().groupBy("dataset_id").agg(
         F.sort_array(F.collect_list(F.struct("attr_idx", "attr"))).alias("a")
     ).select("dataset_id", F.transform("a", lambda x: x["attr"]).alias("names"))
     valid = D.valid_lines(sl, dl).filter(F.col("dataset_id").isin(ok)).join(F.broadcast(names), "dataset_id")
     routed = TO.route(valid, nodes, F.map_from_arrays("names", "vals"), group=["dataset_id"])
     labels = nodes.filter("is_leaf").select("dataset_id", "node_id", F.col("label").alias("predicted"))
-    scored = routed.join(labels, ["dataset_id", "node_id"], "left")
+    scored = routed.join(F.broadcast(labels), ["dataset_id", "node_id"], "left")
     acc = scored.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct")
     )
@@ -171,20 +206,19 @@ def text_dataset_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
 def export_report_per_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Report lines of every clean dataset: one node table and one report file per dataset."""
     out = out or new_scratch_path(spark, "reports")
-    nodes, _, _, _ = _clean_fit(spark, base)
+    nodes, _, _, datasets = _clean_fit(spark, base)
     nodes.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/nodes")
     stored = spark.read.parquet(f"{out}/nodes")
     lines = TO.render_report(stored, group=["dataset_id"])
     lines.write.mode("overwrite").parquet(f"{out}/lines")
     lines = spark.read.parquet(f"{out}/lines")
-    ids = [r[0] for r in lines.select("dataset_id").distinct().collect()]
-    for ds in sorted(ids):
+    for ds in datasets:
         write_text_file(spark, f"{out}/report-{ds}.txt", [], lines.filter(F.col("dataset_id") == ds), [])
     return lines.select(F.col("dataset_id").cast("long"), "line_no", "line")
 
 
 def fit_meter_faults_tree(spark: SparkSession, base: str, dataset_id: int = 104) -> DataFrame:
     """Tree of the wide meter dataset from its valid lines; deep ids switch to decimal(38,0)."""
-    sl, dl = _t(spark, base, "schema_lines"), _t(spark, base, "data_lines")
+    sl, dl = header_schemas(_t(spark, base, "schema_lines")), _t(spark, base, "data_lines")
     nodes = _fit_datasets(spark, sl, dl, [dataset_id])
     return nodes.select(*NODE_COLUMNS)

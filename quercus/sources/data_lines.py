@@ -18,20 +18,9 @@ from quercus.sources.storage import commit_marker, list_names, path_exists, read
 LINE_COLUMNS = ["dataset_id", "file_name", "line_no", "line", "loaded_at"]
 
 
-def read_data_files(spark: SparkSession, dataset_id: int, paths: list[str], loaded_at: str | None = None) -> DataFrame:
-    """Read data text files into the line-table layout (1-based ``line_no`` per file)."""
-    text = spark.read.text(paths, wholetext=True).withColumn("file_name", F.input_file_name())
-    return text.select(
-        F.lit(dataset_id).cast("long").alias("dataset_id"),
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"),
-    ).select(
-        "dataset_id",
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
-        (F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()).alias("loaded_at"),
-    )
+def read_data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of data text files. Files of any size are read in splits; line order is not kept."""
+    return spark.read.text(paths).select(F.col("value").alias("line"))
 
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
@@ -43,8 +32,8 @@ def split_data_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no, loaded_at)``: repeated rows of a load are copies."""
-    return lines.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no", "loaded_at"])
+    """One row per ``(file_name, line_no, loaded_at)``: repeated rows of a load are equal copies."""
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def first_loads(lines: DataFrame) -> DataFrame:
@@ -138,7 +127,7 @@ def dataset_domain_maps(spark: SparkSession, schemas: dict[int, Schema]) -> Data
     return spark.createDataFrame(rows, "dataset_id bigint, k int, dmaps array<map<string,int>>")
 
 
-def validate_lines(schema_lines: DataFrame, lines: DataFrame) -> DataFrame:
+def validate_lines(schema_lines: DataFrame | dict[int, Schema], lines: DataFrame) -> DataFrame:
     """Every line with its verdict.
 
     Adds ``fields``, ``n_fields``, ``k``, ``reason`` (NULL when valid, else ``bad_header``,

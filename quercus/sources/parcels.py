@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from quercus.functions.columns import weight_band
 from quercus.sources.schema_text import Schema
 
+#: The categorical attributes of a parcel, in the order of the stored tree's header.
+ATTRIBUTES = ("carrier", "service", "origin_zone", "dest_zone", "weight_band", "packaging", "insured", "weekday")
+
 PARCEL_KEYS = ["parcel_id", "sender_id", "shipped_at", "loaded_at"]
 
 
@@ -69,6 +72,27 @@ def write_ingested_parcels(parcels: DataFrame, schema: Schema, out: str) -> tupl
     return f"{out}/clean", f"{out}/quarantine"
 
 
+def repairable_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
+    """Quarantined parcels whose values are declared once case and outer white space are ignored.
+
+    ``weight_band`` is derived, so it is never repaired. The attributes hold the declared values
+    and ``n_repaired`` counts those that changed.
+    """
+    def plain(c: Column) -> Column:
+        return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+    repaired = {}
+    for feat, dom in zip(schema.features, schema.domains):
+        value = F.lit(None).cast("string")
+        for v in reversed(dom if feat != "weight_band" else ()):
+            value = F.when(plain(F.col(feat)) == plain(F.lit(v)), F.lit(v)).otherwise(value)
+        repaired[feat] = F.when(declared(F.col(feat), dom), F.col(feat)).otherwise(value)
+    p = quarantined_parcels(parcels, schema).select(*PARCEL_KEYS, *schema.features, *(v.alias(f"_{f}") for f, v in repaired.items()))
+    changed = sum((F.coalesce(F.col(f) != F.col(f"_{f}"), F.lit(False)).cast("int") for f in schema.features), F.lit(0))
+    return p.dropna(subset=[f"_{f}" for f in schema.features]).select(
+        *PARCEL_KEYS, *(F.col(f"_{f}").alias(f) for f in schema.features), changed.alias("n_repaired"))
+
+
 def _current_struct() -> Column:
     return F.max(F.struct("recorded_at", "outcome", "source"))
 
@@ -83,12 +107,6 @@ def current_outcomes(events: DataFrame) -> DataFrame:
     return cur.select("parcel_id", "c.outcome", "c.recorded_at", "c.source")
 
 
-def merge_outcomes(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of outcome records into a current-outcome table by ``parcel_id``."""
-    cols = ["parcel_id", "outcome", "recorded_at", "source"]
-    return current_outcomes(current.select(*cols).unionByName(batch.select(*cols)))
-
-
 def outcome_conflicts(events: DataFrame) -> DataFrame:
     """Parcels whose feed holds two or more distinct non-NULL outcomes, with how they resolve.
 

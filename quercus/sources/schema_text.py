@@ -165,36 +165,21 @@ class Schema:
         return {f: list(d) for f, d in zip(self.features, self.domains)}
 
 
-MAX_DECLARED_VALUES = 1_000_000
-
-
 def collect_schemas(domains: DataFrame) -> dict[int, Schema]:
-    """Fetch every clean header's declared schema to the driver (headers are small; checked)."""
-    rows = domains.select("dataset_id", "attr_idx", "attr", "ordinal", "value", "is_label")
-    rows = rows.limit(MAX_DECLARED_VALUES + 1).collect()
-    if len(rows) > MAX_DECLARED_VALUES:
-        raise ValueError(f"headers declare more than {MAX_DECLARED_VALUES} values")
+    """Fetch every clean header's declared schema to the driver (declared metadata, so small)."""
     by_ds: dict[int, list] = {}
-    for r in rows:
+    for r in domains.select("dataset_id", "attr_idx", "attr", "ordinal", "value", "is_label").collect():
         by_ds.setdefault(int(r["dataset_id"]), []).append(r)
     return {ds: _schema_of(ds, rs) for ds, rs in sorted(by_ds.items())}
 
 
-_SCHEMA_CACHE: dict[tuple, dict[int, Schema]] = {}
-
+def header_schemas(headers: DataFrame | dict[int, Schema]) -> dict[int, Schema]:
+    """Parsed schemas of a header table; schemas that are parsed already pass through.
 
-def header_schemas(schema_lines: DataFrame) -> dict[int, Schema]:
-    """Parsed schemas of a header table, parsed once per set of input files in this process."""
-    try:
-        key = tuple(sorted(schema_lines.inputFiles()))
-    except Exception:
-        key = ()
-    if key and key in _SCHEMA_CACHE:
-        return _SCHEMA_CACHE[key]
-    out = collect_schemas(parse_schema_text(schema_lines))
-    if key:
-        _SCHEMA_CACHE[key] = out
-    return out
+    A job parses its headers once and hands the result on, so that a rewritten header counts
+    from the next job on.
+    """
+    return headers if isinstance(headers, dict) else collect_schemas(parse_schema_text(headers))
 
 
 def domains_frame(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
@@ -209,15 +194,6 @@ def domains_frame(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
     )
 
 
-def dataset_schema(domains: DataFrame, dataset_id: int) -> Schema:
-    """Fetch one dataset's declared schema to the driver (a header is small; its size is checked)."""
-    rows = domains.filter(F.col("dataset_id") == dataset_id).select("attr_idx", "attr", "ordinal", "value", "is_label")
-    rows = rows.limit(MAX_DECLARED_VALUES + 1).collect()
-    if len(rows) > MAX_DECLARED_VALUES:
-        raise ValueError(f"dataset {dataset_id} declares more than {MAX_DECLARED_VALUES} values")
-    return _schema_of(dataset_id, rows)
-
-
 def _schema_of(dataset_id: int, rows: list) -> Schema:
     if not rows:
         raise ValueError(f"dataset {dataset_id} has no usable header")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: scoring, outcome merging and continuously maintained counts.
 
-Sources are Parquet folders read with ``readStream`` (one file per trigger, so a stream of
-delivered files is consumed in order); sinks are written from ``foreachBatch`` into folders
+Sources are Parquet folders read with ``readStream``; results do not depend on how files fall
+into batches or on their order. Sinks are written from ``foreachBatch`` into folders
 keyed by batch id, so a batch replayed after a restart overwrites its own output and nothing
 is doubled. Checkpoints live under the job's output folder on shared storage.
 """
@@ -26,12 +26,15 @@ def _path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def _stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream a Parquet table: a folder of delivered files, or a single file in a folder."""
+def _stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a Parquet table: a folder of delivered files, or a single file in a folder.
+
+    A run takes all files that wait.
+    """
     from quercus.sources.storage import _jvm_path
 
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
     fs, jpath = _jvm_path(spark, path)
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
@@ -39,9 +42,19 @@ def _stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataF
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, query_writer, checkpoint: str) -> None:
+    """Run a stream over all waiting files, with state on disk rather than in the heap."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if q.exception() is not None:
         raise q.exception()
 
@@ -49,14 +62,13 @@ def _run(query_writer, checkpoint: str) -> None:
 def stream_score_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Score requests as they arrive with the fixed stored tree; each request appears once."""
     out = out or new_scratch_path(spark, "stream-scores")
-    s = PJ.parcel_schema(spark, base)
     tree = spark.read.parquet(_path(base, "tree_nodes"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = TO.predict(batch, tree, s.features).select("request_id", "node_id", F.col("predicted").alias("label"))
+        scored = TO.predict(batch, tree, P.ATTRIBUTES).select("request_id", "node_id", F.col("predicted").alias("label"))
         scored.write.mode("overwrite").parquet(f"{out}/predictions/batch={batch_id}")
 
-    _run(_stream(spark, _path(base, "score_requests")).writeStream.foreachBatch(score), f"{out}/_checkpoint")
+    _run(spark, _stream(spark, _path(base, "score_requests")).writeStream.foreachBatch(score), f"{out}/_checkpoint")
     stored = spark.read.parquet(f"{out}/predictions")
     return stored.dropDuplicates(["request_id"]).select("request_id", "node_id", "label")
 
@@ -69,7 +81,7 @@ def stream_upsert_outcomes(spark: SparkSession, base: str, out: str | None = Non
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
 
-    _run(_stream(spark, _path(base, "parcel_events")).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    _run(spark, _stream(spark, _path(base, "parcel_events")).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     cur = table.current()
     if cur is None:
         return P.current_outcomes(spark.read.parquet(_path(base, "parcel_events")).limit(0))
@@ -84,24 +96,17 @@ def _violation_cells(df: DataFrame, schema: Schema) -> DataFrame:
     return df.select(F.explode(F.array(*bad)).alias("c")).filter(F.col("c").isNotNull()).select("c.attr", "c.value")
 
 
-DEDUPE_DELAY = "30 days"
-
-
-def stream_domain_violations(spark: SparkSession, base: str, out: str | None = None,
-                             delay: str = DEDUPE_DELAY) -> DataFrame:
+def stream_domain_violations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Count NULL or undeclared parcel attribute values as parcel rows arrive, each parcel once.
 
-    Repeated deliveries of a parcel are identical rows, ``loaded_at`` included, so the stream
-    deduplicates on ``(parcel_id, loaded_at)`` under a ``loaded_at`` watermark: the state of
-    a parcel expires ``delay`` after its load time instead of growing with every parcel seen.
-    The feed arrives in ``loaded_at`` order, so no first delivery is ever behind the watermark.
+    A parcel may be delivered again at any later time, so the ids seen stay in the state for
+    good; it lies on disk. No row is ever too late to count.
     """
     out = out or new_scratch_path(spark, "stream-violations")
     s = PJ.parcel_schema(spark, base)
     rows = (
         _stream(spark, _path(base, "parcels"))
-        .withWatermark("loaded_at", delay)
-        .dropDuplicates(["parcel_id", "loaded_at"])
+        .dropDuplicates(["parcel_id"])
         .withColumn("weight_band", P.weight_band("weight_g"))
     )
     counts = _violation_cells(rows, s).groupBy("attr", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -109,7 +114,7 @@ def stream_domain_violations(spark: SparkSession, base: str, out: str | None = N
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
     from quercus.sources.storage import list_names
 
     batches = [n for n in list_names(spark, f"{out}/counts") if n.startswith("batch=")]
@@ -202,6 +207,6 @@ def stream_root_class_counts(spark: SparkSession, base: str, out: str | None = N
             f"{out}/deltas/batch={batch_id}"
         )
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(publish), f"{out}/_checkpoint")
+    _run(spark, deltas.writeStream.outputMode("append").foreachBatch(publish), f"{out}/_checkpoint")
     stored = spark.read.schema("attr string, value string, label string, delta long, batch long").parquet(f"{out}/deltas")
     return stored.groupBy("attr", "value", "label").agg(F.sum("delta").alias("n")).filter(F.col("n") > 0)

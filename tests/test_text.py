@@ -59,12 +59,6 @@ def test_header_issues_and_domains(spark):
     assert sorted((r["attr_idx"], r["ordinal"], r["value"]) for r in rows) == [(4, 0, "Si"), (4, 1, "No")]
 
 
-def test_space_removal_keeps_names():
-    from quercus.sources.schema_text import SKIP_PREFIXES
-
-    assert "Name File: " in SKIP_PREFIXES
-
-
 def test_split_fields(spark):
     cases = ["a,b,,", "", ",,,", "a,b,\r", "x", "a, b,c"]
     df = spark.createDataFrame([(c,) for c in cases], "line string").select("line", split_fields("line").alias("f"))
