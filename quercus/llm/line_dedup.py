@@ -2,8 +2,8 @@
 
 Equal lines are joined by their hash. For the rest, each line emits every variant with one word
 deleted as a hashed key (its deletion neighbourhood); lines one edit apart share a key. A single
-edit leaves either the first or the last half of a line untouched, so only lines that share a
-half with another line emit variants. The edit distance of each match is verified on the words.
+edit leaves one end of a line untouched, so only lines that share an end of up to half their words
+with another line emit variants. The edit distance of each match is verified on the words.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from quercus.llm.tables import keep, table
 from quercus.llm.words import Spans, hash_words, portions, scramble, text_bytes
 
-#: Ways in which a key stands for a line: one word substituted, the line as it is, one word deleted.
-SUBSTITUTED, WHOLE, DELETED = 0, 1, 2
-
 _PLACE = ("doc_id", "version", "line_no")
 
 
@@ -40,17 +37,17 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """
     lines = keep(_lines(docs, min_words), "lines")
     place = F.struct(*_PLACE)
-    firsts = keep(lines.groupBy("line").agg(F.min(place).alias("first")), "first_lines")
+    firsts = keep(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")), "first_lines")
 
     halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     likely = halves.join(shared.select("half"), "half", "left_semi").select("line").distinct()
     chosen = firsts.join(likely, "line", "left_semi").groupBy("first.doc_id", "first.version").agg(F.collect_set("first.line_no").alias("wanted"))
     close = keep(_variants(_versioned(docs).join(chosen, ["doc_id", "version"])), "variants")
-    nearly = _verified(_earliest(close.select("line", "key", "kind"), firsts), close)
+    nearly = _verified(_earliest(close.select("line", "key", "gone"), firsts), close)
 
-    exact = lines.join(firsts, "line").select("line", place.alias("here"), "first")
-    found = exact.join(nearly, "line", "left").select("here", F.least("first", F.coalesce("match", "first")).alias("first")).where("first < here")
+    earlier = firsts.where("n > 1").select("line", "first").unionAll(nearly).groupBy("line").agg(F.min("first").alias("first"))
+    found = lines.select("line", place.alias("here")).join(earlier, "line").where("first < here")
     return found.select("here.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")).distinct()
 
 
@@ -99,26 +96,42 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
             long = end - begin >= min_words
             text_no, line_no, begin, end = text_no[long], line_no[long], begin[long], end[long]
             spans, size = Spans(words), end - begin
-            halves = []
-            for shorter in (size, size - 1):
-                half = shorter // 2
-                for side, (a, b) in enumerate(((begin, begin + half), (end - half, end))):
-                    halves.append(scramble(spans.hash(a, b) + (2 * shorter + side).astype(np.uint64)))
-            flat = pa.array(np.stack(halves, 1).ravel().view(np.int64))
+            half, shorter = half_length(size), half_length(size - 1)
+            keys = [end_key(spans, at, length, side) for length in (half, shorter) for side, at in enumerate((begin, end - length))]
+            count = np.where(half == shorter, 2, 4)
+            flat = np.stack(keys, 1)[np.arange(4) < count[:, None]]
+            halves = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(text_no)), batch["version"].take(pa.array(text_no)), pa.array(line_no, pa.int32()),
-                 pa.array(whole_key(spans, begin, end)), pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 4), pa.int32()), flat)],
+                 pa.array(whole_key(spans, begin, end)), halves],
                 [*_PLACE, "line", "halves"])
 
     return _versioned(docs).mapInArrow(scan, "doc_id long, version long, line_no int, line long, halves array<long>")
 
 
+def half_length(size: np.ndarray) -> np.ndarray:
+    """Words at either end that one edit can leave untouched, for a line and the next longer one.
+
+    From four words on this is rounded down to a multiple of four, so that most neighbouring
+    lengths agree and a line needs one key for each end.
+    """
+    half = size // 2
+    return np.where(half >= 4, half - half % 4, half)
+
+
+def end_key(spans: Spans, at: np.ndarray, length: np.ndarray, side: int) -> np.ndarray:
+    return scramble(spans.hash(at, at + length) + (2 * length + side).astype(np.uint64)).view(np.int64)
+
+
 def whole_key(spans: Spans, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return scramble(spans.hash(begin, end)).view(np.int64)
 
 
 def _variants(docs: DataFrame) -> DataFrame:
-    """Keys of the wanted lines: ``line``, ``key``, ``kind``, and for the whole line its words."""
+    """Keys of the wanted lines: ``line``, ``key`` and the number of the word that is ``gone``.
+
+    A row without ``gone`` stands for the whole line and holds its words.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 100):
             words, text_no, line_no, begin, end = _line_words(batch["text"])
@@ -128,16 +141,14 @@ def _variants(docs: DataFrame) -> DataFrame:
             spans, size = Spans(words), end - begin
             of = np.repeat(np.arange(len(size)), size)
             at = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
-            shorter = spans.without(begin[of], begin[of] + at, end[of])
+            shorter = scramble(spans.without(begin[of], begin[of] + at, end[of])).view(np.int64)
             whole = whole_key(spans, begin, end)
-            keys = np.concatenate([scramble(shorter + (at + 1).astype(np.uint64)).view(np.int64), whole, scramble(shorter).view(np.int64)])
-            kind = np.repeat([SUBSTITUTED, WHOLE, DELETED], [len(of), len(size), len(of)])
-            line = np.concatenate([of, np.arange(len(size)), of])
-            held = [None] * len(of) + [words[a:b].astype(np.uint32).view(np.int32) for a, b in zip(begin, end)] + [None] * len(of)
-            yield pa.RecordBatch.from_arrays([pa.array(whole[line]), pa.array(keys), pa.array(kind, pa.int32()), pa.array(held, pa.list_(pa.int32()))],
-                                             ["line", "key", "kind", "words"])
+            held = [words[a:b].astype(np.uint32).view(np.int32) for a, b in zip(begin, end)]
+            for columns in ((whole[of], shorter, at, [None] * len(of)), (whole, whole, [None] * len(size), held)):
+                kinds = zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in kinds], ["line", "key", "gone", "words"])
 
-    return docs.select("text", "wanted").mapInArrow(emit, "line long, key long, kind int, words array<int>")
+    return docs.select("text", "wanted").mapInArrow(emit, "line long, key long, gone int, words array<int>")
 
 
 def _earliest(keys: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -146,18 +157,18 @@ def _earliest(keys: DataFrame, firsts: DataFrame) -> DataFrame:
     Most keys belong to a single line; those go before places are looked up.
     """
     shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
-    meeting = keys.join(shared, "key").join(firsts, "line").select("key", "kind", "line", F.struct("first.*", "line").alias("here"))
-    meeting = keep(meeting, "meeting_lines")
-    least = meeting.groupBy("key").agg(*(F.min(F.when(F.col("kind") == kind, F.col("here"))).alias(name) for kind, name in
-                                         ((SUBSTITUTED, "substituted"), (WHOLE, "whole"), (DELETED, "deleted"))))
-    match = F.when(F.col("kind") == SUBSTITUTED, F.col("substituted")).when(F.col("kind") == WHOLE, F.col("deleted")).otherwise(F.col("whole"))
-    return (meeting.join(least, "key").select("line", "here", match.alias("match")).where("match < here")
-            .groupBy("line").agg(F.min("match").alias("match")))
+    meeting = keep(keys.join(shared, "key").join(firsts, "line").select("key", "gone", "line", F.struct("first.*", "line").alias("here")), "meeting_lines")
+    whole, cut = meeting.where("gone is null"), meeting.where("gone is not null")
+    least = F.min("here").alias("match")
+    pairs = (cut.join(cut.groupBy("key", "gone").agg(least), ["key", "gone"]).select("line", "here", "match")
+             .unionAll(cut.join(whole.groupBy("key").agg(least), "key").select("line", "here", "match"))
+             .unionAll(whole.join(cut.groupBy("key").agg(least), "key").select("line", "here", "match")))
+    return pairs.where("match < here").groupBy("line").agg(F.min("match").alias("match"))
 
 
 def _verified(matches: DataFrame, keys: DataFrame) -> DataFrame:
     """The matches whose words really are one edit apart."""
-    words = keys.where(F.col("kind") == WHOLE).select("line", "words")
+    words = keys.where("gone is null").select("line", "words")
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -166,7 +177,7 @@ def _verified(matches: DataFrame, keys: DataFrame) -> DataFrame:
     pairs = (matches.join(words, "line")
              .join(words.select(F.col("line").alias("earlier"), F.col("words").alias("other")), F.col("match.line") == F.col("earlier")))
     sure = pairs.select("line", "words", "other").mapInPandas(check, "line long")
-    return matches.join(sure, "line", "left_semi").select("line", F.struct(*(F.col(f"match.{c}") for c in _PLACE)).alias("match"))
+    return matches.join(sure, "line", "left_semi").select("line", F.struct(*(F.col(f"match.{c}") for c in _PLACE)).alias("first"))
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> bool:
