@@ -25,8 +25,8 @@ def host_verdicts(docs: DataFrame, host: str = "source", worst_rate: float = 0.5
     """Measure every document and keep those that pass the base rules on an acceptable host.
 
     ``docs`` has ``doc_id``, ``text`` and the column named by ``host``; others are ignored. Words
-    are runs of characters other than ASCII white space; a null text has none. Returns one row
-    per input row: ``doc_id``, the measures (``n_repeat_words`` counts words in runs of three
+    are runs of characters other than ASCII white space, told apart by case; a null text has none.
+    Returns one row per input row: ``doc_id``, the measures (``n_repeat_words`` counts words in runs of three
     that the text holds twice or more), ``base_failed`` (under 50 words, or more than half of them
     repeated), ``rules_failed`` (that, or one of: more than one symbol for ten words, more than
     three in ten lines repeated, an average word outside 2 to 15 characters), the ``host`` with
@@ -71,7 +71,7 @@ def _measure(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             data, starts = text_bytes(batch["text"])
-            words, places = hash_words(data, starts)
+            words, places = hash_words(data, starts, exact=True)
             cuts = np.searchsorted(places, starts)
             rows = [(b - a, *_characters(text.as_py() or ""), repeated_words(words[a:b]))
                     for a, b, text in zip(cuts[:-1], cuts[1:], batch["text"])]

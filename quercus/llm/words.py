@@ -1,7 +1,7 @@
 """Vectorised word hashing of a batch of texts.
 
-Words are runs of bytes other than ASCII white space (space and 0x09 to 0x0D); A-Z count as
-a-z. Texts come as one Arrow column of strings or binaries; null texts have no words.
+Words are runs of bytes other than ASCII white space (space and 0x09 to 0x0D). Texts come as
+one Arrow column of strings or binaries; null texts have no words.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_LOWER = np.arange(1, 257, dtype=np.uint64)
+_EXACT = np.arange(1, 257, dtype=np.uint64)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
 
 
@@ -60,13 +61,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return (data[ends[0] : ends[-1]], ends - ends[0]) if len(ends) else (data[:0], np.zeros(1, np.int64))
 
 
-def hash_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, cuts: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and byte positions of all words; no word runs across one of the sorted ``cuts``.
 
+    A-Z count as a-z unless words are to be told apart by their ``exact`` letters.
     Bytes are worked through in blocks that end between words, so working memory stays flat for
     texts of any length.
     """
     hashes, places, at = [], [], 0
+    values = _EXACT if exact else _LOWER
     while at < len(data):
         end = _next_cut(data, cuts, at)
         x = data[at:end]
@@ -80,7 +83,7 @@ def hash_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
         power, inverse = both_powers(max(BLOCK, len(x)))
         total = np.zeros(len(x) + 1, np.uint64)
-        np.cumsum(_LOWER[x] * power[: len(x)], out=total[1:])
+        np.cumsum(values[x] * power[: len(x)], out=total[1:])
         hashes.append(scramble((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64)))
         places.append(first + at)
         at = end

@@ -35,7 +35,7 @@ def corpus(seed=5, n=60):
         for _ in range(4):
             copy = [word() if rng.random() < 0.02 else w for w in words]
             texts.append("".join(w + (rng.choice(["\n", ".\n", "  \n"]) if k % 17 == 16 else " ") for k, w in enumerate(copy)))
-    odd = [None, "", " \n\t ", "One two", "one  TWO", "é " * 30, "x" * 9000, "a b c\x0bd " * 900, "\n".join(["same line of nine words stands here again today"] * 4)]
+    odd = [None, "", " \n\t ", "One two", "one  TWO", "é " * 30, "x" * 9000, "a b c\x0bd " * 900, "Red fox ran red fox ran Red fox ran " + "RED FOX RAN " * 2, "\n".join(["same line of nine words stands here again today"] * 4)]
     return [(i, t, f"host{i % 3}" if i % 7 else None) for i, t in enumerate(texts + odd)]
 
 
