@@ -12,8 +12,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quercus.functions.columns import entropy_from_counts, xlog2x
+from quercus.functions.columns import entropy_from_counts, split_fields, xlog2x
 from quercus.operators import tree_ops as TO
+from quercus.operators.pruning import prune
 from quercus.plans.fit import fit_text_datasets
 from quercus.plans.learner import NODE_COLUMNS
 from quercus.sources import data_lines as D
@@ -184,13 +185,15 @@ def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, dict[int, Sch
     return _fit_datasets(spark, sl, dl, ok), sl, dl, ok
 
 
+def _attribute_names(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
+    """One row per header: its attribute names in order."""
+    return spark.createDataFrame([(ds, list(sc.features)) for ds, sc in schemas.items()], "dataset_id bigint, names array<string>")
+
+
 def text_dataset_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per clean dataset: how many of its own lines its tree labels correctly."""
     nodes, sl, dl, ok = _clean_fit(spark, base)
-    names = _domains(spark, sl).filter(~F.col("is_label")).select("dataset_id", "attr_idx", "attr").distinct().groupBy("dataset_id").agg(
-        F.sort_array(F.collect_list(F.struct("attr_idx", "attr"))).alias("a")
-    ).select("dataset_id", F.transform("a", lambda x: x["attr"]).alias("names"))
-    valid = D.valid_lines(sl, dl).filter(F.col("dataset_id").isin(ok)).join(F.broadcast(names), "dataset_id")
+    valid = D.valid_lines(sl, dl).filter(F.col("dataset_id").isin(ok)).join(F.broadcast(_attribute_names(spark, sl)), "dataset_id")
     routed = TO.route(valid, nodes, F.map_from_arrays("names", "vals"), group=["dataset_id"])
     labels = nodes.filter("is_leaf").select("dataset_id", "node_id", F.col("label").alias("predicted"))
     scored = routed.join(F.broadcast(labels), ["dataset_id", "node_id"], "left")
@@ -222,3 +225,47 @@ def fit_meter_faults_tree(spark: SparkSession, base: str, dataset_id: int = 104)
     sl, dl = header_schemas(_t(spark, base, "schema_lines")), _t(spark, base, "data_lines")
     nodes = _fit_datasets(spark, sl, dl, [dataset_id])
     return nodes.select(*NODE_COLUMNS)
+
+
+def predict_text_dataset_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Label the lines of ``new_lines`` with the trees learned from the clean datasets.
+
+    Trees are stored in ``out/nodes`` and predictions in ``out/predictions``. Each file is taken
+    once. A line needs only the fields on its path; ``predicted`` and ``depth`` are NULL where one of
+    those is missing or undeclared, or where the dataset has no tree.
+    """
+    out = out or new_scratch_path(spark, "line-predictions")
+    grown, schemas, _, _ = _clean_fit(spark, base)
+    grown.write.mode("overwrite").parquet(f"{out}/nodes")
+    nodes = spark.read.parquet(f"{out}/nodes")
+    lines = (D.first_loads(_t(spark, base, "new_lines")).select("dataset_id", "file_name", "line_no", split_fields("line").alias("fields"))
+             .join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id", "left"))
+    values = F.map_from_arrays("names", F.transform("names", lambda _, i: F.get("fields", i)))
+    leaves = nodes.filter("is_leaf").select("dataset_id", "node_id", F.col("label").alias("predicted"), "depth")
+    (TO.route(lines, nodes, values, group=["dataset_id"]).join(leaves, ["dataset_id", "node_id"], "left")
+     .select(F.col("dataset_id").cast("long"), "file_name", F.col("line_no").cast("long"), "predicted", F.col("depth").cast("int"))
+     .write.mode("overwrite").parquet(f"{out}/predictions"))
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def prune_text_dataset_trees(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Reports of the clean datasets' trees, cut back to splits that hold on unseen lines.
+
+    Every fifth line of a file is held back; trees grow on the others and are pruned on those.
+    The pruned trees are stored in ``out/nodes``. Returns the report lines with ``n_held``, the
+    held-back lines that reach the node, and ``n_wrong``, those of another class than its label.
+    """
+    out = out or new_scratch_path(spark, "pruned-trees")
+    schemas, data = header_schemas(_t(spark, base, "schema_lines")), _t(spark, base, "data_lines")
+    schemas = {ds: schemas[ds] for ds in clean_dataset_ids(schemas, data)}
+    valid = D.valid_lines(schemas, data.filter(F.col("dataset_id").isin(list(schemas))))
+    (valid.groupBy("dataset_id", "vals", "ords", "label", (F.col("line_no") % 5 == 0).alias("held")).agg(F.count(F.lit(1)).alias("weight"))
+     .write.mode("overwrite").parquet(f"{out}/lines"))
+    lines = spark.read.parquet(f"{out}/lines")
+    grown = fit_text_datasets(spark, lines.filter("not held").select("dataset_id", "ords", "label", "weight"), schemas)
+    held = lines.filter("held").join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id")
+    pruned = prune(grown, held, F.map_from_arrays("names", "vals"), ["dataset_id"], weight="weight")
+    pruned.write.mode("overwrite").parquet(f"{out}/nodes")
+    nodes = spark.read.parquet(f"{out}/nodes")
+    return (TO.render_report(nodes, ["dataset_id"]).join(nodes.select("dataset_id", "node_id", "n_held", "n_wrong"), ["dataset_id", "node_id"])
+            .select(F.col("dataset_id").cast("long"), F.col("line_no").cast("int"), "line", "n_held", "n_wrong"))
