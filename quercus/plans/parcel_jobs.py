@@ -70,10 +70,10 @@ def release_repairable_parcels(spark: SparkSession, base: str, out: str | None =
     """
     out = out or new_scratch_path(spark, "released-parcels")
     s, parcels = parcel_schema(spark, base), _t(spark, base, "parcels")
-    P.repairable_parcels(parcels, s).write.mode("overwrite").parquet(f"{out}/released")
+    P.repairable_parcels(parcels, s).write.parquet(f"{out}/released")
     released = spark.read.parquet(f"{out}/released")
-    P.ingest_parcels(parcels, s).unionByName(released.drop("n_repaired")).write.mode("overwrite").parquet(f"{out}/clean")
-    P.quarantined_parcels(parcels, s).join(released, "parcel_id", "left_anti").write.mode("overwrite").parquet(f"{out}/quarantine")
+    P.ingest_parcels(parcels, s).unionByName(released.drop("n_repaired")).write.parquet(f"{out}/clean")
+    P.quarantined_parcels(parcels, s).join(released, "parcel_id", "left_anti").write.parquet(f"{out}/quarantine")
     return released
 
 
@@ -227,7 +227,7 @@ def merge_shard_counts(spark: SparkSession, base: str, out: str | None = None) -
     s = parcel_schema(spark, base)
     rows = training_rows(spark, base, ["loaded_at"], s).withColumn("shard", utc_date("loaded_at"))
     per_shard = C.class_counts(rows, s.features, "label", keys=["shard"])
-    per_shard.write.mode("overwrite").partitionBy("shard").parquet(f"{out}/shards")
+    per_shard.write.partitionBy("shard").parquet(f"{out}/shards")
     stored = spark.read.parquet(f"{out}/shards")
     return C.merge_counts(stored.drop("shard")).select("attr", "value", "label", "n")
 
@@ -268,7 +268,7 @@ def _write_model(spark: SparkSession, nodes: DataFrame, out: str, elapsed: float
     """Store the node table as Parquet and the indented report next to it; return the stored nodes."""
     g = group or []
     cols = [*g, *NODE_COLUMNS]
-    nodes.select(*cols, "path", "ordinal").write.mode("overwrite").parquet(f"{out}/nodes")
+    nodes.select(*cols, "path", "ordinal").write.parquet(f"{out}/nodes")
     stored = spark.read.parquet(f"{out}/nodes")
     if not g:
         lines = TO.render_report(stored)
@@ -290,7 +290,7 @@ def fit_parcel_tree(spark: SparkSession, base: str, out: str | None = None, max_
     elapsed = time.perf_counter() - t0
     stored = _write_model(spark, nodes, out, elapsed)
     q = P.quarantined_parcels(_t(spark, base, "parcels"), s).agg(F.count(F.lit(1)).alias("quarantined"))
-    q.write.mode("overwrite").parquet(f"{out}/quarantine_count")
+    q.write.parquet(f"{out}/quarantine_count")
     return stored.select(*NODE_COLUMNS)
 
 
@@ -377,7 +377,7 @@ def score_requests_with_tree(spark: SparkSession, base: str, out: str | None = N
     """Label each score request with the stored tree; predictions are written keyed by request."""
     out = out or new_scratch_path(spark, "predictions")
     scored = TO.predict(_t(spark, base, "score_requests"), stored_tree(spark, base), P.ATTRIBUTES)
-    scored.select("request_id", "node_id", F.col("predicted").alias("label")).write.mode("overwrite").parquet(out)
+    scored.select("request_id", "node_id", F.col("predicted").alias("label")).write.parquet(out)
     return spark.read.parquet(out)
 
 

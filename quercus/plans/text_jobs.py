@@ -21,7 +21,7 @@ from quercus.sources import data_lines as D
 from quercus.sources.schema_text import check_schema_text as _check_schema
 from quercus.sources.schema_text import Schema, domains_frame, header_schemas
 from quercus.sources.schema_text import parse_schema_text as _parse_schema
-from quercus.sources.storage import new_scratch_path, write_text_file
+from quercus.sources.storage import new_scratch_path, path_exists, write_text_file
 
 
 class BadTrainingLines(ValueError):
@@ -122,6 +122,8 @@ def train_on_lines(schema: Schema, lines: DataFrame, out: str) -> DataFrame:
     of bad lines per reason, and ``quarantine_bad_lines`` lists them. Returns the report lines.
     """
     spark = lines.sparkSession
+    if path_exists(spark, f"{out}/nodes"):
+        raise ValueError(f"{out} already holds a model")
     started = time.perf_counter()
     blank = {c: F.lit(None).cast("string") for c in D.LINE_COLUMNS if c not in ("dataset_id", "line")}
     checked = D.validate_lines({0: schema}, lines.select(F.lit(0).cast("long").alias("dataset_id"), "line").withColumns(blank))
@@ -134,7 +136,7 @@ def train_on_lines(schema: Schema, lines: DataFrame, out: str) -> DataFrame:
         raise BadTrainingLines({r["reason"]: r["n"] for r in bad})
     nodes = fit_text_datasets(spark, rows.select("dataset_id", "ords", "label", "weight"), {0: schema})
     elapsed = time.perf_counter() - started
-    nodes.drop("dataset_id").write.mode("overwrite").parquet(f"{out}/nodes")
+    nodes.drop("dataset_id").write.parquet(f"{out}/nodes")
     report = TO.render_report(spark.read.parquet(f"{out}/nodes")).select("line_no", "line")
     write_text_file(spark, f"{out}/report.txt", [f"Elapsed time: {elapsed}", "", "---new tree---", ""], report, ["", "---end tree---"])
     return report
@@ -210,10 +212,10 @@ def export_report_per_dataset(spark: SparkSession, base: str, out: str | None =
     """Report lines of every clean dataset: one node table and one report file per dataset."""
     out = out or new_scratch_path(spark, "reports")
     nodes, _, _, datasets = _clean_fit(spark, base)
-    nodes.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/nodes")
+    nodes.write.partitionBy("dataset_id").parquet(f"{out}/nodes")
     stored = spark.read.parquet(f"{out}/nodes")
     lines = TO.render_report(stored, group=["dataset_id"])
-    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    lines.write.parquet(f"{out}/lines")
     lines = spark.read.parquet(f"{out}/lines")
     for ds in datasets:
         write_text_file(spark, f"{out}/report-{ds}.txt", [], lines.filter(F.col("dataset_id") == ds), [])
@@ -236,7 +238,7 @@ def predict_text_dataset_lines(spark: SparkSession, base: str, out: str | None =
     """
     out = out or new_scratch_path(spark, "line-predictions")
     grown, schemas, _, _ = _clean_fit(spark, base)
-    grown.write.mode("overwrite").parquet(f"{out}/nodes")
+    grown.write.parquet(f"{out}/nodes")
     nodes = spark.read.parquet(f"{out}/nodes")
     lines = (D.first_loads(_t(spark, base, "new_lines")).select("dataset_id", "file_name", "line_no", split_fields("line").alias("fields"))
              .join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id", "left"))
@@ -244,7 +246,7 @@ def predict_text_dataset_lines(spark: SparkSession, base: str, out: str | None =
     leaves = nodes.filter("is_leaf").select("dataset_id", "node_id", F.col("label").alias("predicted"), "depth")
     (TO.route(lines, nodes, values, group=["dataset_id"]).join(leaves, ["dataset_id", "node_id"], "left")
      .select(F.col("dataset_id").cast("long"), "file_name", F.col("line_no").cast("long"), "predicted", F.col("depth").cast("int"))
-     .write.mode("overwrite").parquet(f"{out}/predictions"))
+     .write.parquet(f"{out}/predictions"))
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -260,12 +262,12 @@ def prune_text_dataset_trees(spark: SparkSession, base: str, out: str | None = N
     schemas = {ds: schemas[ds] for ds in clean_dataset_ids(schemas, data)}
     valid = D.valid_lines(schemas, data.filter(F.col("dataset_id").isin(list(schemas))))
     (valid.groupBy("dataset_id", "vals", "ords", "label", (F.col("line_no") % 5 == 0).alias("held")).agg(F.count(F.lit(1)).alias("weight"))
-     .write.mode("overwrite").parquet(f"{out}/lines"))
+     .write.parquet(f"{out}/lines"))
     lines = spark.read.parquet(f"{out}/lines")
     grown = fit_text_datasets(spark, lines.filter("not held").select("dataset_id", "ords", "label", "weight"), schemas)
     held = lines.filter("held").join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id")
     pruned = prune(grown, held, F.map_from_arrays("names", "vals"), ["dataset_id"], weight="weight")
-    pruned.write.mode("overwrite").parquet(f"{out}/nodes")
+    pruned.write.parquet(f"{out}/nodes")
     nodes = spark.read.parquet(f"{out}/nodes")
     return (TO.render_report(nodes, ["dataset_id"]).join(nodes.select("dataset_id", "node_id", "n_held", "n_wrong"), ["dataset_id", "node_id"])
             .select(F.col("dataset_id").cast("long"), F.col("line_no").cast("int"), "line", "n_held", "n_wrong"))

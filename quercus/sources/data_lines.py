@@ -184,8 +184,8 @@ def write_validated(schema_lines: DataFrame, data_lines: DataFrame, out: str) ->
     """Write valid lines as typed rows and invalid ones, with reasons, to a quarantine table."""
     valid = valid_lines(schema_lines, data_lines)
     bad = quarantine_bad_lines(schema_lines, data_lines)
-    valid.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/valid")
-    bad.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/quarantine")
+    valid.write.partitionBy("dataset_id").parquet(f"{out}/valid")
+    bad.write.partitionBy("dataset_id").parquet(f"{out}/quarantine")
     return f"{out}/valid", f"{out}/quarantine"
 
 

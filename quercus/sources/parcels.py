@@ -67,8 +67,8 @@ def quarantined_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
 
 def write_ingested_parcels(parcels: DataFrame, schema: Schema, out: str) -> tuple[str, str]:
     """Write the clean table and the quarantine; overwriting makes a re-run add no duplicates."""
-    ingest_parcels(parcels, schema).write.mode("overwrite").parquet(f"{out}/clean")
-    quarantined_parcels(parcels, schema).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ingest_parcels(parcels, schema).write.parquet(f"{out}/clean")
+    quarantined_parcels(parcels, schema).write.parquet(f"{out}/quarantine")
     return f"{out}/clean", f"{out}/quarantine"
 
 

@@ -7,6 +7,7 @@ stores and local disks alike. Scratch space lives under the folder the cluster n
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -127,16 +128,23 @@ def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame | Non
     return None if path is None else spark.read.parquet(path)
 
 
+def read_batches(spark: SparkSession, base: str, name: str, schema: str, last: bool = False) -> DataFrame:
+    """The tables committed as ``name-<number>``, or only the one with the greatest number."""
+    numbers = sorted(int(n[len(name) + 1:]) for n in list_names(spark, f"{base}/_commits") if re.fullmatch(rf"{name}-\d+", n))
+    paths = [committed_path(spark, base, f"{name}-{n}") for n in (numbers[-1:] if last else numbers)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_text_file(spark: SparkSession, path: str, head: Iterable[str], lines: DataFrame | None,
                     tail: Iterable[str], column: str = "line", order_by: str = "line_no") -> None:
     """Write one UTF-8 text file: ``head`` lines, the ordered ``column`` of ``lines``, ``tail``.
 
     Lines are joined by newlines and the file ends without a final newline. The rows stream
     to the writer one partition at a time (``toLocalIterator``), so no whole result is
-    held in one place; an existing file is replaced.
+    held in one place. Fails when the file exists.
     """
     fs, jpath = _jvm_path(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     first = True
 
     def emit(chunk: list[str]) -> None:

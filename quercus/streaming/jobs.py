@@ -1,9 +1,8 @@
 """Structured Streaming jobs: scoring, outcome merging and continuously maintained counts.
 
 Sources are Parquet folders read with ``readStream``; results do not depend on how files fall
-into batches or on their order. Sinks are written from ``foreachBatch`` into folders
-keyed by batch id, so a batch replayed after a restart overwrites its own output and nothing
-is doubled. Checkpoints live under the job's output folder on shared storage.
+into batches or on their order. Sinks are written from ``foreachBatch`` and committed once per
+batch id, so a batch replayed after a restart changes nothing and no row is doubled. Checkpoints live under the job's output folder on shared storage.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from quercus.operators import tree_ops as TO
 from quercus.plans import parcel_jobs as PJ
 from quercus.sources import parcels as P
 from quercus.sources.schema_text import Schema
-from quercus.sources.storage import new_scratch_path
+from quercus.sources.storage import new_scratch_path, read_batches, write_committed
 
 
 def _path(base: str, name: str) -> str:
@@ -66,10 +65,10 @@ def stream_score_requests(spark: SparkSession, base: str, out: str | None = None
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = TO.predict(batch, tree, P.ATTRIBUTES).select("request_id", "node_id", F.col("predicted").alias("label"))
-        scored.write.mode("overwrite").parquet(f"{out}/predictions/batch={batch_id}")
+        write_committed(scored, out, f"predictions-{batch_id}")
 
     _run(spark, _stream(spark, _path(base, "score_requests")).writeStream.foreachBatch(score), f"{out}/_checkpoint")
-    stored = spark.read.parquet(f"{out}/predictions")
+    stored = read_batches(spark, out, "predictions", "request_id long, node_id long, label string")
     return stored.dropDuplicates(["request_id"]).select("request_id", "node_id", "label")
 
 
@@ -112,16 +111,10 @@ def stream_domain_violations(spark: SparkSession, base: str, out: str | None = N
     counts = _violation_cells(rows, s).groupBy("attr", "value").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        write_committed(batch, out, f"counts-{batch_id}")
 
     _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
-    from quercus.sources.storage import list_names
-
-    batches = [n for n in list_names(spark, f"{out}/counts") if n.startswith("batch=")]
-    if not batches:
-        return _violation_cells(spark.read.parquet(_path(base, "parcels")).limit(0).withColumn("weight_band", F.lit(None).cast("string")), s).groupBy("attr", "value").agg(F.count(F.lit(1)).alias("n"))
-    last = max(batches, key=lambda n: int(n.split("=")[1]))
-    return spark.read.parquet(f"{out}/counts/{last}").select("attr", "value", "n")
+    return read_batches(spark, out, "counts", "attr string, value string, n long", last=True)
 
 
 STATE_SCHEMA = "attrs array<string>, has_parcel boolean, rec_at timestamp, outcome string, source string, has_outcome boolean"
@@ -203,10 +196,8 @@ def stream_root_class_counts(spark: SparkSession, base: str, out: str | None = N
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("attr", "value", "label").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(
-            f"{out}/deltas/batch={batch_id}"
-        )
+        write_committed(batch.groupBy("attr", "value", "label").agg(F.sum("delta").alias("delta")), out, f"deltas-{batch_id}")
 
     _run(spark, deltas.writeStream.outputMode("append").foreachBatch(publish), f"{out}/_checkpoint")
-    stored = spark.read.schema("attr string, value string, label string, delta long, batch long").parquet(f"{out}/deltas")
+    stored = read_batches(spark, out, "deltas", "attr string, value string, label string, delta long")
     return stored.groupBy("attr", "value", "label").agg(F.sum("delta").alias("n")).filter(F.col("n") > 0)
