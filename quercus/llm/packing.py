@@ -23,6 +23,9 @@ from quercus.llm.words import portions
 #: Pieces that one task packs on average; each task leaves at most a few windows part empty.
 TASK_PIECES = 10_000
 
+#: The vocabulary's special token, which counts as one id also inside a text.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 def pack_documents(docs: DataFrame, window: int = 1024, end_id: int = 0, ranks_path: str | None = None) -> DataFrame:
     """Place every token id of every document in a window.
@@ -56,7 +59,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pieces(docs: DataFrame, window: int, end_id: int, ranks_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(ranks_path)
+        encoder = TextEncoder(ranks_path, SPECIAL)
         for batch in portions(batches):
             found = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import tiktoken
@@ -22,18 +22,26 @@ def default_ranks() -> str:
 class TextEncoder:
     """Encodes texts with a rank file: one base64 token and its rank a line.
 
-    Names of special tokens in a text are ordinary text.
+    ``special`` gives names that become one id wherever a text holds them. Without it such names are
+    ordinary text.
     """
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, special: Mapping[str, int] | None = None):
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("corpus", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens={})
+        self.special = {name: np.array([number], "<u4") for name, number in (special or {}).items()}
+        self.names = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of the text (null: none), followed by the id ``end``."""
-        parts = [self.encoding.encode_to_numpy(p, disallowed_special=()) for p in _parts(text or "")]
-        return np.concatenate([*parts, np.array([end], "<u4")], dtype="<u4")
+        found = []
+        for piece in self.names.split(text or ""):
+            if piece in self.special:
+                found.append(self.special[piece])
+            else:
+                found += [self.encoding.encode_to_numpy(p, disallowed_special=()) for p in _parts(piece)]
+        return np.concatenate([*found, np.array([end], "<u4")], dtype="<u4")
 
 
 def _parts(text: str) -> Iterator[str]:
