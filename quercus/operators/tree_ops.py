@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from quercus.functions.columns import majority
 from quercus.functions.numbering import dense_number
 
-BROADCAST_TREE_LIMIT = 2_000_000
+#: Trees up to this estimated size are sent to every executor; larger ones are joined by shuffle.
+BROADCAST_TREE_BYTES = 64 << 20
 
 
 def _keys(group: Sequence[str]) -> list[str]:
@@ -31,8 +32,14 @@ def max_depth_of(nodes: DataFrame) -> int:
     return int(d or 0)
 
 
-def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= BROADCAST_TREE_LIMIT else df
+def _maybe_broadcast(df: DataFrame, n_bytes: int) -> DataFrame:
+    return F.broadcast(df) if n_bytes <= BROADCAST_TREE_BYTES else df
+
+
+def tree_bytes(nodes: DataFrame) -> int:
+    """Estimated memory of a node table: its strings and 100 bytes for each node."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c in ("edge_value", "split_attr", "label")]
+    return nodes.agg(F.sum(F.lit(100) + texts[0] + texts[1] + texts[2])).collect()[0][0] or 0
 
 
 def with_paths(nodes: DataFrame, group: Sequence[str] = (), branching: int | None = None) -> DataFrame:
@@ -131,26 +138,27 @@ def route(rows: DataFrame, nodes: DataFrame, attrs: Column, group: Sequence[str]
     """Route rows from the root to a leaf; adds ``node_id`` (NULL when stuck) and ``leaf_depth``.
 
     ``attrs`` is a ``map<string,string>`` column from attribute name to the row's value. With
-    ``visited``, also adds ``visited``: every node the row reached, the stopping node included.
+    ``visited``, also adds ``visited``: every node the row reached, the stopping node included,
+    and ``used``: the attributes that decided its way.
     """
     g = _keys(group)
     steps = _routing_steps(nodes, g)
-    n_inner, depth = steps.agg(F.count(F.lit(1)), F.max("depth")).collect()[0]
+    depth, size = steps.agg(F.max("depth")).collect()[0][0], tree_bytes(nodes)
     id_type = nodes.schema["node_id"].dataType
     cur = rows.withColumn("_attrs", attrs).withColumn("node_id", F.lit(0).cast(id_type)).withColumn("leaf_depth", F.lit(0))
     if visited:
-        cur = cur.withColumn("visited", F.array(F.col("node_id")))
+        cur = cur.withColumn("visited", F.array(F.col("node_id"))).withColumn("used", F.array().cast("array<string>"))
     for d in range(0, (depth if depth is not None else -1) + 1):
         step = steps.filter(F.col("depth") == d).drop("depth")
-        step = _maybe_broadcast(step, int(n_inner))
+        step = _maybe_broadcast(step, size)
         cur = cur.join(step, [*g, "node_id"], "left")
         nxt = F.try_element_at(F.col("_kids"), F.try_element_at(F.col("_attrs"), F.col("_split")))
         at_inner = F.col("_split").isNotNull()
         cur = cur.withColumn("_next", F.when(at_inner, nxt).otherwise(F.col("node_id")))
         if visited:
-            cur = cur.withColumn(
-                "visited", F.when(at_inner & F.col("_next").isNotNull(), F.array_append("visited", F.col("_next"))).otherwise(F.col("visited"))
-            )
+            moves = at_inner & F.col("_next").isNotNull()
+            cur = cur.withColumn("visited", F.when(moves, F.array_append("visited", F.col("_next"))).otherwise(F.col("visited")))
+            cur = cur.withColumn("used", F.when(moves, F.array_append("used", F.col("_split"))).otherwise(F.col("used")))
         cur = cur.withColumn(
             "leaf_depth", F.when(at_inner, F.when(F.col("_next").isNotNull(), F.lit(d + 1))).otherwise(F.col("leaf_depth"))
         ).withColumn("node_id", F.col("_next")).drop("_kids", "_split", "_next")
@@ -170,18 +178,22 @@ def predict(rows: DataFrame, nodes: DataFrame, names: Sequence[str], group: Sequ
     g = _keys(group)
     routed = route(rows, nodes, attr_map(names), g)
     labels = nodes.filter("is_leaf").select(*g, "node_id", F.col("label").alias("predicted"))
-    n_leaves = labels.count()
-    return routed.join(_maybe_broadcast(labels, n_leaves), [*g, "node_id"], "left")
+    return routed.join(_maybe_broadcast(labels, tree_bytes(nodes)), [*g, "node_id"], "left")
 
 
 def node_class_distribution(rows: DataFrame, nodes: DataFrame, names: Sequence[str], label: str = "label",
                             group: Sequence[str] = ()) -> DataFrame:
     """Per node and class, the rows whose route passes through the node (true counts)."""
     g = _keys(group)
-    routed = route(rows, nodes, attr_map(names), g, visited=True)
-    return routed.select(*g, F.explode("visited").alias("node_id"), F.col(label).alias("label")).groupBy(
-        *g, "node_id", "label"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    routed = route(rows, nodes, attr_map(names), g, visited=True).withColumn("n", F.lit(1))
+    return visited_classes(routed.withColumnRenamed(label, "label"), g)
+
+
+def visited_classes(routed: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Per node and ``label``, the sum of ``n`` over the routed rows that ``visited`` the node."""
+    g = _keys(group)
+    return (routed.select(*g, F.explode("visited").alias("node_id"), "label", "n")
+            .groupBy(*g, "node_id", "label").agg(F.sum("n").alias("n")))
 
 
 def node_majority(dist: DataFrame, nodes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -198,23 +210,22 @@ def node_majority(dist: DataFrame, nodes: DataFrame, group: Sequence[str] = ())
     )
 
 
-def leaf_unused(nodes: DataFrame, features: Sequence[str], group: Sequence[str] = (), branching: int | None = None) -> DataFrame:
-    """Per leaf: the attributes (header order) not used as a split on its path."""
-    g = _keys(group)
-    paths = with_paths(nodes, g, branching)
-    feats = F.array(*[F.lit(f) for f in features])
-    return paths.filter("is_leaf").select(*g, "node_id", "depth", F.array_except(feats, F.col("used")).alias("unused"))
-
-
 def leaf_counts(rows: DataFrame, nodes: DataFrame, features: Sequence[str], label: str = "label",
-                group: Sequence[str] = (), branching: int | None = None) -> DataFrame:
+                group: Sequence[str] = ()) -> DataFrame:
     """Value-by-class tables of every unused attribute at every leaf, in one pass over the rows."""
+    routed = route(rows, nodes, attr_map(features), group, visited=True).withColumn("n", F.lit(1))
+    return unused_counts(routed.withColumnRenamed(label, "label"), features, group)
+
+
+def unused_counts(routed: DataFrame, features: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Per leaf, attribute that did not decide the way there, value and ``label``: the sum of ``n``."""
     g = _keys(group)
-    routed = route(rows, nodes, attr_map(features), g).filter(F.col("node_id").isNotNull())
-    unused = leaf_unused(nodes, features, g, branching).select(*g, "node_id", "unused")
-    j = routed.join(_maybe_broadcast(unused, BROADCAST_TREE_LIMIT), [*g, "node_id"])
-    j = j.withColumn("_attrs", attr_map(features))
-    melted = j.select(*g, "node_id", F.col(label).alias("label"), F.explode("unused").alias("attr"), "_attrs")
-    return melted.groupBy(*g, "node_id", "attr", F.element_at("_attrs", F.col("attr")).alias("value"), "label").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    melted = routed.filter(F.col("node_id").isNotNull()).select(
+        *g, "node_id", "label", "n", F.explode(unused(features)).alias("attr"), attr_map(features).alias("_attrs"))
+    return (melted.groupBy(*g, "node_id", "attr", F.element_at("_attrs", F.col("attr")).alias("value"), "label")
+            .agg(F.sum("n").alias("n")))
+
+
+def unused(features: Sequence[str]) -> Column:
+    """The attributes, in header order, that did not decide a routed row's way."""
+    return F.array_except(F.array(*[F.lit(f) for f in features]), F.col("used"))

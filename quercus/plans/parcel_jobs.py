@@ -422,7 +422,7 @@ def node_purity(spark: SparkSession, base: str) -> DataFrame:
 
 def parcel_class_counts(spark: SparkSession, base: str) -> DataFrame:
     s = parcel_schema(spark, base)
-    return TO.leaf_counts(training_rows(spark, base, schema=s), stored_tree(spark, base), s.features, branching=s.branching).select(
+    return TO.leaf_counts(training_rows(spark, base, schema=s), stored_tree(spark, base), s.features).select(
         "node_id", "attr", "value", "label", "n"
     )
 
@@ -439,10 +439,22 @@ def leaf_counts_by_depth(spark: SparkSession, base: str) -> DataFrame:
         F.col("depth").cast("int"), "label", F.sum(n).over(deeper).alias("n_reached"), n.alias("n_stopped"))
 
 
-def _best_splits(spark: SparkSession, base: str) -> tuple[DataFrame, Schema]:
-    s = parcel_schema(spark, base)
-    counts = TO.leaf_counts(training_rows(spark, base, schema=s), stored_tree(spark, base), s.features, branching=s.branching)
-    return best_splits_from_counts(counts, s), s
+def _placed_rows(spark: SparkSession, base: str, s: Schema, parcels: bool = False) -> DataFrame:
+    """Training rows with their way through the stored tree, written once for all later steps.
+
+    Equal rows are collapsed into one with their number ``n``, unless single ``parcels`` are wanted.
+    """
+    rows = training_rows(spark, base, schema=s)
+    rows = rows.withColumn("n", F.lit(1)) if parcels else rows.groupBy(*s.features, "label").agg(F.count(F.lit(1)).alias("n"))
+    path = new_scratch_path(spark, "placed-rows")
+    TO.route(rows, stored_tree(spark, base), TO.attr_map(s.features), visited=True).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _best_splits(spark: SparkSession, placed: DataFrame, s: Schema) -> DataFrame:
+    path = new_scratch_path(spark, "best-splits")
+    best_splits_from_counts(TO.unused_counts(placed, s.features), s).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def best_splits_from_counts(counts: DataFrame, s: Schema) -> DataFrame:
@@ -461,15 +473,15 @@ def best_splits_from_counts(counts: DataFrame, s: Schema) -> DataFrame:
 
 
 def best_split_per_leaf(spark: SparkSession, base: str) -> DataFrame:
-    return _best_splits(spark, base)[0].select("node_id", "best_attr", "cond_entropy", "n")
+    s = parcel_schema(spark, base)
+    return _best_splits(spark, _placed_rows(spark, base, s), s).select("node_id", "best_attr", "cond_entropy", "n")
 
 
-def _expand(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Schema]:
-    best, s = _best_splits(spark, base)
-    tree = stored_tree(spark, base)
-    unused = TO.leaf_unused(tree, s.features, branching=s.branching).select("node_id", "depth", "unused")
+def _children(spark: SparkSession, placed: DataFrame, best: DataFrame, s: Schema) -> DataFrame:
+    """One child for each declared value of the attribute that a leaf splits on."""
+    leaves = placed.groupBy("node_id").agg(F.any_value("leaf_depth").alias("depth"), F.any_value(TO.unused(s.features)).alias("unused"))
     dom = C.declared_values(spark, s).select(F.col("attr").alias("best_attr"), "ordinal", "value")
-    kids = best.join(unused, "node_id").join(F.broadcast(dom), "best_attr").select(
+    return best.join(leaves, "node_id").join(F.broadcast(dom), "best_attr").select(
         (F.col("node_id") * F.lit(s.branching) + F.col("ordinal") + 1).cast("long").alias("node_id"),
         F.col("node_id").alias("parent_id"),
         (F.col("depth") + 1).cast("int").alias("depth"),
@@ -478,21 +490,24 @@ def _expand(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Schem
         F.col("ordinal").cast("int").alias("ordinal"),
         F.array_remove("unused", F.col("best_attr")).alias("unused"),
     )
-    return kids, best, s
 
 
 def expand_children(spark: SparkSession, base: str) -> DataFrame:
-    return _expand(spark, base)[0]
+    s = parcel_schema(spark, base)
+    placed = _placed_rows(spark, base, s)
+    return _children(spark, placed, _best_splits(spark, placed, s), s)
 
 
 def grow_one_level(spark: SparkSession, base: str) -> DataFrame:
-    """Advance the stored tree one level: split its impure leaves and label every node afresh."""
-    kids, best, s = _expand(spark, base)
-    tree = stored_tree(spark, base)
-    dist = TO.node_class_distribution(training_rows(spark, base), tree, s.features)
-    maj = TO.node_majority(dist, tree).select("node_id", "majority", "n")
-    counts = TO.leaf_counts(training_rows(spark, base), tree, s.features, branching=s.branching)
+    """Advance the stored tree one level: split its impure leaves and label every node afresh.
+
+    Source tables are read and rows are routed once; all decisions follow from the stored result.
+    """
+    s, tree = parcel_schema(spark, base), stored_tree(spark, base)
+    placed = _placed_rows(spark, base, s)
+    best = _best_splits(spark, placed, s)
     split = best.select("node_id", F.col("best_attr").alias("_best"))
+    maj = TO.node_majority(TO.visited_classes(placed), tree).select("node_id", "majority", "n")
     old = tree.join(maj, "node_id", "left").join(split, "node_id", "left").select(
         "node_id", "parent_id", "depth", "edge_attr", "edge_value",
         F.coalesce("_best", "split_attr").alias("split_attr"),
@@ -500,11 +515,10 @@ def grow_one_level(spark: SparkSession, base: str) -> DataFrame:
         F.col("majority").alias("label"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
     )
-    child_stats = counts.join(split, (counts["node_id"] == split["node_id"]) & (counts["attr"] == split["_best"]), "left_semi")
-    child_stats = child_stats.groupBy(F.col("node_id").alias("parent_id"), F.col("value").alias("edge_value")).agg(
-        majority("n", "label").alias("label"), F.sum("n").alias("n")
-    )
-    new = kids.join(child_stats, ["parent_id", "edge_value"], "left").select(
+    value = F.element_at(TO.attr_map(s.features), F.col("_best"))
+    child_stats = (placed.join(split, "node_id").groupBy(F.col("node_id").alias("parent_id"), value.alias("edge_value"), "label")
+                   .agg(F.sum("n").alias("n")).groupBy("parent_id", "edge_value").agg(majority("n", "label").alias("label"), F.sum("n").alias("n")))
+    new = _children(spark, placed, best, s).join(child_stats, ["parent_id", "edge_value"], "left").select(
         "node_id", "parent_id", "depth", "edge_attr", "edge_value",
         F.lit(None).cast("string").alias("split_attr"), F.lit(True).alias("is_leaf"), "label",
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -513,10 +527,10 @@ def grow_one_level(spark: SparkSession, base: str) -> DataFrame:
 
 
 def frontier_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The training rows that sit in a leaf which splits next."""
     s = parcel_schema(spark, base)
-    best, _ = _best_splits(spark, base)
-    routed = TO.route(training_rows(spark, base, schema=s), stored_tree(spark, base), TO.attr_map(s.features))
-    return routed.join(best.select("node_id"), "node_id", "left_semi").select("parcel_id", "node_id", "label")
+    placed = _placed_rows(spark, base, s, parcels=True)
+    return placed.join(_best_splits(spark, placed, s), "node_id", "left_semi").select("parcel_id", "node_id", "label")
 
 
 def refit_on_new_outcomes(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored-tree operators against a plain Python walk of the same tree."""
 
+import math
 import os
 from collections import Counter, defaultdict
 
@@ -129,6 +130,60 @@ def test_grow_one_level_keeps_tree_and_adds_children(spark, sf0001, tables):
         assert sum(k["n"] for k in kids) == rows[nid]["n"]
 
 
+def entropy_after(rows, attr):
+    """Conditional class entropy of the rows once they are split by an attribute."""
+    parts = defaultdict(Counter)
+    for row in rows:
+        parts[row[attr]][row["label"]] += 1
+    return -sum(c * math.log2(c / part.total()) for part in parts.values() for c in part.values()) / len(rows)
+
+
+def most_frequent(rows):
+    counts = Counter(r["label"] for r in rows)
+    return max(((c, label) for label, c in counts.items()), default=(0, None))[1]
+
+
+def test_next_level_matches_a_plain_walk(spark, sf0001, tables):
+    tree, _, view = tables
+    schema = PJ.parcel_schema(spark, sf0001)
+    domains, by_id = schema.as_dict(), {n["node_id"]: n for n in tree}
+    reached, visits = defaultdict(list), defaultdict(list)
+    for row in view:
+        visited, leaf = walk(tree, row)
+        reached[leaf].append(row)
+        for node in visited:
+            visits[node].append(row)
+    best, children, frontier = {}, {}, set()
+    for leaf, rows in reached.items():
+        up, used = leaf, set()
+        while leaf is not None and by_id[up]["depth"]:
+            used.add(by_id[up]["edge_attr"])
+            up = by_id[up]["parent_id"]
+        unused = [f for f in schema.features if f not in used]
+        if leaf is None or not unused or len({r["label"] for r in rows}) < 2:
+            continue
+        scores = [round(entropy_after(rows, f), 9) for f in unused]
+        attr = unused[scores.index(min(scores))]
+        best[leaf] = (attr, min(scores), len(rows))
+        frontier |= {(r["parcel_id"], leaf, r["label"]) for r in rows}
+        for k, value in enumerate(domains[attr]):
+            there = [r for r in rows if r[attr] == value]
+            children[leaf * 13 + k + 1] = (leaf, by_id[leaf]["depth"] + 1, attr, value, k, [f for f in unused if f != attr], there)
+
+    assert best and {r.node_id: (r.best_attr, round(r.cond_entropy, 9), r.n) for r in PJ.best_split_per_leaf(spark, sf0001).collect()} == best
+    assert {tuple(r) for r in PJ.frontier_rows(spark, sf0001).collect()} == frontier
+    assert {r.node_id: tuple(r)[1:] for r in PJ.expand_children(spark, sf0001).collect()} == {i: c[:6] for i, c in children.items()}
+
+    grown = PJ.grow_one_level(spark, sf0001)
+    assert not any("/parcels.parquet" in f or "/parcel_events.parquet" in f for f in grown.inputFiles())
+    want = {i: (*c[:4], None, True, most_frequent(c[6]), len(c[6])) for i, c in children.items()}
+    for i, n in by_id.items():
+        split = best[i][0] if i in best else n["split_attr"]
+        want[i] = (n["parent_id"], n["depth"], n["edge_attr"], n["edge_value"], split, n["is_leaf"] and i not in best,
+                   most_frequent(visits[i]), len(visits[i]))
+    assert {r.node_id: tuple(r)[1:] for r in grown.collect()} == want
+
+
 def test_report_has_a_line_for_every_node_of_an_odd_tree(spark, data_root):
     base = os.path.join(data_root, "odd")
     lines = PJ.render_tree_report(spark, base).collect()
