@@ -20,10 +20,10 @@ from quercus.functions.columns import majority, utc_date
 from quercus.operators import counts as C
 from quercus.operators import tree_ops as TO
 from quercus.plans.fit import collapse_rows, fit_tree
-from quercus.plans.learner import NODE_COLUMNS, LevelStore, attribute_scores, best_attribute
+from quercus.plans.learner import NODE_COLUMNS, LevelStore, attribute_scores, best_attribute, id_type_for
 from quercus.sources import parcels as P
 from quercus.sources.schema_text import Schema, header_schemas
-from quercus.sources.storage import new_scratch_path, write_committed, write_text_file
+from quercus.sources.storage import new_scratch_path, read_batches, write_committed, write_text_file
 
 PARCEL_DATASET = 100
 
@@ -533,8 +533,12 @@ def frontier_rows(spark: SparkSession, base: str) -> DataFrame:
     return placed.join(_best_splits(spark, placed, s), "node_id", "left_semi").select("parcel_id", "node_id", "label")
 
 
-def refit_on_new_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Refit the parcel tree as of the end of every day with outcome records; keep every day's model.
+def refit_on_new_outcomes(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+    """Fit the parcel tree as of the end of every day and keep every day's model.
+
+    Models stay in the folder ``models``. A later run with the same folder fits only the days after
+    the last one stored, and none without new days; a record that arrives late for a stored day
+    counts from the next fitted day on. Returns all stored models by ``day``.
 
     A parcel's label as of day D is its current outcome among records up to D. Each parcel's
     label history becomes intervals of days; each interval adds the parcel's attribute
@@ -542,6 +546,11 @@ def refit_on_new_outcomes(spark: SparkSession, base: str) -> DataFrame:
     fit, so all daily models grow in the same passes.
     """
     s = parcel_schema(spark, base)
+    models = models or new_scratch_path(spark, "daily-models")
+    node_id = id_type_for(s.branching, len(s.features)).simpleString()
+    columns = (f"day date, node_id {node_id}, parent_id {node_id}, depth int, edge_attr string, edge_value string, "
+               "split_attr string, is_leaf boolean, label string, n long")
+    done = read_batches(spark, models, "days", columns).agg(F.max("day")).first()[0]
     clean = P.ingest_parcels(_t(spark, base, "parcels"), s).select("parcel_id", *s.features)
     ev = _t(spark, base, "parcel_events").withColumn("day", utc_date("recorded_at"))
     per_day = ev.groupBy("parcel_id", "day").agg(F.max(F.struct("recorded_at", "outcome", "source")).alias("c"))
@@ -550,12 +559,15 @@ def refit_on_new_outcomes(spark: SparkSession, base: str) -> DataFrame:
         "until", F.lead("day").over(by_parcel)
     )
     last_day = ev.agg(F.max("day")).collect()[0][0]
+    if last_day is None or done and last_day <= done:
+        return read_batches(spark, models, "days", columns)
     hist = hist.select(
-        "parcel_id", F.col("day").alias("start"),
+        "parcel_id", F.greatest("day", F.date_add(F.lit(done), 1)).alias("start"),
         F.coalesce(F.date_sub("until", 1), F.lit(last_day)).alias("end"),
         F.col("cur.outcome").alias("label"),
-    ).filter(P.declared(F.col("label"), s.classes))
+    ).filter(P.declared(F.col("label"), s.classes) & (F.col("start") <= F.col("end")))
     spans = hist.join(clean, "parcel_id").groupBy(*s.features, "label", "start", "end").agg(F.count(F.lit(1)).alias("w"))
     daily = spans.select(*s.features, "label", "w", F.explode(F.sequence("start", "end")).alias("day"))
     nodes = fit_tree(daily, s.features, "label", s.as_dict(), s.classes, by="day", weight="w", branching=s.branching)
-    return nodes.select("day", *NODE_COLUMNS)
+    write_committed(nodes.select("day", *NODE_COLUMNS), models, f"days-{last_day:%Y%m%d}")
+    return read_batches(spark, models, "days", columns)
