@@ -122,12 +122,12 @@ def leaf_rules(nodes: DataFrame, group: Sequence[str] = (), branching: int | Non
 
 
 def _routing_steps(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per inner node: its depth, split attribute and a map from edge value to child id."""
+    """Per inner node: its depth, split attribute and a map from edge value to child."""
     g = _keys(group)
     kids = (
         nodes.filter((F.col("depth") > 0) & F.col("edge_value").isNotNull())
         .groupBy(*g, F.col("parent_id").alias("node_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("edge_value", "node_id"))).alias("_kids"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("edge_value", F.struct("node_id", "edge_attr")))).alias("_kids"))
     )
     inner = nodes.filter(~F.col("is_leaf")).select(*g, "node_id", "depth", F.col("split_attr").alias("_split"))
     return inner.join(kids, [*g, "node_id"], "left")
@@ -139,7 +139,7 @@ def route(rows: DataFrame, nodes: DataFrame, attrs: Column, group: Sequence[str]
 
     ``attrs`` is a ``map<string,string>`` column from attribute name to the row's value. With
     ``visited``, also adds ``visited``: every node the row reached, the stopping node included,
-    and ``used``: the attributes that decided its way.
+    and ``used``: the attributes that the edges on its way name.
     """
     g = _keys(group)
     steps = _routing_steps(nodes, g)
@@ -152,16 +152,16 @@ def route(rows: DataFrame, nodes: DataFrame, attrs: Column, group: Sequence[str]
         step = steps.filter(F.col("depth") == d).drop("depth")
         step = _maybe_broadcast(step, size)
         cur = cur.join(step, [*g, "node_id"], "left")
-        nxt = F.try_element_at(F.col("_kids"), F.try_element_at(F.col("_attrs"), F.col("_split")))
+        cur = cur.withColumn("_kid", F.try_element_at(F.col("_kids"), F.try_element_at(F.col("_attrs"), F.col("_split"))))
         at_inner = F.col("_split").isNotNull()
-        cur = cur.withColumn("_next", F.when(at_inner, nxt).otherwise(F.col("node_id")))
+        cur = cur.withColumn("_next", F.when(at_inner, F.col("_kid.node_id")).otherwise(F.col("node_id")))
         if visited:
             moves = at_inner & F.col("_next").isNotNull()
             cur = cur.withColumn("visited", F.when(moves, F.array_append("visited", F.col("_next"))).otherwise(F.col("visited")))
-            cur = cur.withColumn("used", F.when(moves, F.array_append("used", F.col("_split"))).otherwise(F.col("used")))
+            cur = cur.withColumn("used", F.when(moves, F.array_append("used", F.col("_kid.edge_attr"))).otherwise(F.col("used")))
         cur = cur.withColumn(
             "leaf_depth", F.when(at_inner, F.when(F.col("_next").isNotNull(), F.lit(d + 1))).otherwise(F.col("leaf_depth"))
-        ).withColumn("node_id", F.col("_next")).drop("_kids", "_split", "_next")
+        ).withColumn("node_id", F.col("_next")).drop("_kids", "_kid", "_split", "_next")
     return cur.drop("_attrs")
 
 
