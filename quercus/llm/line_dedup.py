@@ -23,7 +23,7 @@ _PLACE = ("doc_id", "version", "line_no")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """Find lines within an edit distance of one word of an earlier line.
+    """Find lines that equal an earlier line or are within one edited word of it.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Lines end at a newline; words
     are runs of characters other than ASCII white space, and A-Z count as a-z. Lines are in order
@@ -31,7 +31,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     itself repeated. Returns ``doc_id``, ``version`` (hash of the text), ``line_no`` (from 0),
     ``first_doc_id`` and ``first_line_no`` of an earlier match.
 
-    Lines of fewer than ``min_words`` words are never reported: short lines recur by chance.
+    Equal lines count at every length. Lines one edit apart count if both have ``min_words`` words:
+    one word is much of a short line. Lines without a word part paragraphs and are never reported.
     Null and empty texts have no lines. Rows with a null ``doc_id`` do not take part. Equal rows
     count as one document; of different texts under one id, the smaller hash comes first.
     """
@@ -93,12 +94,12 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             words, text_no, line_no, begin, end = _line_words(batch["text"])
-            long = end - begin >= min_words
-            text_no, line_no, begin, end = text_no[long], line_no[long], begin[long], end[long]
+            filled = end > begin
+            text_no, line_no, begin, end = text_no[filled], line_no[filled], begin[filled], end[filled]
             spans, size = Spans(words), end - begin
             half, shorter = half_length(size), half_length(size - 1)
             keys = [end_key(spans, at, length, side) for length in (half, shorter) for side, at in enumerate((begin, end - length))]
-            count = np.where(half == shorter, 2, 4)
+            count = np.where(size < min_words, 0, np.where(half == shorter, 2, 4))
             flat = np.stack(keys, 1)[np.arange(4) < count[:, None]]
             halves = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays(

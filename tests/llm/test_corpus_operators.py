@@ -106,10 +106,12 @@ def test_a_bad_host_takes_its_documents_along_and_a_small_one_is_not_judged_by_c
 
 def test_repeated_lines_match_brute_force(docs, rows):
     lines = [(i, k, line.encode().lower().split()) for i, t, _ in rows for k, line in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 8]
+    lines = [x for x in lines if x[2]]
 
     def near(a, b):
-        if abs(len(a) - len(b)) > 1:
+        if a == b:
+            return True
+        if min(len(a), len(b)) < 8 or abs(len(a) - len(b)) > 1:
             return False
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
@@ -124,6 +126,12 @@ def test_repeated_lines_match_brute_force(docs, rows):
         assert cleaned[i].text == kept and cleaned[i].words == "x"
 
 
+def test_short_lines_go_when_they_repeat_exactly(spark):
+    rows = [(1, "Read more\n\nOne two three\nHome", ""), (2, "read  more\n\nOne two four\nHome", ""), (3, "Home\n\nRead more", "")]
+    got = {r.doc_id: (r.n_removed, r.text) for r in without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (0, rows[0][1]), 2: (2, "\nOne two four"), 3: (2, "")}
+
+
 def test_one_edit():
     a = np.arange(9)
     assert one_edit_apart(a, a) and one_edit_apart(a, np.delete(a, 0)) and one_edit_apart(np.delete(a, 8), a)

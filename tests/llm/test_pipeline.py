@@ -32,3 +32,9 @@ def test_every_stage_takes_an_empty_table_and_odd_rows(spark, data_root):
     for name, stage in P.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0, name
         assert stage(spark, odd, "").count() > 0, name
+
+
+def test_documents_made_up_of_repeated_lines_go(spark):
+    rows = [(1, "Home\nA line of its own"), (2, "Home\n\nhome"), (3, "Home\nAnother line")]
+    got = P.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 3: "Another line"}
