@@ -18,6 +18,13 @@ from quercus.llm.tables import keep, table
 from quercus.llm.words import hash_words, portions, runs, text_bytes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
+#: Documents at which a host has half the say of a very large one in the prior.
+HALF_SAY = 9
+
+#: Documents the prior weighs at most, so that a host with many is judged by its own.
+MOST_STRENGTH = 100.0
+
 _SPACES = " \t\n\r\x0b\x0c"
 
 
@@ -40,7 +47,9 @@ def host_verdicts(docs: DataFrame, host: str = "source", worst_rate: float = 0.5
     measured = keep(_measure(docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
                     .withColumn("base_failed", base_failed).withColumn("rules_failed", rules_failed), "measures")
     hosts = measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("rules_failed").cast("long")).alias("failed"))
-    strength, mean = beta_prior(*hosts.agg(F.count("*"), F.sum("n"), F.sum("failed"), F.sum(F.col("failed") ** 2 / F.col("n"))).first())
+    say = F.col("n") / (F.col("n") + HALF_SAY)
+    rate = F.col("failed") / F.col("n")
+    strength, mean = beta_prior(*hosts.agg(F.sum(say), F.sum(say * rate), F.sum(say * rate**2), F.sum(say / F.col("n"))).first())
     rated = hosts.select("host", ((F.col("failed") + strength * mean) / (F.col("n") + strength)).alias("host_rate"))
     return (measured.join(rated, "host")
             .select("doc_id", *MEASURES, "base_failed", "rules_failed", "host", "host_rate",
@@ -52,19 +61,22 @@ def document_host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return host_verdicts(table(spark, folder, "documents"))
 
 
-def beta_prior(hosts: int, n: int | None, failed: int | None, squares: float | None) -> tuple[float, float]:
+def beta_prior(say: float | None, rates: float | None, squares: float | None, single: float | None) -> tuple[float, float]:
     """Strength (in documents) and mean of a beta prior on hosts' failure rates, by moments.
 
-    ``squares`` is the sum of ``failed**2 / n`` over hosts. What binomial chance explains of the
-    spread between hosts is taken off; if nothing is left, hosts differ by chance alone and the
-    prior weighs as much as the whole corpus.
+    Takes sums over hosts of their say, and of that times the failure rate, its square, and one
+    over the host's documents. Large hosts have the same say whatever their size, so the prior does
+    not grow with the corpus. What binomial chance explains of the spread between hosts is taken
+    off; if nothing is left, hosts differ by chance alone and the prior is as strong as it gets.
     """
-    if not n:
+    if not say:
         return 1.0, 0.5
-    mean = failed / n
+    mean = rates / say
     chance = mean * (1 - mean)
-    between = squares / n - mean**2 - hosts * chance / n
-    return (min(float(n), max(chance / between - 1, 1.0)) if between > 0 else float(n)), mean
+    between = squares - mean * rates - single * chance
+    if between <= 1e-9 * say:
+        return MOST_STRENGTH, mean
+    return min(MOST_STRENGTH, max(chance * (say - single) / between - 1, 1.0)), mean
 
 
 def _measure(docs: DataFrame) -> DataFrame:

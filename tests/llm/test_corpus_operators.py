@@ -105,6 +105,16 @@ def test_a_bad_host_takes_its_documents_along_and_a_small_one_is_not_judged_by_c
 
 
 def test_repeated_lines_match_brute_force(docs, rows):
+def test_a_bad_host_is_rejected_whatever_the_size_of_the_others(spark):
+    good, symbols = " ".join(f"word{k}" for k in range(60)), " ".join(f"#word{k}" for k in range(60))
+    for size in (50, 3000):
+        docs = spark.range(20 * size + 30).selectExpr(
+            "id as doc_id", f"if(id < 30 or id % 50 < 9, '{symbols}', '{good}') as text", f"if(id < 30, 'bad', concat('good', (id - 30) div {size})) as source")
+        rates = {r.host: (r.host_rate, r.kept) for r in host_verdicts(docs).where("not base_failed").select("host", "host_rate", "kept").distinct().collect()}
+        assert rates["bad"][0] > 0.75 and not rates.pop("bad")[1]
+        assert len(rates) == 20 and all(rate < 0.3 and kept for rate, kept in rates.values())
+
+
     lines = [(i, k, line.encode().lower().split()) for i, t, _ in rows for k, line in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if x[2]]
 
