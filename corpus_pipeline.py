@@ -46,13 +46,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of sources that are short for their target weight, as the schedule asks.
+    """Put documents in the order of the mixed stream, in which every stretch holds each source at its weight.
 
-    Every document stays at least once. Rows that repeat an id are repeated equally often.
+    Documents of sources that are short for their weight come again, an epoch later. Every document
+    stays at least once. Rows equal in id, source and text share their places.
     """
-    epochs = keep(mix_sources(docs).groupBy("doc_id").agg((F.max("epoch") + 1).alias("epochs")), "epochs")
-    return (docs.select(F.struct("*").alias("row")).join(epochs, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select("row.*"))
+    rows = docs.select(F.xxhash64("doc_id", "source", "text").alias("key"), F.struct("*").alias("row"))
+    stream = mix_sources(rows.select(F.col("key").alias("doc_id"), "row.source"))
+    places = keep(stream.groupBy(F.col("doc_id").alias("key"), "epoch").agg(F.min("position").alias("position")), "places")
+    return rows.join(places, "key").orderBy("position").select("row.*")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

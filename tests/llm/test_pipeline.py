@@ -38,3 +38,12 @@ def test_documents_made_up_of_repeated_lines_go(spark):
     rows = [(1, "Home\nA line of its own"), (2, "Home\n\nhome"), (3, "Home\nAnother line")]
     got = P.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 3: "Another line"}
+
+
+def test_repeats_of_a_document_lie_an_epoch_apart(spark):
+    rows = [(i, f"text {i}", "big" if i < 400 else "small") for i in range(420)] + [(None, "a", "big"), (None, "b", "big")]
+    got = P.keep(P.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), ""), "mixed").collect()
+    small = [r.doc_id for r in got if r.source == "small"]
+    assert len(small) > 20 and len(set(small[:20])) == 20 and small[20:] == small[:-20]
+    assert {(r.doc_id, r.text) for r in got} == {r[:2] for r in rows}
+    assert 0.3 < sum(r.source == "small" for r in got[: len(got) // 2]) / len(small) < 0.7
