@@ -78,19 +78,23 @@ def _compare(vectors: DataFrame, least: float) -> DataFrame:
              .withColumn("tile", F.least("block", "other") * blocks + F.greatest("block", "other")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [tile_links(g, axes.get(size), least) for size, g in rows.groupby(rows["embedding"].map(len))]
+        low, high = divmod(int(rows["tile"].iloc[0]), blocks)
+        parts = [tile_links(g, axes.get(size), least, low, high) for size, g in rows.groupby(rows["embedding"].map(len))]
         return pd.concat(parts)
 
     return tiles.select("tile", "block", "vec_id", "embedding").groupBy("tile").applyInPandas(compare, "vec_id long, n_links long, root long")
 
 
-def tile_links(rows: pd.DataFrame, axes: np.ndarray | None, least: float) -> pd.DataFrame:
-    """Compare the two blocks of a tile, or one block with itself."""
+def tile_links(rows: pd.DataFrame, axes: np.ndarray | None, least: float, low: int, high: int) -> pd.DataFrame:
+    """Compare the blocks ``low`` and ``high`` of a tile, or one block with itself if they are the same.
+
+    Either block may have no rows.
+    """
     rows = rows.sort_values(["block", "vec_id"], ignore_index=True)
     x = _units(np.stack(rows["embedding"].to_list()))
     x = x if axes is None else x @ axes
-    split = int((rows["block"] == rows["block"].iloc[0]).sum())
-    own = split == len(x)
+    split = int((rows["block"] == low).sum())
+    own = low == high
     lead = max(1, x.shape[1] // 4)
     bound = np.column_stack([x[:, :lead], np.linalg.norm(x[:, lead:], axis=1)])
     label, counts = np.arange(len(x)), np.zeros(len(x), np.int64)

@@ -244,6 +244,13 @@ def test_vector_groups_match_brute_force(spark):
 
 
 def test_scores_separate_held_out_documents(spark):
+def test_links_of_mixed_lengths_are_counted_once_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr("quercus.llm.vector_duplicates.TILE", 10)
+    rows = [(i, [1.0] * (2 + i % 12)) for i in range(60)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (4, i % 12) for i, _ in rows}
+
+
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choice(["the", "river", "was", "slow", "and", "green", "under", "old", "bridges", "near", "town"]) + str(rng.randint(0, 40)) for _ in range(80)) + "."
     junk = lambda: " ".join(rng.choice(["BUY$$$", "%%%", "win***", "###"]) for _ in range(80))
