@@ -14,8 +14,9 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from quercus.llm.tables import table
 
@@ -26,6 +27,7 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)
+_FOLD = re.compile(r"\s*[\r\n]\s*")
 _BLANK = re.compile(r"[^\S\n]+")
 
 
@@ -45,7 +47,9 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``page_id``, ``target_uri``, ``date``, ``content_type``, ``payload`` and ``key`` (hex
     digits that identify the response). Returns the main headers as columns and the whole record
-    in ``record``. An empty payload gives an empty text; repeated responses give repeated records;
+    in ``record``. Responses may also have ``record_id``, ``headers`` (a map, or an array of name and
+    value where names repeat), ``block_digest`` and ``payload_digest``; these are passed on as they are,
+    and what is absent or null is worked out from the rest. An empty payload gives an empty text; repeated responses give repeated records;
     an empty table gives none. Control characters in an address are percent-encoded.
     """
     def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,7 +58,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
             for at in range(0, len(rows), 200):
                 yield pd.DataFrame([r for row in rows.iloc[at : at + 200].itertuples() for r in _derive(row)], columns=columns)
 
-    return responses.mapInPandas(derive, RECORDS)
+    return responses.select("page_id", "target_uri", "date", "content_type", "payload", "key", *_source_fields(responses)).mapInPandas(derive, RECORDS)
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -77,14 +81,28 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _source_fields(responses: DataFrame) -> list[Column]:
+    """The optional columns of responses, null where absent; headers as lines of name and value."""
+    fields = [(F.col(c) if c in responses.columns else F.lit(None)).cast("string").alias(c) for c in ("record_id", "block_digest", "payload_digest")]
+    if "headers" not in responses.columns:
+        return [*fields, F.lit(None).cast("array<string>").alias("headers")]
+    pairs = F.map_entries("headers") if isinstance(responses.schema["headers"].dataType, MapType) else F.col("headers")
+    lines = F.transform(pairs.cast("array<struct<name:string,value:string>>"), lambda h: F.concat(h["name"], F.lit(": "), F.coalesce(h["value"], F.lit(""))))
+    return [*fields, lines.alias("headers")]
+
+
 def _derive(row) -> Iterator[tuple]:
-    response = f"<urn:uuid:{uuid.UUID(row.key[:32])}>"
+    response = row.record_id or f"<urn:uuid:{uuid.UUID(row.key[:32])}>"
     uri = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", row.target_uri)
     payload = row.payload.encode()
     title = _TITLE.search(row.payload)
-    fields = {"source-content-type": row.content_type, "source-content-length": len(payload), "source-payload-digest": digest(payload),
+    fields = {"source-content-type": row.content_type, "source-content-length": len(payload), "source-payload-digest": row.payload_digest or digest(payload),
+              **({"source-block-digest": row.block_digest} if row.block_digest else {}),
               "title": " ".join(html.unescape(title[1]).split()) if title else ""}
-    blocks = (("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items())),
+    lines = [f"{k}: {v}" for k, v in fields.items()]
+    if row.headers is not None:
+        lines += [f"source-header-{_FOLD.sub(' ', h)}" for h in row.headers if h is not None]
+    blocks = (("metadata", "application/warc-fields", "".join(f"{line}\r\n" for line in lines)),
               ("conversion", "text/plain; charset=utf-8", plain_text(row.payload)))
     for kind, content_type, text in blocks:
         block = text.encode()

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quercus.llm.chat import maximal_conversations, render
@@ -104,7 +105,6 @@ def test_a_bad_host_takes_its_documents_along_and_a_small_one_is_not_judged_by_c
     assert got[1000].host_rate > 0.8 and got[9001].host_rate < 0.5
 
 
-def test_repeated_lines_match_brute_force(docs, rows):
 def test_a_bad_host_is_rejected_whatever_the_size_of_the_others(spark):
     good, symbols = " ".join(f"word{k}" for k in range(60)), " ".join(f"#word{k}" for k in range(60))
     for size in (50, 3000):
@@ -115,6 +115,7 @@ def test_a_bad_host_is_rejected_whatever_the_size_of_the_others(spark):
         assert len(rates) == 20 and all(rate < 0.3 and kept for rate, kept in rates.values())
 
 
+def test_repeated_lines_match_brute_force(docs, rows):
     lines = [(i, k, line.encode().lower().split()) for i, t, _ in rows for k, line in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if x[2]]
 
@@ -243,7 +244,6 @@ def test_vector_groups_match_brute_force(spark):
     assert len(links) > 200
 
 
-def test_scores_separate_held_out_documents(spark):
 def test_links_of_mixed_lengths_are_counted_once_over_many_tiles(spark, monkeypatch):
     monkeypatch.setattr("quercus.llm.vector_duplicates.TILE", 10)
     rows = [(i, [1.0] * (2 + i % 12)) for i in range(60)]
@@ -251,6 +251,7 @@ def test_links_of_mixed_lengths_are_counted_once_over_many_tiles(spark, monkeypa
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (4, i % 12) for i, _ in rows}
 
 
+def test_scores_separate_held_out_documents(spark):
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choice(["the", "river", "was", "slow", "and", "green", "under", "old", "bridges", "near", "town"]) + str(rng.randint(0, 40)) for _ in range(80)) + "."
     junk = lambda: " ".join(rng.choice(["BUY$$$", "%%%", "win***", "###"]) for _ in range(80))
@@ -308,6 +309,20 @@ def test_warc_records_link_to_their_response(spark, scratch):
     assert count == 6
 
 
+def test_warc_records_pass_on_what_the_response_holds(spark):
+    # Made up for this test: the headers, record id and digests of a response.
+    given = "<urn:uuid:00000000-0000-4000-8000-000000000001>", "sha1:BLOCK", "sha1:PAYLOAD"
+    pages = page_responses(spark.createDataFrame([(1, "http://a.example/", "<p>Hi")], "page_id long, url string, html string"))
+    values = dict(zip(("record_id", "block_digest", "payload_digest"), map(F.lit, given)))
+    pairs = F.array(*(F.struct(F.lit(k).alias("name"), F.lit(v).alias("value")) for k, v in (("Server", "x"), ("Set-Cookie", "a=1"), ("Set-Cookie", "b=2\r\n c"))))
+    for headers, want in ((F.create_map(F.lit("Server"), F.lit("x")), ["Server: x"]), (pairs, ["Server: x", "Set-Cookie: a=1", "Set-Cookie: b=2 c"])):
+        got = {r.warc_type: r for r in derived_records(pages.withColumns({**values, "headers": headers})).collect()}
+        lines = got["metadata"].record.split("\r\n")
+        assert all(r.refers_to == given[0] and f"WARC-Refers-To: {given[0]}" in r.record for r in got.values())
+        assert {"source-block-digest: sha1:BLOCK", "source-payload-digest: sha1:PAYLOAD"} < set(lines)
+        assert [x.removeprefix("source-header-") for x in lines if x.startswith("source-header-")] == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
