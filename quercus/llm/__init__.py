@@ -13,6 +13,9 @@ applies it to a folder of tables:
 - ``line_dedup``: lines that repeat an earlier line up to one edited word.
 - ``packing``: documents cut and packed into fixed windows.
 - ``vector_duplicates``: groups of embeddings with a high cosine.
+- ``personal_data``: spans of personal data, by patterns and a trained tagger.
+- ``alignment``: how the tokens of two vocabularies line up.
+- ``hard_negatives``: near rows of other labels for contrastive training.
 
 ``words``, ``shingles``, ``tokens``, ``windows`` and ``tables`` are shared helpers.
 """

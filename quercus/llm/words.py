@@ -132,3 +132,17 @@ class Spans:
     def without(self, start: np.ndarray, gone: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the span from which the word at ``gone`` is deleted."""
         return self.hash(start, gone) + self.hash(gone + 1, end) * self.power[gone - start]
+
+
+def even_portions(batches: Iterable[pa.RecordBatch], column: str, rows: int = 500, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows and about ``limit`` bytes of ``column``.
+
+    A single value longer than the limit is a slice of its own.
+    """
+    for batch in portions(batches, rows):
+        _, ends = text_bytes(batch[column])
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
