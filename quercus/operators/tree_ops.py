@@ -173,10 +173,13 @@ def attr_map(names: Sequence[str]) -> Column:
     return F.create_map(*parts)
 
 
-def predict(rows: DataFrame, nodes: DataFrame, names: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Route rows and attach the leaf's label as ``predicted`` (NULL when stuck or empty leaf)."""
+def predict(rows: DataFrame, nodes: DataFrame, attrs: Column | Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Route rows and attach the leaf's label as ``predicted`` (NULL when stuck or empty leaf).
+
+    ``attrs`` names the attribute columns, or is a map from attribute name to value.
+    """
     g = _keys(group)
-    routed = route(rows, nodes, attr_map(names), g)
+    routed = route(rows, nodes, attrs if isinstance(attrs, Column) else attr_map(attrs), g)
     labels = nodes.filter("is_leaf").select(*g, "node_id", F.col("label").alias("predicted"))
     return routed.join(_maybe_broadcast(labels, tree_bytes(nodes)), [*g, "node_id"], "left")
 

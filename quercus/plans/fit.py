@@ -102,7 +102,7 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
         raise ValueError("a tree needs at least one feature")
     spark = df.sparkSession
     store = store or LevelStore.fresh(spark)
-    resuming = store.last_complete_level() is not None
+    resuming = bool(store.levels("nodes"))
     features = list(features)
     if resuming:
         collapsed = store.spark.read.parquet(_committed_input(store))
@@ -113,15 +113,11 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
     B = branching or schema.branching
     depth_bound = len(unused) if max_depth is None else min(len(unused), max_depth)
     id_type = id_type_for(B, depth_bound)
-    rows = None
     if not resuming:
         _check(collapsed, schema)
-        rows = collapsed.select(
-            "_g",
-            F.array(*[_ordinal(f, d) for f, d in zip(schema.features, schema.domains)]).alias("vals"),
-            "label",
-            "weight",
-        )
+    available = F.array(*[F.lit(i) for i in unused]).cast(T.ArrayType(T.IntegerType()))
+    rows = collapsed.select(
+        "_g", F.array(*[_ordinal(f, d) for f, d in zip(schema.features, schema.domains)]).alias("vals"), "label", "weight", available.alias("unused"))
     fdom = spark.createDataFrame(
         [(i, f, list(d)) for i, (f, d) in enumerate(zip(schema.features, schema.domains))],
         "attr_idx int, attr string, values array<string>",
@@ -130,9 +126,8 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
         groups = collapsed.select("_g").distinct()
     else:
         groups = F.broadcast(spark.range(1).select(F.lit(0).alias("_g")))
-    groups = groups.select("_g", F.lit(B).cast("long").alias("branching"),
-                           F.array(*[F.lit(i) for i in unused]).cast(T.ArrayType(T.IntegerType())).alias("unused"))
-    nodes = grow_trees(store, rows, fdom, groups, id_type=id_type, max_depth=max_depth, level_budget=level_budget)
+    groups = groups.select("_g", F.lit(B).cast("long").alias("branching"), available.alias("unused"))
+    nodes = grow_trees(store, rows, fdom, groups, len(unused), B, id_type=id_type, max_depth=max_depth, level_budget=level_budget)
     if nodes is None:
         return None
     return nodes.withColumnRenamed("_g", by) if by else nodes.drop("_g")
@@ -159,11 +154,10 @@ def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int,
     """One tree per dataset of validated text lines, each with its own header's domains.
 
     ``valid``: ``dataset_id, ords array<int>`` (ordinals of the first ``k`` fields), ``label``
-    and ``weight``, the number of such lines. ``schemas``: the parsed headers of the datasets to fit. All datasets grow in
-    the same passes; their domains travel as small local tables.
+    and ``weight``, the number of such lines, read from a stored table. ``schemas``: the parsed headers of the
+    datasets to fit. All datasets grow in the same passes; their domains travel as small local tables.
     """
     store = store or LevelStore.fresh(spark, "text-fit")
-    ids = sorted(schemas)
     bound_b = max((sc.branching for sc in schemas.values()), default=1)
     bound_k = max((len(sc.features) for sc in schemas.values()), default=0)
     id_type = id_type_for(bound_b, bound_k if max_depth is None else min(bound_k, max_depth))
@@ -175,10 +169,7 @@ def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int,
         [(ds, i, f, list(d)) for ds, sc in schemas.items() for i, (f, d) in enumerate(zip(sc.features, sc.domains))],
         "_g bigint, attr_idx int, attr string, values array<string>",
     )
-    rows = None
-    if store.last_complete_level() is None:
-        rows = valid.filter(F.col("dataset_id").isin(ids)).groupBy(
-            F.col("dataset_id").cast("long").alias("_g"), F.col("ords").alias("vals"), "label"
-        ).agg(F.sum("weight").alias("weight"))
-    nodes = grow_trees(store, rows, fdom, F.broadcast(groups), id_type=id_type, max_depth=max_depth)
+    rows = (valid.withColumn("_g", F.col("dataset_id").cast("long")).join(F.broadcast(groups.select("_g", "unused")), "_g")
+            .groupBy("_g", F.col("ords").alias("vals"), "label", "unused").agg(F.sum("weight").alias("weight")))
+    nodes = grow_trees(store, rows, fdom, F.broadcast(groups), bound_k, bound_b, id_type=id_type, max_depth=max_depth)
     return nodes.withColumnRenamed("_g", "dataset_id")

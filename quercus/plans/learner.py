@@ -24,9 +24,11 @@ Plan per level, all on Spark:
 3. Rows advance one edge with a join against the split nodes (broadcast while the frontier
    is small, a shuffle join beyond that) and rows in closed children are dropped.
 
+A few levels make up one pass: their plans build on each other and their nodes are written together.
+
 Equal rows are collapsed into a weight once, before the first level, so later levels cost in
-proportion to distinct attribute combinations rather than input rows. Every level (its nodes
-and its rows) is written under a store folder and committed with a marker, which cuts the
+proportion to distinct attribute combinations rather than input rows. The nodes of every pass, and
+the rows now and then, are written under a store folder and committed with a marker, which cuts the
 lineage, survives lost executors and lets an interrupted fit resume from its last level.
 
 Several trees can grow at once: every table carries a group key ``_g`` (a constant for a
@@ -35,16 +37,17 @@ single tree), so per-group fits share the same passes.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quercus.functions.columns import majority, xlog2x
-from pyspark import StorageLevel
-
-from quercus.sources.storage import committed_path, content_bytes, new_scratch_path, read_committed, write_committed
+from quercus.sources.storage import committed_path, content_bytes, list_names, new_scratch_path, read_committed, write_committed
 
 LONG_ID = T.LongType()
 WIDE_ID = T.DecimalType(38, 0)
@@ -65,7 +68,7 @@ def id_type_for(branching: int, depth: int) -> T.DataType:
 
 @dataclass
 class LevelStore:
-    """Committed per-level tables of one fit: ``level-DDD/nodes`` and ``level-DDD/rows``."""
+    """Committed tables of one fit: ``level-DDD/nodes`` for each pass, named for the deepest level settled, and ``level-DDD/rows``."""
 
     spark: SparkSession
     root: str
@@ -78,58 +81,45 @@ class LevelStore:
     def _name(self, depth: int, part: str) -> str:
         return f"level-{depth:03d}/{part}"
 
-    def write(self, depth: int, part: str, df: DataFrame) -> DataFrame:
-        path = write_committed(df, self.root, self._name(depth, part))
-        return self.spark.read.parquet(path)
+    def levels(self, part: str) -> list[int]:
+        """The levels at which ``nodes`` or ``rows`` are committed."""
+        names = (re.fullmatch(rf"level-(\d+)__{part}", n) for n in list_names(self.spark, f"{self.root}/_commits"))
+        return sorted(int(m[1]) for m in names if m)
 
-    def read(self, depth: int, part: str) -> DataFrame | None:
-        return read_committed(self.spark, self.root, self._name(depth, part))
+    def write_rows(self, depth: int, df: DataFrame) -> DataFrame:
+        return self.spark.read.schema(df.schema).parquet(write_committed(df, self.root, self._name(depth, "rows")))
 
-    def write_nodes(self, depth: int, df: DataFrame) -> None:
-        """Commit a level's nodes, split into ``is_open=true`` and ``is_open=false`` folders."""
-        write_committed(df, self.root, self._name(depth, "nodes"), partition_by=["is_open"])
+    def read_rows(self, depth: int) -> DataFrame:
+        return read_committed(self.spark, self.root, self._name(depth, "rows"))
 
-    def _nodes_path(self, depth: int) -> str:
-        path = committed_path(self.spark, self.root, self._name(depth, "nodes"))
-        if path is None:
+    def write_nodes(self, depth: int, df: DataFrame) -> None:
+        """Commit the nodes of one pass, by depth and by whether they are open."""
+        self.node_schema = self.node_schema or df.schema
+        write_committed(df, self.root, self._name(depth, "nodes"), partition_by=["depth", "is_open"])
+
+    def _path(self, depth: int) -> str:
+        """Where the nodes of a level lie: in the first pass that ended there or below."""
+        end = min((d for d in self.levels("nodes") if d >= depth), default=None)
+        if end is None:
             raise ValueError(f"level {depth} of {self.root} is not committed")
-        return path
+        return committed_path(self.spark, self.root, self._name(end, "nodes"))
 
     def open_bytes(self, depth: int) -> int | None:
         """Size of the level's open nodes on storage, None when no node is open (no job runs)."""
-        return content_bytes(self.spark, f"{self._nodes_path(depth)}/is_open=true")
-
-    def read_nodes(self, depth: int, which: str = "all") -> DataFrame | None:
-        """A level's nodes: ``open``, ``closed`` or ``all``, with the ``is_open`` flag restored."""
-        base = self._nodes_path(depth)
-        parts = []
-        for flag in ([True] if which == "open" else [False] if which == "closed" else [True, False]):
-            sub = f"{base}/is_open={'true' if flag else 'false'}"
-            if content_bytes(self.spark, sub) is not None:
-                if self.node_schema is None:
-                    self.node_schema = self.spark.read.parquet(sub).schema
-                nodes = self.spark.read.schema(self.node_schema).parquet(sub)
-                parts.append(nodes.withColumn("is_open", F.lit(flag)))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return content_bytes(self.spark, f"{self._path(depth)}/depth={depth}/is_open=true")
 
-    def has(self, depth: int, part: str) -> bool:
-        return committed_path(self.spark, self.root, self._name(depth, part)) is not None
+    def read_nodes(self, depth: int | None = None) -> DataFrame:
+        """The nodes of one level, or all of them."""
+        paths = [self._path(d) for d in ([depth] if depth is not None else self.levels("nodes"))]
+        self.node_schema = self.node_schema or self.spark.read.parquet(paths[0]).schema
+        parts = [self.spark.read.schema(self.node_schema).parquet(path) for path in paths]
+        nodes = reduce(DataFrame.unionByName, parts)
+        return nodes if depth is None else nodes.filter(F.col("depth") == depth)
 
-    def last_complete_level(self) -> int | None:
-        """Deepest level whose node table is committed (levels are committed in order)."""
-        if not self.has(0, "rows"):
-            return None
-        d = None
-        i = 0
-        while self.has(i, "nodes"):
-            d = i
-            i += 1
-        return d
+
+def _small(df: DataFrame, n_bytes: int | None) -> DataFrame:
+    """Broadcast ``df`` if its size is known to be small."""
+    return F.broadcast(df) if n_bytes is not None and n_bytes <= BROADCAST_BYTES_LIMIT else df
 
 
 def _open_flag(n_classes: Column, unused: Column, depth: Column, max_depth: int | None) -> Column:
@@ -174,6 +164,10 @@ def level_counts(rows: DataFrame) -> DataFrame:
     ).agg(F.sum("weight").alias("n"))
 
 
+def _child_id(ordinal: str) -> Column:
+    return F.col("node_id") * F.col("branching") + F.col(ordinal) + 1
+
+
 def attribute_scores(counts: DataFrame, keys: list[str], attr: str = "attr_idx", value: str = "ord") -> DataFrame:
     """Per ``keys`` and attribute: ``n``, ``score = sum_v (n_v log2 n_v - sum_c n_vc log2 n_vc)``
     (``N`` times the conditional class entropy) and ``cond_entropy = score / n``."""
@@ -194,7 +188,7 @@ def best_attribute(scores: DataFrame, keys: list[str], attr: str = "attr_idx") -
 
 
 def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFrame, id_type: T.DataType,
-                max_depth: int | None, open_bytes: int) -> DataFrame:
+                max_depth: int | None, open_bytes: int | None) -> DataFrame:
     """Children of every frontier node, with class totals taken from the parent's counts.
 
     ``counts`` is the level's contingency table, hash-partitioned by node. Three chained
@@ -222,9 +216,7 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
     )
     key = F.struct(F.round(F.col("score") / F.col("n").cast("double"), 9).alias("k"), F.col("attr_idx").alias("a"))
     decided = per_attr.groupBy(*node).agg(F.min(key)["a"].alias("split_idx"), F.min_by("seen", key).alias("seen"))
-    parents = frontier.select(*node, "depth", "path", "unused", "branching")
-    if open_bytes <= BROADCAST_BYTES_LIMIT:
-        parents = F.broadcast(parents)
+    parents = _small(frontier.select(*node, "depth", "path", "unused", "branching"), open_bytes)
     shared = "_g" not in feature_domains.columns
     dom = feature_domains.select(
         *([] if shared else ["_g"]), F.col("attr_idx").alias("split_idx"), F.col("attr").alias("edge_attr"), "values"
@@ -244,7 +236,7 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
     unused = F.array_remove("unused", F.col("split_idx"))
     kids = kids.select(
         "_g",
-        (F.col("node_id") * F.col("branching") + F.col("ordinal") + 1).cast(id_type).alias("node_id"),
+        _child_id("ordinal").cast(id_type).alias("node_id"),
         F.col("node_id").cast(id_type).alias("parent_id"),
         depth.alias("depth"),
         F.array_append("path", F.col("ordinal")).alias("path"),
@@ -262,128 +254,93 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
     return kids.withColumn("is_open", _open_flag(F.col("n_classes"), F.col("unused"), F.col("depth"), max_depth))
 
 
-def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int, id_type: T.DataType) -> DataFrame:
+def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int | None, id_type: T.DataType) -> DataFrame:
     """Move each row one edge down and keep it only if its child is still open.
 
-    Every child row carries its parent's split attribute and open ordinals, so the moves
-    table (one row per split parent with an open child) is the parents' first children, with
-    no aggregation. It is broadcast when the parents' stored size is under the limit, else
-    joined with a shuffle on the node key.
+    Every child carries its parent's split attribute and the ordinals of the open children, so the first
+    children say it all and nothing is aggregated. They are broadcast when the parents' size is
+    under the limit, else joined with a shuffle on the node key.
     """
     moves = children.filter((F.col("ordinal") == 0) & (F.size("open_ords") > 0)).select(
-        "_g",
-        F.col("parent_id").alias("node_id"),
-        "open_ords",
-        F.col("edge_attr_idx").alias("split_idx"),
-        "branching",
-    )
-    if parents_bytes <= BROADCAST_BYTES_LIMIT:
-        moves = F.broadcast(moves)
-    moved = rows.join(moves, ["_g", "node_id"]).withColumn(
+        "_g", F.col("parent_id").alias("node_id"), "open_ords", F.col("edge_attr_idx").alias("split_idx"), "branching")
+    moved = rows.join(_small(moves, parents_bytes), ["_g", "node_id"]).withColumn(
         "ord", F.element_at("vals", F.col("split_idx") + 1)
     )
-    moved = moved.filter(F.array_contains("open_ords", F.col("ord")))
-    return moved.select(
-        "_g",
-        (F.col("node_id") * F.col("branching") + F.col("ord") + 1).cast(id_type).alias("node_id"),
-        "vals",
-        "label",
-        "weight",
+    return moved.filter(F.array_contains("open_ords", F.col("ord"))).select(
+        "_g", _child_id("ord").cast(id_type).alias("node_id"), "vals", "label", "weight",
         F.array_remove("unused", F.col("split_idx")).alias("unused"),
     )
 
 
-MATERIALIZE_EVERY = 3
+#: Levels that are settled in one pass, with a single write. Planning time grows fast with their number.
+PASS_LEVELS = 3
 
 
-def grow_trees(store: LevelStore, rows: DataFrame | None, feature_domains: DataFrame, groups: DataFrame,
-               *, id_type: T.DataType = LONG_ID, max_depth: int | None = None,
-               level_budget: int | None = None, materialize_every: int = MATERIALIZE_EVERY) -> DataFrame | None:
+def grow_trees(store: LevelStore, rows: DataFrame, feature_domains: DataFrame, groups: DataFrame, width: int, branching: int,
+               *, id_type: T.DataType = LONG_ID, max_depth: int | None = None, level_budget: int | None = None,
+               pass_levels: int = PASS_LEVELS) -> DataFrame | None:
     """Grow every group's tree to completion, resuming from the store's last committed level.
 
-    ``rows``: ``_g, vals array<int>, label string, weight bigint`` (NULL-free, encoded);
-    it may be None when resuming a store whose level 0 is committed.
+    ``rows``: ``_g, vals array<int>, label string, weight bigint, unused array<int>`` (NULL-free, encoded,
+    ``unused`` the attributes available at the root). They are read more than once, so they should come from a stored table.
     ``feature_domains``: ``[_g,] attr_idx, attr, values array<string>`` (declared values in
     order); without ``_g`` the domains are shared by every group. They are small and broadcast.
-    ``groups``: ``_g, branching bigint, unused array<int>`` (attributes available at the root).
+    ``groups``: ``_g, branching bigint, unused array<int>``. ``width`` and ``branching`` are the greatest
+    number of attributes and of declared values of any group.
     Returns the node table with ``_g``, ``path`` and ``ordinal`` alongside the node columns.
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
 
-    A level is complete once its node table is committed; that is the level's only write.
-    Its counts feed a single chain of per-node aggregations, so they are computed once. Rows
-    stay persisted from one level to the next and are written every ``materialize_every``
-    levels, which cuts the lineage; a resumed fit rebuilds them from the last written rows
-    through the committed node tables. Whether a frontier is empty, and whether it is small enough to broadcast,
-    is read from the size of its ``is_open=true`` folder, without a Spark job.
+    A pass settles ``pass_levels`` levels, which are complete once their node table is committed. The
+    rows are then written too, which cuts the lineage; a resumed fit starts from both. Whether a frontier
+    is empty, and whether it is small enough to broadcast, is read from the size of its folder, without a Spark job;
+    within a pass the size is bounded by that of the last frontier and the number of declared values.
     """
-    last = store.last_complete_level()
-    if last is None:
-        if rows is None:
-            raise ValueError("nothing to resume and no rows given")
-        r0 = rows.join(groups.select("_g", "unused"), "_g").withColumn("node_id", F.lit(0).cast(id_type))
-        r0 = store.write(0, "rows", r0.select("_g", "node_id", "vals", "label", "weight", "unused"))
-        store.write_nodes(0, _root_nodes(r0, groups, id_type, max_depth))
-        last = 0
-    level_rows = _rebuild_rows(store, last, id_type)
-    depth = last
-    grown = 0
-    cached: list[DataFrame] = []
-    open_bytes = store.open_bytes(depth)
-    frontier = None if open_bytes is None else store.read_nodes(depth, "open")
-    try:
-        while open_bytes is not None:
-            if level_budget is not None and grown >= level_budget:
-                return None
-            grown += 1
-            level_rows = level_rows.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(level_rows)
+    if not store.levels("nodes"):
+        root_rows = rows.withColumn("node_id", F.lit(0).cast(id_type))
+        store.write_nodes(0, _root_nodes(root_rows, groups, id_type, max_depth))
+    first = depth = store.levels("nodes")[-1]
+    level_rows = _rebuild_rows(store, rows, depth, id_type)
+    while (size := store.open_bytes(depth)) is not None:
+        levels = min(pass_levels, width - depth, *([] if level_budget is None else [level_budget - depth + first]))
+        if not levels:
+            return None
+        frontier, grown, cached = store.read_nodes(depth).filter("is_open"), [], []
+        for _ in range(levels):
+            cached.append(level_rows := level_rows.persist(StorageLevel.MEMORY_AND_DISK))
             counts = level_counts(level_rows).repartition("_g", "node_id")
-            store.write_nodes(depth + 1, _grow_level(frontier, counts, feature_domains, id_type, max_depth, open_bytes))
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            depth += 1
-            parents_bytes, open_bytes = open_bytes, store.open_bytes(depth)
-            if open_bytes is None:
-                break
-            children = store.read_nodes(depth)
-            frontier = children.filter("is_open")
-            level_rows = _advance_rows(level_rows, children, parents_bytes, id_type)
-            if depth % materialize_every == 0:
-                level_rows = store.write(depth, "rows", level_rows)
-    finally:
-        for df in cached:
-            df.unpersist()
-    return assemble_nodes(store, depth)
-
-
-def _rebuild_rows(store: LevelStore, depth: int, id_type: T.DataType) -> DataFrame:
-    """Rows of the open nodes at ``depth``: the latest stored rows advanced through later levels."""
-    s = depth
-    while s > 0 and not store.has(s, "rows"):
-        s -= 1
-    rows = store.read(s, "rows")
-    if s == 0:
-        open_roots = store.read_nodes(0, "open")
-        if open_roots is None:
-            return rows.limit(0)
-        rows = rows.join(F.broadcast(open_roots.select("_g")), "_g", "left_semi")
-    for d in range(s, depth):
-        if store.open_bytes(d + 1) is None:
-            return rows.limit(0)
-        rows = _advance_rows(rows, store.read_nodes(d + 1), store.open_bytes(d) or 0, id_type)
-    return rows
-
-
-def assemble_nodes(store: LevelStore, depth: int) -> DataFrame:
-    """Union the committed levels and attach each inner node's split attribute."""
-    levels = [store.read_nodes(d) for d in range(depth + 1)]
-    nodes = levels[0]
-    for lv in levels[1:]:
-        nodes = nodes.unionByName(lv)
-    split_of = nodes.filter(F.col("depth") > 0).groupBy("_g", F.col("parent_id").alias("node_id")).agg(
-        F.first("edge_attr").alias("split_attr")
-    )
+            grown.append(_grow_level(frontier, counts, feature_domains, id_type, max_depth, size).persist(StorageLevel.MEMORY_AND_DISK))
+            level_rows, frontier = _advance_rows(level_rows, grown[-1], size, id_type), grown[-1].filter("is_open")
+            size *= branching
+        depth += levels
+        try:
+            store.write_nodes(depth, reduce(DataFrame.unionByName, grown))
+            if store.open_bytes(depth) is not None:
+                level_rows = store.write_rows(depth, level_rows)
+        finally:
+            for df in cached + grown:
+                df.unpersist()
+    return assemble_nodes(store)
+
+
+def _rebuild_rows(store: LevelStore, rows: DataFrame, depth: int, id_type: T.DataType) -> DataFrame:
+    """Rows of the open nodes at ``depth``: the latest stored rows, advanced if the last pass stopped before it wrote its own."""
+    start = max(store.levels("rows"), default=0)
+    if start:
+        rows = store.read_rows(start)
+    else:
+        open_roots = store.read_nodes(0).filter("is_open").select("_g")
+        rows = rows.join(_small(open_roots, store.open_bytes(0)), "_g", "left_semi").withColumn("node_id", F.lit(0).cast(id_type))
+    for d in range(start, depth):
+        if store.open_bytes(d) is not None:
+            rows = _advance_rows(rows, store.read_nodes(d + 1), store.open_bytes(d), id_type)
+    return rows.select("_g", "node_id", "vals", "label", "weight", "unused")
+
+
+def assemble_nodes(store: LevelStore) -> DataFrame:
+    """All committed levels, with each inner node's split attribute attached."""
+    nodes = store.read_nodes()
+    split_of = nodes.filter(F.col("depth") > 0).filter("ordinal = 0").select("_g", F.col("parent_id").alias("node_id"), F.col("edge_attr").alias("split_attr"))
     return nodes.join(split_of, ["_g", "node_id"], "left").select(
         "_g", "node_id", "parent_id", "depth", "edge_attr", "edge_value",
         F.when(F.col("is_open"), F.col("split_attr")).alias("split_attr"),

@@ -12,6 +12,8 @@ header as base.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,8 @@ from quercus.plans.fit import collapse_rows, fit_tree
 from quercus.plans.learner import NODE_COLUMNS, LevelStore, attribute_scores, best_attribute, id_type_for
 from quercus.sources import parcels as P
 from quercus.sources.schema_text import Schema, header_schemas
-from quercus.sources.storage import new_scratch_path, read_batches, write_committed, write_text_file
+from quercus.sources.storage import (new_scratch_path, new_version, read_batches, read_sorted_out, write_committed, write_sorted_out,
+                                     write_text_file)
 
 PARCEL_DATASET = 100
 
@@ -55,25 +58,37 @@ def stored_tree(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- ingestion and merging
 
 
+def _sort_parcels(spark: SparkSession, base: str, s: Schema, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """Clean parcels, quarantined ones and the number of those, all from one pass over the parcel records."""
+    checked = P.checked_parcels(_t(spark, base, "parcels"), s)
+    n_bad = write_sorted_out(checked, f"{folder}/parcels", F.col("failed_attr").isNotNull())
+    clean, bad = (read_sorted_out(spark, f"{folder}/parcels", checked.schema, bad) for bad in (False, True))
+    return clean.drop("failed_attr", "failed_value"), bad, n_bad
+
+
 def ingest_parcels(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the clean parcel table and its quarantine; return the clean table as stored."""
-    out = out or new_scratch_path(spark, "parcels")
-    clean, _ = P.write_ingested_parcels(_t(spark, base, "parcels"), parcel_schema(spark, base), out)
-    return spark.read.parquet(clean)
+    """Store clean and quarantined parcels as the latest version below ``out``; return the clean ones as stored.
+
+    A repeated run gives a new version of both and adds nothing to earlier ones.
+    """
+    with new_version(spark, out or new_scratch_path(spark, "parcels")) as folder:
+        clean, _, _ = _sort_parcels(spark, base, parcel_schema(spark, base), folder)
+    return clean
 
 
 def release_repairable_parcels(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Win back quarantined parcels whose values differ from declared ones only in case or outer space.
 
-    Writes the clean parcels with the released ones, and what stays in quarantine. Re-running
-    replaces both. Returns the released parcels.
+    Stores, as the latest version below ``out``, the ``clean`` parcels with the released ones and what stays in
+    ``quarantine``. Returns the released parcels.
     """
-    out = out or new_scratch_path(spark, "released-parcels")
-    s, parcels = parcel_schema(spark, base), _t(spark, base, "parcels")
-    P.repairable_parcels(parcels, s).write.parquet(f"{out}/released")
-    released = spark.read.parquet(f"{out}/released")
-    P.ingest_parcels(parcels, s).unionByName(released.drop("n_repaired")).write.parquet(f"{out}/clean")
-    P.quarantined_parcels(parcels, s).join(released, "parcel_id", "left_anti").write.parquet(f"{out}/quarantine")
+    s = parcel_schema(spark, base)
+    with new_version(spark, out or new_scratch_path(spark, "released-parcels")) as folder:
+        clean, bad, _ = _sort_parcels(spark, base, s, new_scratch_path(spark, "sorted-parcels"))
+        P.repairable_parcels(bad, s).write.parquet(f"{folder}/released")
+        released = spark.read.parquet(f"{folder}/released")
+        clean.unionByName(released.drop("n_repaired")).write.parquet(f"{folder}/clean")
+        bad.join(released, "parcel_id", "left_anti").write.parquet(f"{folder}/quarantine")
     return released
 
 
@@ -223,12 +238,12 @@ def densify_root_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_shard_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Count each daily load shard, store the shard tables, then merge the stored shards."""
-    out = out or new_scratch_path(spark, "shard-counts")
     s = parcel_schema(spark, base)
     rows = training_rows(spark, base, ["loaded_at"], s).withColumn("shard", utc_date("loaded_at"))
     per_shard = C.class_counts(rows, s.features, "label", keys=["shard"])
-    per_shard.write.partitionBy("shard").parquet(f"{out}/shards")
-    stored = spark.read.parquet(f"{out}/shards")
+    with new_version(spark, out or new_scratch_path(spark, "shard-counts")) as folder:
+        per_shard.write.partitionBy("shard").parquet(f"{folder}/shards")
+    stored = spark.read.parquet(f"{folder}/shards")
     return C.merge_counts(stored.drop("shard")).select("attr", "value", "label", "n")
 
 
@@ -264,33 +279,34 @@ def sampled_root_split(spark: SparkSession, base: str, fraction: float = 0.1, se
 # ---------------------------------------------------------------- learning
 
 
-def _write_model(spark: SparkSession, nodes: DataFrame, out: str, elapsed: float | None = None, group: list[str] | None = None) -> DataFrame:
-    """Store the node table as Parquet and the indented report next to it; return the stored nodes."""
-    g = group or []
-    cols = [*g, *NODE_COLUMNS]
-    nodes.select(*cols, "path", "ordinal").write.parquet(f"{out}/nodes")
-    stored = spark.read.parquet(f"{out}/nodes")
-    if not g:
-        lines = TO.render_report(stored)
-        head = [f"Elapsed time: {elapsed if elapsed is not None else 0.0}", "", "---new tree---", ""]
-        write_text_file(spark, f"{out}/report.txt", head, lines, ["", "---end tree---"])
-    return stored
+def _collapsed_training_rows(spark: SparkSession, base: str, s: Schema) -> tuple[DataFrame, int]:
+    """Equal training rows as one with their number ``n``, and how many parcels are quarantined, in one pass.
+
+    All quarantined parcels make up a single row of the stored table.
+    """
+    current = P.current_outcomes(_t(spark, base, "parcel_events")).select("parcel_id", F.col("outcome").alias("label"))
+    rows = P.checked_parcels(_t(spark, base, "parcels"), s).join(current, "parcel_id", "left").withColumn("bad", F.col("failed_attr").isNotNull())
+    cells = [F.when(~F.col("bad"), F.col(c)).alias(c) for c in (*s.features, "label")]
+    path = new_scratch_path(spark, "collapsed-parcels")
+    rows.filter(F.col("bad") | P.declared(F.col("label"), s.classes)).groupBy("bad", *cells).agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.filter("not bad").drop("bad"), stored.filter("bad").agg(F.sum("n")).first()[0] or 0
 
 
 def fit_parcel_tree(spark: SparkSession, base: str, out: str | None = None, max_depth: int | None = None,
                     store: LevelStore | None = None) -> DataFrame:
-    """Fit the parcel tree, store nodes and report, and record the number of quarantined parcels."""
-    import time
-
-    out = out or new_scratch_path(spark, "parcel-tree")
+    """Fit the parcel tree and store nodes, report and the number of quarantined parcels as the latest version below ``out``."""
     s = parcel_schema(spark, base)
-    t0 = time.perf_counter()
-    nodes = fit_tree(training_rows(spark, base, schema=s), s.features, "label", s.as_dict(), s.classes,
-                     max_depth=max_depth, store=store)
-    elapsed = time.perf_counter() - t0
-    stored = _write_model(spark, nodes, out, elapsed)
-    q = P.quarantined_parcels(_t(spark, base, "parcels"), s).agg(F.count(F.lit(1)).alias("quarantined"))
-    q.write.parquet(f"{out}/quarantine_count")
+    started = time.perf_counter()
+    rows, quarantined = _collapsed_training_rows(spark, base, s)
+    nodes = fit_tree(rows, s.features, "label", s.as_dict(), s.classes, max_depth=max_depth, store=store, weight="n")
+    elapsed = time.perf_counter() - started
+    with new_version(spark, out or new_scratch_path(spark, "parcel-tree")) as folder:
+        nodes.select(*NODE_COLUMNS, "path", "ordinal").write.parquet(f"{folder}/nodes")
+        stored = spark.read.parquet(f"{folder}/nodes")
+        lines = stored.filter("depth > 0").select("path", TO.report_line().alias("line"))
+        write_text_file(spark, f"{folder}/report.txt", [f"Elapsed time: {elapsed}", "", "---new tree---", ""], lines, ["", "---end tree---"], order_by="path")
+        write_text_file(spark, f"{folder}/quarantined.txt", [str(quarantined)], None, [])
     return stored.select(*NODE_COLUMNS)
 
 
@@ -374,18 +390,18 @@ def predict_parcel_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_requests_with_tree(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Label each score request with the stored tree; predictions are written keyed by request."""
-    out = out or new_scratch_path(spark, "predictions")
+    """Label each score request with the stored tree; predictions are the latest version below ``out``, keyed by request."""
     scored = TO.predict(_t(spark, base, "score_requests"), stored_tree(spark, base), P.ATTRIBUTES)
-    scored.select("request_id", "node_id", F.col("predicted").alias("label")).write.parquet(out)
-    return spark.read.parquet(out)
+    with new_version(spark, out or new_scratch_path(spark, "predictions")) as folder:
+        scored.select("request_id", "node_id", F.col("predicted").alias("label")).write.parquet(f"{folder}/predictions")
+    return spark.read.parquet(f"{folder}/predictions")
 
 
 def render_tree_report(spark: SparkSession, base: str, out: str | None = None, branching: int = STORED_BRANCHING) -> DataFrame:
-    """Report lines of the stored tree, also written as a text file."""
+    """Report lines of the stored tree, also stored as ``report.txt`` in the latest version below ``out``."""
     lines = TO.render_report(stored_tree(spark, base), branching=branching)
-    path = out or f"{new_scratch_path(spark, 'report')}.txt"
-    write_text_file(spark, path, [], lines, [])
+    with new_version(spark, out or new_scratch_path(spark, "report")) as folder:
+        write_text_file(spark, f"{folder}/report.txt", [], lines, [])
     return lines
 
 

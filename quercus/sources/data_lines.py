@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quercus.functions.columns import split_fields
 from quercus.sources.schema_text import Schema, domains_frame, header_schemas
-from quercus.sources.storage import commit_marker, list_names, path_exists, read_small_text
+from quercus.sources.storage import commit_marker, list_names, path_exists, read_small_text, read_sorted_out, write_sorted_out
 
 LINE_COLUMNS = ["dataset_id", "file_name", "line_no", "line", "loaded_at"]
 
@@ -169,24 +169,20 @@ def quarantine_bad_lines(schema_lines: DataFrame, data_lines: DataFrame) -> Data
     )
 
 
-def valid_lines(schema_lines: DataFrame, data_lines: DataFrame) -> DataFrame:
-    """Valid lines of the first loads as typed rows: attribute values, class, and their ordinals."""
-    v = validate_lines(schema_lines, first_loads(data_lines)).filter(F.col("reason").isNull())
-    return v.select(
-        "dataset_id", "file_name", "line_no", "loaded_at",
-        F.slice("fields", 1, F.col("k")).alias("vals"),
-        F.element_at("fields", F.col("k") + 1).alias("label"),
-        F.slice("ords", 1, F.col("k")).alias("ords"),
-    )
-
+def write_validated(schema_lines: DataFrame, data_lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame, int]:
+    """Write valid lines as typed rows and bad ones with their reasons, in one pass over the first loads.
 
-def write_validated(schema_lines: DataFrame, data_lines: DataFrame, out: str) -> tuple[str, str]:
-    """Write valid lines as typed rows and invalid ones, with reasons, to a quarantine table."""
-    valid = valid_lines(schema_lines, data_lines)
-    bad = quarantine_bad_lines(schema_lines, data_lines)
-    valid.write.partitionBy("dataset_id").parquet(f"{out}/valid")
-    bad.write.partitionBy("dataset_id").parquet(f"{out}/quarantine")
-    return f"{out}/valid", f"{out}/quarantine"
+    Returns both as stored and the number of bad lines.
+    """
+    v = validate_lines(schema_lines, first_loads(data_lines))
+    valid = F.col("reason").isNull()
+    rows = v.select(
+        F.col("dataset_id").cast("long"), "file_name", F.col("line_no").cast("long"), "loaded_at", "reason", "field_idx", "value",
+        F.when(valid, F.slice("fields", 1, F.col("k"))).alias("vals"), F.when(valid, F.element_at("fields", F.col("k") + 1)).alias("label"),
+        F.slice("ords", 1, F.col("k")).alias("ords"))
+    n_bad = write_sorted_out(rows, out, ~valid, ["dataset_id"])
+    good, bad = (read_sorted_out(data_lines.sparkSession, out, rows.schema, flag) for flag in (False, True))
+    return good.drop("reason", "field_idx", "value"), bad.drop("loaded_at", "vals", "label", "ords"), n_bad
 
 
 def check_line_domains(schema_lines: DataFrame, data_lines: DataFrame) -> DataFrame:

@@ -45,35 +45,27 @@ def first_failing_attribute(schema: Schema) -> Column:
     return expr
 
 
-def ingest_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
-    """Clean parcels: one per ``parcel_id``, every attribute declared, weight band derived."""
-    p = distinct_parcels(parcels)
-    ok = F.lit(True)
-    for feat, dom in zip(schema.features, schema.domains):
-        ok = ok & declared(F.col(feat), dom)
-    return p.filter(ok).select(*PARCEL_KEYS, *schema.features)
-
-
-def quarantined_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
-    """Parcels left out of the clean table, with the first failing attribute and its value."""
+def checked_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
+    """One row per ``parcel_id`` with ``failed_attr``, the first attribute that is not declared (else NULL), and its value."""
     p = distinct_parcels(parcels).withColumn("failed_attr", first_failing_attribute(schema))
     value = F.lit(None).cast("string")
     for feat in schema.features:
         value = F.when(F.col("failed_attr") == feat, F.col(feat)).otherwise(value)
-    return p.filter(F.col("failed_attr").isNotNull()).select(
-        *PARCEL_KEYS, "failed_attr", value.alias("failed_value"), *schema.features
-    )
+    return p.select(*PARCEL_KEYS, "failed_attr", value.alias("failed_value"), *schema.features)
+
 
+def ingest_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
+    """Clean parcels: one per ``parcel_id``, every attribute declared, weight band derived."""
+    return checked_parcels(parcels, schema).filter("failed_attr is null").drop("failed_attr", "failed_value")
 
-def write_ingested_parcels(parcels: DataFrame, schema: Schema, out: str) -> tuple[str, str]:
-    """Write the clean table and the quarantine; overwriting makes a re-run add no duplicates."""
-    ingest_parcels(parcels, schema).write.parquet(f"{out}/clean")
-    quarantined_parcels(parcels, schema).write.parquet(f"{out}/quarantine")
-    return f"{out}/clean", f"{out}/quarantine"
+
+def quarantined_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
+    """Parcels left out of the clean table, with the first failing attribute and its value."""
+    return checked_parcels(parcels, schema).filter("failed_attr is not null")
 
 
-def repairable_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
-    """Quarantined parcels whose values are declared once case and outer white space are ignored.
+def repairable_parcels(quarantined: DataFrame, schema: Schema) -> DataFrame:
+    """Of the quarantined parcels those whose values are declared once case and outer white space are ignored.
 
     ``weight_band`` is derived, so it is never repaired. The attributes hold the declared values
     and ``n_repaired`` counts those that changed.
@@ -87,7 +79,7 @@ def repairable_parcels(parcels: DataFrame, schema: Schema) -> DataFrame:
         for v in reversed(dom if feat != "weight_band" else ()):
             value = F.when(plain(F.col(feat)) == plain(F.lit(v)), F.lit(v)).otherwise(value)
         repaired[feat] = F.when(declared(F.col(feat), dom), F.col(feat)).otherwise(value)
-    p = quarantined_parcels(parcels, schema).select(*PARCEL_KEYS, *schema.features, *(v.alias(f"_{f}") for f, v in repaired.items()))
+    p = quarantined.select(*PARCEL_KEYS, *schema.features, *(v.alias(f"_{f}") for f, v in repaired.items()))
     changed = sum((F.coalesce(F.col(f) != F.col(f"_{f}"), F.lit(False)).cast("int") for f in schema.features), F.lit(0))
     return p.dropna(subset=[f"_{f}" for f in schema.features]).select(
         *PARCEL_KEYS, *(F.col(f"_{f}").alias(f) for f in schema.features), changed.alias("n_repaired"))

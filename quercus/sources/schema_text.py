@@ -12,112 +12,56 @@ first and second colon (anything after a second colon is dropped), split on comm
 space removed from each value. The class line must come after all attributes.
 
 Headers arrive as a table of lines (``dataset_id, file_name, line_no, line``), so every
-dataset is parsed by the same DataFrame plan; ``read_header_files`` turns text files into
-that table.
+dataset is parsed by the same DataFrame plan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLASS_PREFIX = "Class values: "
 SKIP_PREFIXES = ("Attributes values: ", "Name File: ")
 
-ISSUES = ("no_class", "class_not_last", "many_class", "no_attributes", "duplicate_name",
-          "duplicate_value", "empty_value")
-
-
-def read_header_files(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
-    """Read header text files into the ``schema_lines`` layout, one row per line in file order."""
-    frames = []
-    for dataset_id, path in paths.items():
-        text = spark.read.text(path, wholetext=True)
-        frames.append(
-            text.select(F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("pos", "line")).select(
-                F.lit(dataset_id).cast("long").alias("dataset_id"),
-                F.lit(path).alias("file_name"),
-                (F.col("pos") + 1).cast("int").alias("line_no"),
-                "line",
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def classify_lines(schema_lines: DataFrame) -> DataFrame:
-    """Tag each header line with its kind and, for declarations, its name and value list."""
-    lines = schema_lines.select("dataset_id", "file_name", "line_no", "line").dropDuplicates(
-        ["dataset_id", "file_name", "line_no"]
-    )
-    line = F.col("line")
-    kind = (
-        F.when(line == "", "empty")
-        .when(line.startswith(CLASS_PREFIX), "class")
-        .when(line.startswith(SKIP_PREFIXES[0]) | line.startswith(SKIP_PREFIXES[1]), "skip")
-        .otherwise("attr")
-    )
-    raw_values = (
-        F.when(F.col("kind") == "class", F.substring(line, len(CLASS_PREFIX) + 1, 1 << 30))
-        .when(F.col("kind") == "attr", F.split_part(line, F.lit(":"), F.lit(2)))
-    )
-    return (
-        lines.withColumn("kind", kind)
-        .withColumn("name", F.when(F.col("kind") == "attr", F.substring_index(line, ":", 1)))
-        .withColumn(
-            "values",
-            F.transform(F.split(raw_values, ",", -1), lambda v: F.replace(v, F.lit(" "), F.lit(""))),
-        )
-    )
+def parse_headers(schema_lines: DataFrame) -> DataFrame:
+    """One row per dataset: its declarations in file order, and what makes its header unusable.
+
+    ``declared`` holds ``name`` (NULL for a class line) and ``values`` of every attribute and class line.
+    ``issues`` is empty for a clean header. The lines of a header are gathered in one
+    aggregation and taken apart as an array, so a single exchange serves every use.
+    """
+    lines = schema_lines.groupBy("dataset_id").agg(
+        F.array_sort(F.collect_set(F.struct("file_name", "line_no", "line"))).alias("lines"))
+    text = F.filter(F.transform("lines", lambda x: x["line"]), lambda x: (x != "") & ~x.startswith(SKIP_PREFIXES[0]) & ~x.startswith(SKIP_PREFIXES[1]))
+
+    def declaration(line: Column) -> Column:
+        is_class = line.startswith(CLASS_PREFIX)
+        listed = F.when(is_class, F.substring(line, len(CLASS_PREFIX) + 1, 1 << 30)).otherwise(F.split_part(line, F.lit(":"), F.lit(2)))
+        return F.struct(F.when(~is_class, F.substring_index(line, ":", 1)).alias("name"),
+                        F.transform(F.split(listed, ",", -1), lambda v: F.replace(v, F.lit(" "), F.lit(""))).alias("values"))
+
+    headers = lines.select("dataset_id", F.transform(text, declaration).alias("declared"))
+    classes = F.filter("declared", lambda d: d["name"].isNull())
+    names = F.filter(F.transform("declared", lambda d: d["name"]), lambda n: n.isNotNull())
+    is_class = F.transform("declared", lambda d: d["name"].isNull())
+    issues = {
+        "no_class": F.size(classes) == 0,
+        "class_not_last": (F.size(classes) > 0) & (F.array_position(is_class, F.lit(True)) <= F.size(names)),
+        "many_class": F.size(classes) > 1,
+        "no_attributes": F.size(names) == 0,
+        "duplicate_name": F.size(names) > F.size(F.array_distinct(names)),
+        "duplicate_value": F.exists("declared", lambda d: F.size(d["values"]) > F.size(F.array_distinct(d["values"]))),
+        "empty_value": F.exists("declared", lambda d: F.array_contains(d["values"], "")),
+    }
+    found = F.array_compact(F.array(*(F.when(wrong, F.lit(name)) for name, wrong in issues.items())))
+    return headers.select(F.col("dataset_id").cast("long"), "declared", found.alias("issues"))
 
 
 def check_schema_text(schema_lines: DataFrame) -> DataFrame:
     """One row per dataset and problem that makes its header unusable (clean headers give none)."""
-    c = classify_lines(schema_lines)
-    is_class = F.col("kind") == "class"
-    is_attr = F.col("kind") == "attr"
-    per_ds = c.groupBy("dataset_id").agg(
-        F.count_if(is_class).alias("n_class"),
-        F.count_if(is_attr).alias("n_attr"),
-        F.min(F.when(is_class, F.col("line_no"))).alias("first_class"),
-        F.max(F.when(is_attr, F.col("line_no"))).alias("last_attr"),
-        F.count(F.when(is_attr, F.col("name"))).alias("n_names"),
-        F.count_distinct(F.when(is_attr, F.col("name"))).alias("n_distinct_names"),
-    )
-    vals = (
-        c.filter(is_class | is_attr)
-        .select("dataset_id", "line_no", F.explode("values").alias("value"))
-        .groupBy("dataset_id", "line_no")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct("value").alias("nd"),
-            F.count_if(F.col("value") == "").alias("n_empty"),
-        )
-        .groupBy("dataset_id")
-        .agg(
-            F.max(F.col("n") > F.col("nd")).alias("dup_value"),
-            F.max(F.col("n_empty") > 0).alias("empty_value"),
-        )
-    )
-    flags = per_ds.join(vals, "dataset_id", "left")
-    issue = F.array(
-        F.when(F.col("n_class") == 0, F.lit("no_class")),
-        F.when((F.col("n_class") > 0) & (F.col("last_attr") > F.col("first_class")), F.lit("class_not_last")),
-        F.when(F.col("n_class") > 1, F.lit("many_class")),
-        F.when(F.col("n_attr") == 0, F.lit("no_attributes")),
-        F.when(F.col("n_names") > F.col("n_distinct_names"), F.lit("duplicate_name")),
-        F.when(F.coalesce(F.col("dup_value"), F.lit(False)), F.lit("duplicate_value")),
-        F.when(F.coalesce(F.col("empty_value"), F.lit(False)), F.lit("empty_value")),
-    )
-    return (
-        flags.select("dataset_id", F.explode(issue).alias("issue"))
-        .filter(F.col("issue").isNotNull())
-        .select(F.col("dataset_id").cast("long"), "issue")
-    )
+    return parse_headers(schema_lines).select("dataset_id", F.explode("issues").alias("issue"))
 
 
 def parse_schema_text(schema_lines: DataFrame) -> DataFrame:
@@ -127,22 +71,10 @@ def parse_schema_text(schema_lines: DataFrame) -> DataFrame:
     ``attr_idx`` 0, 1, ... in line order; the class row has ``attr_idx = k``, ``attr`` NULL and
     ``is_label`` true. Datasets with any header issue give no rows.
     """
-    c = classify_lines(schema_lines).filter(F.col("kind").isin("attr", "class"))
-    bad = check_schema_text(schema_lines).select("dataset_id").distinct()
-    c = c.join(bad, "dataset_id", "left_anti")
-    by_ds = Window.partitionBy("dataset_id")
-    in_order = Window.partitionBy("dataset_id", "kind").orderBy("file_name", "line_no")
-    c = c.withColumn("k", F.count_if(F.col("kind") == "attr").over(by_ds)).withColumn(
-        "attr_idx",
-        F.when(F.col("kind") == "attr", F.row_number().over(in_order) - 1).otherwise(F.col("k")).cast("int"),
-    )
-    return c.select(
-        F.col("dataset_id").cast("long").alias("dataset_id"),
-        "attr_idx",
-        F.col("name").alias("attr"),
-        F.posexplode("values").alias("ordinal", "value"),
-        (F.col("kind") == "class").alias("is_label"),
-    ).select("dataset_id", "attr_idx", "attr", F.col("ordinal").cast("int"), "value", "is_label")
+    clean = parse_headers(schema_lines).where(F.size("issues") == 0)
+    return (clean.select("dataset_id", F.posexplode("declared").alias("attr_idx", "d"))
+            .select("dataset_id", "attr_idx", F.col("d.name").alias("attr"), F.posexplode("d.values").alias("ordinal", "value"))
+            .withColumn("is_label", F.col("attr").isNull()))
 
 
 @dataclass(frozen=True)
@@ -165,21 +97,15 @@ class Schema:
         return {f: list(d) for f, d in zip(self.features, self.domains)}
 
 
-def collect_schemas(domains: DataFrame) -> dict[int, Schema]:
-    """Fetch every clean header's declared schema to the driver (declared metadata, so small)."""
-    by_ds: dict[int, list] = {}
-    for r in domains.select("dataset_id", "attr_idx", "attr", "ordinal", "value", "is_label").collect():
-        by_ds.setdefault(int(r["dataset_id"]), []).append(r)
-    return {ds: _schema_of(ds, rs) for ds, rs in sorted(by_ds.items())}
-
-
 def header_schemas(headers: DataFrame | dict[int, Schema]) -> dict[int, Schema]:
     """Parsed schemas of a header table; schemas that are parsed already pass through.
 
     A job parses its headers once and hands the result on, so that a rewritten header counts
     from the next job on.
     """
-    return headers if isinstance(headers, dict) else collect_schemas(parse_schema_text(headers))
+    if isinstance(headers, dict):
+        return headers
+    return {r["dataset_id"]: _schema_of(r["declared"]) for r in sorted(parse_headers(headers).collect()) if not r["issues"]}
 
 
 def domains_frame(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
@@ -194,19 +120,7 @@ def domains_frame(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
     )
 
 
-def _schema_of(dataset_id: int, rows: list) -> Schema:
-    if not rows:
-        raise ValueError(f"dataset {dataset_id} has no usable header")
-    feats: dict[int, tuple[str, list[tuple[int, str]]]] = {}
-    classes: list[tuple[int, str]] = []
-    for r in rows:
-        if r["is_label"]:
-            classes.append((r["ordinal"], r["value"]))
-        else:
-            feats.setdefault(r["attr_idx"], (r["attr"], []))[1].append((r["ordinal"], r["value"]))
-    order = sorted(feats)
-    return Schema(
-        features=tuple(feats[i][0] for i in order),
-        domains=tuple(tuple(v for _, v in sorted(feats[i][1])) for i in order),
-        classes=tuple(v for _, v in sorted(classes)),
-    )
+def _schema_of(declared: list) -> Schema:
+    """The schema of a clean header from its declarations, the class last."""
+    *features, classes = declared
+    return Schema(tuple(f["name"] for f in features), tuple(tuple(f["values"]) for f in features), tuple(classes["values"]))

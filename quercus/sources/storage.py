@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -96,6 +99,48 @@ def commit_marker(spark: SparkSession, marker: str, content: str) -> bool:
     return True
 
 
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[str]:
+    """A fresh folder below ``root`` for what one run stores; without an error it becomes the latest version.
+
+    Earlier versions stay as they are, and readers see a version only once it is complete. Of runs that
+    end at the same time each gets a number of its own.
+    """
+    name = f"versions/{uuid.uuid4().hex}"
+    yield f"{root.rstrip('/')}/{name}"
+    number = 1 + max(_version_numbers(spark, root), default=0)
+    while not commit_marker(spark, f"{root.rstrip('/')}/_latest/v{number:08d}", name):
+        number += 1
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version below ``root``, or None."""
+    number = max(_version_numbers(spark, root), default=None)
+    return number and f"{root.rstrip('/')}/{read_small_text(spark, f'{root}/_latest/v{number:08d}').strip()}"
+
+
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    return [int(n[1:]) for n in list_names(spark, f"{root}/_latest") if re.fullmatch(r"v\d+", n)]
+
+
+def write_sorted_out(rows: DataFrame, path: str, bad: Column, keys: Iterable[str] = ()) -> int:
+    """Write good and bad rows into ``path/bad=false`` and ``path/bad=true`` in one pass; returns the number of bad rows.
+
+    ``keys`` are columns to partition by below that. The number is taken where the rows are written, so
+    it is exact even if tasks run again.
+    """
+    seen = Observation()
+    flagged = rows.withColumn("bad", bad).observe(seen, F.count_if("bad").alias("bad"))
+    flagged.write.partitionBy("bad", *keys).parquet(path)
+    return seen.get["bad"] or 0
+
+
+def read_sorted_out(spark: SparkSession, path: str, schema: StructType, bad: bool) -> DataFrame:
+    """The good or the bad rows below ``path``, with the columns of ``schema``."""
+    flagged = StructType([*schema.fields, StructField("bad", BooleanType())])
+    return spark.read.schema(flagged).parquet(path).where(F.col("bad") == bad).select(schema.names)
+
+
 def write_committed(df: DataFrame, base: str, name: str, partition_by: Iterable[str] = ()) -> str:
     """Write ``df`` as Parquet into a fresh attempt folder and publish it under ``name``.
 
@@ -139,35 +184,27 @@ def write_text_file(spark: SparkSession, path: str, head: Iterable[str], lines:
                     tail: Iterable[str], column: str = "line", order_by: str = "line_no") -> None:
     """Write one UTF-8 text file: ``head`` lines, the ordered ``column`` of ``lines``, ``tail``.
 
-    Lines are joined by newlines and the file ends without a final newline. The rows stream
-    to the writer one partition at a time (``toLocalIterator``), so no whole result is
-    held in one place. Fails when the file exists.
+    Lines are joined by newlines and the file ends without a final newline. Tasks sort the lines and
+    write them as parts, which are then joined as streams of bytes. Fails when the file exists.
     """
-    fs, jpath = _jvm_path(spark, path)
-    out = fs.create(jpath, False)
-    first = True
-
-    def emit(chunk: list[str]) -> None:
-        nonlocal first
-        if not chunk:
-            return
-        text = "\n".join(chunk)
-        if not first:
-            text = "\n" + text
-        first = False
-        out.write(bytearray(text.encode("utf-8")))
-
+    fs, folder = _jvm_path(spark, new_scratch_path(spark, "text-parts"))
+    files = []
+    if lines is not None:
+        lines.orderBy(order_by).select(column).write.text(folder.toString())
+        files = sorted((f for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-") and f.getLen()), key=lambda f: f.getPath().getName())
+    target, jpath = _jvm_path(spark, path)
+    first, tail = "".join(f"{line}\n" for line in head), list(tail)
+    out = target.create(jpath, False)
     try:
-        emit(list(head))
-        if lines is not None:
-            buf: list[str] = []
-            for row in lines.select(order_by, column).orderBy(order_by).toLocalIterator(prefetchPartitions=True):
-                buf.append(row[1])
-                if len(buf) >= 4096:
-                    emit(buf)
-                    buf = []
-            emit(buf)
-        emit(list(tail))
+        out.write(bytearray((first if files or tail else first[:-1]).encode()))
+        for n, file in enumerate(files, 1):
+            stream = fs.open(file.getPath())
+            try:
+                length = file.getLen() - (n == len(files) and not tail)
+                spark._jvm.org.apache.commons.io.IOUtils.copyLarge(stream, out, 0, length)
+            finally:
+                stream.close()
+        out.write(bytearray("\n".join(tail).encode()))
     finally:
         out.close()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quercus.plans import parcel_jobs as PJ
 from quercus.plans import text_jobs as TJ
-from quercus.sources.storage import read_text_file
+from quercus.sources.storage import latest_version, read_text_file
 from quercus.streaming import jobs as SJ
 
 from helpers import rows_of
@@ -37,7 +37,7 @@ def test_car_table_from_files(spark, scratch):
     report = TJ.train_tree_from_files(spark, header, [data], os.path.join(scratch, "out"))
     tree = "".join(r["line"] + "\n" for r in report.orderBy("line_no").collect())
     assert hashlib.sha256(tree.encode()).hexdigest() == CAR_TREE_SHA256
-    written = read_text_file(spark, os.path.join(scratch, "out", "report.txt"))
+    written = read_text_file(spark, latest_version(spark, os.path.join(scratch, "out")) + "/report.txt")
     assert written.split("\n", 1)[1] == f"\n---new tree---\n\n{tree}\n---end tree---"
 
 
@@ -100,7 +100,7 @@ def test_sampling_happens_before_the_first_shuffle(spark, sf0001):
 def test_released_parcels_were_quarantined(spark, sf0001, scratch):
     out = os.path.join(scratch, "released")
     released = PJ.release_repairable_parcels(spark, sf0001, out)
-    clean, left = (spark.read.parquet(os.path.join(out, t)) for t in ("clean", "quarantine"))
+    clean, left = (spark.read.parquet(f"{latest_version(spark, out)}/{t}") for t in ("clean", "quarantine"))
     before = PJ.ingest_parcels(spark, sf0001)
     assert released.filter("n_repaired < 1").count() == 0 and released.join(before, "parcel_id").count() == 0 < released.count()
     assert clean.count() == before.count() + released.count()

@@ -40,4 +40,4 @@ def test_view_scans_read_only_needed_columns(spark, sf0001):
 
 def test_store_reads_committed_levels_only(spark, scratch):
     store = L.LevelStore(spark, os.path.join(scratch, "store"))
-    assert store.last_complete_level() is None
+    assert store.levels("nodes") == []

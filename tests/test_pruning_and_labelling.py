@@ -11,6 +11,7 @@ from quercus.operators.tree_ops import attr_map
 from quercus.plans.fit import fit_tree
 from quercus.plans.text_jobs import predict_text_dataset_lines, prune_text_dataset_trees
 from quercus.sources.schema_text import header_schemas
+from quercus.sources.storage import latest_version
 
 NAMES = ["a", "b", "c"]
 
@@ -70,7 +71,7 @@ def test_new_lines_get_the_label_of_the_leaf_they_reach(spark, tmp_path):
     lines = spark.read.parquet(f"{base}/new_lines.parquet")
     first = lines.join(lines.groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at")), ["file_name", "loaded_at"]).distinct()
     schemas = header_schemas(spark.read.parquet(f"{base}/schema_lines.parquet"))
-    stored = spark.read.parquet(str(tmp_path / "out/nodes")).collect()
+    stored = spark.read.parquet(latest_version(spark, str(tmp_path / "out")) + "/nodes").collect()
     trees = {ds: by_id([r for r in stored if r.dataset_id == ds]) for ds in {r.dataset_id for r in stored}}
     want = {}
     for r in first.collect():
@@ -87,7 +88,7 @@ def test_new_lines_get_the_label_of_the_leaf_they_reach(spark, tmp_path):
 def test_pruned_reports_are_numbered_and_never_longer_than_the_full_ones(spark, tmp_path):
     base = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     rows = prune_text_dataset_trees(spark, base, str(tmp_path / "out")).collect()
-    stored = spark.read.parquet(str(tmp_path / "out/nodes"))
+    stored = spark.read.parquet(latest_version(spark, str(tmp_path / "out")) + "/nodes")
     assert len(rows) == stored.filter("depth > 0").count() > 0
     for ds in {r.dataset_id for r in rows}:
         mine = sorted((r for r in rows if r.dataset_id == ds), key=lambda r: r.line_no)

@@ -9,7 +9,7 @@ from quercus.functions.columns import split_fields
 from quercus.plans import text_jobs as TJ
 from quercus.sources import data_lines as D
 from quercus.sources.schema_text import check_schema_text, header_schemas, parse_schema_text
-from quercus.sources.storage import read_text_file
+from quercus.sources.storage import latest_version, read_text_file
 
 # Made-up headers for the tests: one clean, one with its class line too early, one with
 # repeated and empty values.
@@ -106,11 +106,11 @@ def test_train_tree_from_text_writes_model_and_report(spark, scratch):
     lines = [r["line"] for r in TJ.train_tree_from_text(spark, base, 1, out).orderBy("line_no").collect()]
     assert lines == ["Outlook = Sunny", "|----Humidity = High : No", "|----Humidity = Normal : Si",
                      "Outlook = Overcast : Si", "Outlook = Rain", "|----Wind = Weak : Si", "|----Wind = Strong : No"]
-    text = read_text_file(spark, os.path.join(out, "report.txt"))
+    text = read_text_file(spark, latest_version(spark, out) + "/report.txt")
     head, rest = text.split("\n", 1)
     assert head.startswith("Elapsed time: ")
     assert rest == "\n---new tree---\n\n" + "\n".join(lines) + "\n\n---end tree---"
-    assert spark.read.parquet(os.path.join(out, "nodes")).count() == 8
+    assert spark.read.parquet(latest_version(spark, out) + "/nodes").count() == 8
 
 
 def test_train_tree_from_text_fails_on_bad_lines_and_writes_nothing(spark, scratch):
