@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quercus.llm.tables import keep, table
 
-#: Turn numbers hashed and ordered together, and turns rendered into one row.
-SPAN, PART = 1024, 256
+#: Turn numbers hashed and ordered together.
+SPAN = 1024
 
 _PREFIX = ["length", "hash_a", "hash_b"]
 
@@ -47,15 +47,16 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return placed.drop("span").join(kept, "conv_id", "left_semi")
 
 
-def render(turns: DataFrame) -> DataFrame:
-    """Chat markup of each conversation, in parts of at most ``PART`` turns.
+def render(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
+    """Chat markup of each whole conversation, or of parts of at most ``part_turns`` turns.
 
     Returns ``conv_id``, ``part`` (from 0), ``n_turns`` and ``text``. Markup inside a turn is broken up
     by a space, so a turn can never end itself or start another.
     """
+    part = F.expr(f"(position - 1) div {part_turns}") if part_turns else F.lit(0).cast("long")
     safe = lambda c: F.replace(F.col(c), F.lit("<|im_"), F.lit("<| im_"))
     turn = F.concat(F.lit("<|im_start|>"), safe("role"), F.lit("\n"), safe("text"), F.lit("<|im_end|>\n"))
-    return (turns.select("conv_id", F.expr(f"(position - 1) div {PART}").alias("part"), F.struct("position", turn.alias("markup")).alias("turn"))
+    return (turns.select("conv_id", part.alias("part"), F.struct("position", turn.alias("markup")).alias("turn"))
             .groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
             .select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.markup", "").alias("text")))
 

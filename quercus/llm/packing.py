@@ -44,9 +44,10 @@ def pack_documents(docs: DataFrame, window: int = 1024, end_id: int = 0, ranks_p
         pieces["sequence_id"] = number * tasks + task[0]
         return pieces.drop(columns="task")
 
-    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(tasks))).groupBy("task")
-            .applyInPandas(place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, offset long, sequence_id long")
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+    # pandas would turn ids beside a null into floats, so they pass as text
+    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(tasks))).withColumn("doc_id", F.col("doc_id").cast("string"))
+            .groupBy("task").applyInPandas(place, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, offset long, sequence_id long")
+            .select(F.col("doc_id").cast("long"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,14 +57,15 @@ def token_rows(docs: DataFrame, row_tokens: int = 2048, end_id: int = 50256, ran
         row, offset = pack_lengths(sizes, row_tokens)
         order = np.lexsort((offset, row))
         ids, starts = pieces["ids"].to_list(), pieces["start"].to_list()
-        docs = [None if x != x else int(x) for x in pieces["doc_id"].to_list()]
+        docs = [None if x is None else int(x) for x in pieces["doc_id"].to_list()]
         return pd.DataFrame([_row(int(row[at[0]]) * tasks + task[0], [ids[i] for i in at], sizes[at], [docs[i] for i in at], [starts[i] for i in at],
                                   row_tokens, end_id)
                              for at in np.split(order, np.flatnonzero(np.diff(row[order])) + 1)])
 
     pieces = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
               .mapInArrow(encode, "doc_id long, start long, ids binary"))
-    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(tasks)))
+    # pandas would turn ids beside a null into floats, so they pass as text
+    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(tasks))).withColumn("doc_id", F.col("doc_id").cast("string"))
             .groupBy("task").applyInPandas(assemble, ROWS))
 
 

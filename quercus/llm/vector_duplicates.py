@@ -3,7 +3,7 @@
 Vectors are scaled to length one and turned so that their leading dimensions carry the most
 variance. Pairs are compared in tiles: the leading dimensions are accumulated first, the norms of
 what remains bound the rest of the product, and only pairs that can still reach the threshold
-are completed. Tiles return link counts and group labels, never pairs.
+are compared in full, by their components as given. Tiles return link counts and group labels, never pairs.
 """
 
 from __future__ import annotations
@@ -91,7 +91,10 @@ def tile_links(rows: pd.DataFrame, axes: np.ndarray | None, least: float, low: i
     Either block may have no rows.
     """
     rows = rows.sort_values(["block", "vec_id"], ignore_index=True)
-    x = _units(np.stack(rows["embedding"].to_list()))
+    given = np.stack(rows["embedding"].to_list())
+    given = np.ldexp(given, -np.frexp(np.abs(given).max(axis=1, keepdims=True))[1])
+    norms = np.linalg.norm(given, axis=1)
+    x = _units(given)
     x = x if axes is None else x @ axes
     split = int((rows["block"] == low).sum())
     own = low == high
@@ -107,7 +110,7 @@ def tile_links(rows: pd.DataFrame, axes: np.ndarray | None, least: float, low: i
             i, j = i[i < j], j[i < j]
         for cut in range(0, len(i), 1 << 18):
             a, b = i[cut : cut + (1 << 18)], j[cut : cut + (1 << 18)]
-            linked = np.einsum("ij,ij->i", x[a], x[b]) >= least
+            linked = np.einsum("ij,ij->i", given[a], given[b]) / (norms[a] * norms[b]) >= least
             a, b = a[linked], b[linked]
             counts += np.bincount(a, minlength=len(x)) + np.bincount(b, minlength=len(x))
             join_labels(label, a, b)

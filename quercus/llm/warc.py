@@ -23,11 +23,14 @@ from quercus.llm.tables import table
 RECORDS = ("page_id long, warc_type string, record_id string, refers_to string, target_uri string, "
            "content_type string, content_length long, block_digest string, record string")
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)|<![^>]*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)
-_FOLD = re.compile(r"\s*[\r\n]\s*")
+#: Elements that start a new line of text.
+_BLOCKS = frozenset("address article aside blockquote br div dd dl dt footer h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th tr ul".split())
+
+# A tag ends at the first ">" outside quoted values, or with the page. Every branch of these patterns runs on to
+# the end of the page if it must, so that a page is gone through once whatever it holds.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+(?:>|\Z)"""
+_MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)(?=[\s/>]){_REST}.*?(?:</\1(?=[\s/>]){_REST}|\Z)|<[!?][^>]*+(?:>|\Z)|</?([a-z][^\s/>]*+){_REST}""", re.S | re.I)
+_TITLE = re.compile(rf"<title(?=[\s/>]){_REST}(.*?)(?:</title(?=[\s/>])|\Z)", re.S | re.I)
 _BLANK = re.compile(r"[^\S\n]+")
 
 
@@ -58,7 +61,9 @@ def derived_records(responses: DataFrame) -> DataFrame:
             for at in range(0, len(rows), 200):
                 yield pd.DataFrame([r for row in rows.iloc[at : at + 200].itertuples() for r in _derive(row)], columns=columns)
 
-    return responses.select("page_id", "target_uri", "date", "content_type", "payload", "key", *_source_fields(responses)).mapInPandas(derive, RECORDS)
+    # pandas would turn ids beside a null into floats, so they pass as text
+    rows = responses.select(F.col("page_id").cast("string"), "target_uri", "date", "content_type", "payload", "key", *_source_fields(responses))
+    return rows.mapInPandas(derive, RECORDS.replace("page_id long", "page_id string")).withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -73,7 +78,10 @@ def derived_page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def plain_text(page: str) -> str:
     """The visible text of a page, one line for each block of text."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page).replace("\n", " "))))
+    def gap(markup: re.Match) -> str:
+        return " " if not markup[2] else "\n" if markup[2].lower() in _BLOCKS else ""
+
+    text = html.unescape(_MARKUP.sub(gap, page.replace("\n", " ")))
     return "\n".join(filter(None, (line.strip() for line in _BLANK.sub(" ", text).split("\n"))))
 
 
@@ -101,7 +109,7 @@ def _derive(row) -> Iterator[tuple]:
               "title": " ".join(html.unescape(title[1]).split()) if title else ""}
     lines = [f"{k}: {v}" for k, v in fields.items()]
     if row.headers is not None:
-        lines += [f"source-header-{_FOLD.sub(' ', h)}" for h in row.headers if h is not None]
+        lines += [f"source-header-{' '.join(part.strip() for part in re.split('[\r\n]+', h))}" for h in row.headers if h is not None]
     blocks = (("metadata", "application/warc-fields", "".join(f"{line}\r\n" for line in lines)),
               ("conversion", "text/plain; charset=utf-8", plain_text(row.payload)))
     for kind, content_type, text in blocks:

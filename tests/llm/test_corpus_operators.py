@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import zlib
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -214,7 +215,7 @@ def test_no_source_is_a_block_off_its_share():
 
 def test_mixing_keeps_every_document_and_the_weights(spark):
     rows = [(i, "", "big" if i % 5 else "small") for i in range(500)] + [(999, None, None)]
-    got = mix_sources(spark.createDataFrame(rows, DOCS), {"big": 3, "small": 2, "": 1}, block=4, slots=6).collect()
+    got = mix_sources(spark.createDataFrame(rows, DOCS), {"big": 3, "small": 2, "": 1}, block=4, slots=6, epochs=1000).collect()
     assert sorted(r.position for r in got) == list(range(len(got))) and {r.doc_id for r in got} == {r[0] for r in rows}
     weights, period = {"big": 3, "small": 2, "": 1}, 6
     slots = dict((r.slot, r.source) for r in got)
@@ -228,6 +229,85 @@ def test_mixing_keeps_every_document_and_the_weights(spark):
         mix_sources(spark.createDataFrame(rows, DOCS), {"big": 1})
 
 
+def test_small_sources_keep_their_weights(spark):
+    docs = spark.range(100_300).selectExpr("id as doc_id", "if(id < 100000, 'big', concat('small', id)) as source")
+    weights = {"big": 0.999} | {f"small{i}": 0.001 / 300 for i in range(100_000, 100_300)}
+    got = mix_sources(docs, weights)
+    counts = {r.source: (r["count"], r.last) for r in got.groupBy("source").agg(F.count("*").alias("count"), F.max("epoch").alias("last")).collect()}
+    total = sum(n for n, _ in counts.values())
+    assert len(counts) == 301 and all(abs(n - weights[s] * total) <= 16 * 1.5 for s, (n, _) in counts.items() if s != "big")
+    assert 0.0009 * total < total - counts["big"][0] < 0.0011 * total + 16 * 300
+    assert got.select("position").distinct().count() == total == got.agg(F.max("position")).first()[0] + 1
+
+
+def test_no_source_comes_more_often_than_allowed(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "if(id < 1000, 'a', 'b') as source")
+    got = mix_sources(docs, {"a": 0.9999, "b": 0.0001}, epochs=4)
+    assert got.select("doc_id").distinct().count() == 2000 and got.count() < 1.1 * (4 + 1) * 1000
+
+
+def test_large_ids_beside_a_null_stay_exact(spark):
+    big = 2**60 + 1
+    docs = spark.createDataFrame([(big, "some text"), (None, "other text")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in pack_documents(docs).collect()} == {big, None}
+    assert {i for r in token_rows(docs).collect() for i in r.doc_ids} == {big, None}
+    pages = docs.selectExpr("doc_id as page_id", "'http://a.example' as url", "text as html")
+    assert {r.page_id for r in derived_records(page_responses(pages)).collect()} == {big, None}
+
+
+def test_vectors_at_the_very_threshold_are_linked(spark):
+    rng = np.random.default_rng(7)
+    rows = [[9.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], *rng.integers(-4, 5, (300, 4)).astype(float).tolist()]
+    rows = [r for r in rows if any(r)]
+    whole = [[int(v) for v in r] for r in rows]
+    dot = lambda a, b: sum(p * q for p, q in zip(a, b))
+    want = [sum(i != j and (d := dot(a, b)) > 0 and 100 * d * d >= 81 * dot(a, a) * dot(b, b) for j, b in enumerate(whole)) for i, a in enumerate(whole)]
+    got = near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(want))
+
+
+class PlainText(HTMLParser):
+    """Visible text by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__(convert_charrefs=True)
+        self.text, self.hidden = "", 0
+        self.feed(page.replace("\n", " "))
+        self.close()
+        self.lines = [" ".join(line.split()) for line in self.text.split("\n") if line.split()]
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in ("script", "style", "title")
+        self.text += "\n" if tag in ("p", "div", "br", "li", "h1", "td") else " " if self.hidden else ""
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in ("script", "style", "title")
+        self.text += "\n" if tag in ("p", "div", "li", "h1", "td") else ""
+
+    def handle_comment(self, data):
+        self.text += " "
+
+    def handle_data(self, data):
+        self.text += "" if self.hidden else data
+
+
+def test_page_text_matches_another_parser():
+    rng = random.Random(6)
+    parts = ["<p>", "</p>", '<p title="a > b">', "<a href='x>y'>", "</a>", "<b>", "</b>", "<br/>", "<div class=c>", "</div>", "text", " more ", "&lt;p&gt;", "&amp;", "\n", "1 < 2",
+             "<!-- a > b <p> -->", "<script>if (a < b) { '<p>' }</script>", "<style>p > a {}</style>", "<title>Top</title>", "<li>", "caf\u00e9", "<H1 id = 'q' >", "<img alt=\"it's > 1\" src=x>"]
+    for _ in range(3000):
+        page = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert plain_text(page).split("\n") == (PlainText(page).lines or [""]), page
+
+
+def test_unclosed_markup_takes_time_in_line_with_length(spark):
+    for piece in ("<p ", "<title ", "<!-- ", "<script>", '<p a="', "<", "</", "<!", "<p a= "):
+        page = "word " + piece * 1_000_000
+        assert plain_text(page).startswith("word")
+        rows = spark.createDataFrame([(1, "http://a.example", page[:3_000_000])], "page_id long, url string, html string")
+    assert derived_records(page_responses(rows)).count() == 2
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
