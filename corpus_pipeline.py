@@ -30,11 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the text where lines were removed.
     """
-    lines = without_repeated_lines(docs)
-    changed = F.col("n_removed") > 0
-    if "n_chars" in docs.columns:
-        lines = lines.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return lines.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")), F.lit(True).alias("_held")).alias("others")
+    lines = without_repeated_lines(docs.select("doc_id", "text", others))
+    changed, held = F.col("n_removed") > 0, {c: F.col(f"others.{c}") for c in docs.columns if c not in ("doc_id", "text")}
+    if "n_chars" in held:
+        held["n_chars"] = F.when(changed, F.length("text")).otherwise(held["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    columns = [held[c].alias(c) if c in held else c for c in docs.columns]
+    return lines.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
