@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from quercus.functions.columns import majority
 from quercus.functions.numbering import dense_number
+from quercus.sources.storage import new_scratch_path
 
 #: Trees up to this estimated size are sent to every executor; larger ones are joined by shuffle.
 BROADCAST_TREE_BYTES = 64 << 20
@@ -130,7 +131,14 @@ def _routing_steps(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("edge_value", F.struct("node_id", "edge_attr")))).alias("_kids"))
     )
     inner = nodes.filter(~F.col("is_leaf")).select(*g, "node_id", "depth", F.col("split_attr").alias("_split"))
-    return inner.join(kids, [*g, "node_id"], "left")
+    return _stored(inner.join(kids, [*g, "node_id"], "left"))
+
+
+def _stored(steps: DataFrame) -> DataFrame:
+    """Write the steps of a tree, so that its levels are read from storage and not each worked out anew."""
+    path = new_scratch_path(steps.sparkSession, "tree-steps")
+    steps.write.parquet(path)
+    return steps.sparkSession.read.schema(steps.schema).parquet(path)
 
 
 def route(rows: DataFrame, nodes: DataFrame, attrs: Column, group: Sequence[str] = (),
@@ -232,3 +240,36 @@ def unused_counts(routed: DataFrame, features: Sequence[str], group: Sequence[st
 def unused(features: Sequence[str]) -> Column:
     """The attributes, in header order, that did not decide a routed row's way."""
     return F.array_except(F.array(*[F.lit(f) for f in features]), F.col("used"))
+
+
+def share_out(rows: DataFrame, key: str, nodes: DataFrame, attrs: Column, sizes: DataFrame) -> DataFrame:
+    """The most likely label of each row, also where values are missing or unknown.
+
+    A row starts at the root with weight 1. Where its value of the split attribute leads to no child, it goes to all
+    children, its weight shared by their ``n`` in ``sizes``; if these are all 0 it stays. Weight counts for the label of the
+    node where it ends or, if that is NULL, for the nearest label above. Returns ``key``, ``label`` (the greatest
+    weight, compared rounded to 9 decimals, ties to the greatest label) and ``confidence``, its weight. Both are NULL where
+    no label has weight.
+    """
+    kids = (nodes.filter("depth > 0").select("node_id", "parent_id", "edge_value").join(sizes.select("node_id", "n"), "node_id", "left").groupBy(F.col("parent_id").alias("node_id"))
+            .agg(F.collect_list(F.struct("edge_value", "node_id", F.coalesce("n", F.lit(0)).alias("n"))).alias("_kids")))
+    steps = nodes.select("node_id", "depth", F.col("label").alias("_label"), F.col("split_attr").alias("_split")).join(kids, "node_id", "left")
+    steps = _stored(steps)
+    size = tree_bytes(nodes)
+    at = rows.select(key, attrs.alias("_attrs"), F.lit(0).cast(nodes.schema["node_id"].dataType).alias("node_id"),
+                     F.lit(1.0).alias("_weight"), F.lit(None).cast("string").alias("_above"))
+    for depth in range(max_depth_of(nodes) + 1):
+        here = at.join(_maybe_broadcast(steps.filter(F.col("depth") == depth).drop("depth"), size), "node_id", "left")
+        value = F.try_element_at(F.col("_attrs"), F.col("_split"))
+        here = here.withColumn("_known", F.filter("_kids", lambda k: k["edge_value"] == value))
+        total = F.aggregate("_kids", F.lit(0).cast("long"), lambda n, k: n + k["n"])
+        # one way down with all the weight, or all ways with their shares, or none
+        way = lambda node, part: F.struct(node.alias("node_id"), part.cast("double").alias("part"))
+        ways = (F.when(F.size("_known") > 0, F.transform("_known", lambda k: way(k["node_id"], F.lit(1))))
+                .when(total > 0, F.transform(F.filter("_kids", lambda k: k["n"] > 0), lambda k: way(k["node_id"], k["n"] / total)))
+                .otherwise(F.array(way(F.col("node_id"), F.lit(1)))))
+        at = here.select(key, "_attrs", "_weight", F.coalesce("_label", "_above").alias("_above"), F.explode(ways).alias("_way")).select(
+            key, "_attrs", "_way.node_id", (F.col("_weight") * F.col("_way.part")).alias("_weight"), "_above")
+    weights = at.groupBy(key, F.col("_above").alias("label")).agg(F.sum("_weight").alias("w"))
+    best = F.max(F.when(F.col("label").isNotNull(), F.struct(F.round("w", 9).alias("r"), "label", "w")))
+    return weights.groupBy(key).agg(best.alias("b")).select(key, "b.label", F.col("b.w").alias("confidence"))

@@ -24,10 +24,8 @@ Plan per level, all on Spark:
 3. Rows advance one edge with a join against the split nodes (broadcast while the frontier
    is small, a shuffle join beyond that) and rows in closed children are dropped.
 
-A few levels make up one pass: their plans build on each other and their nodes are written together.
-
 Equal rows are collapsed into a weight once, before the first level, so later levels cost in
-proportion to distinct attribute combinations rather than input rows. The nodes of every pass, and
+proportion to distinct attribute combinations rather than input rows. The nodes of every level, and
 the rows now and then, are written under a store folder and committed with a marker, which cuts the
 lineage, survives lost executors and lets an interrupted fit resume from its last level.
 
@@ -68,7 +66,7 @@ def id_type_for(branching: int, depth: int) -> T.DataType:
 
 @dataclass
 class LevelStore:
-    """Committed tables of one fit: ``level-DDD/nodes`` for each pass, named for the deepest level settled, and ``level-DDD/rows``."""
+    """Committed tables of one fit: ``level-DDD/nodes`` for each level and ``level-DDD/rows`` for some."""
 
     spark: SparkSession
     root: str
@@ -93,16 +91,15 @@ class LevelStore:
         return read_committed(self.spark, self.root, self._name(depth, "rows"))
 
     def write_nodes(self, depth: int, df: DataFrame) -> None:
-        """Commit the nodes of one pass, by depth and by whether they are open."""
+        """Commit the nodes of one level, by depth and by whether they are open."""
         self.node_schema = self.node_schema or df.schema
         write_committed(df, self.root, self._name(depth, "nodes"), partition_by=["depth", "is_open"])
 
     def _path(self, depth: int) -> str:
-        """Where the nodes of a level lie: in the first pass that ended there or below."""
-        end = min((d for d in self.levels("nodes") if d >= depth), default=None)
-        if end is None:
+        path = committed_path(self.spark, self.root, self._name(depth, "nodes"))
+        if path is None:
             raise ValueError(f"level {depth} of {self.root} is not committed")
-        return committed_path(self.spark, self.root, self._name(end, "nodes"))
+        return path
 
     def open_bytes(self, depth: int) -> int | None:
         """Size of the level's open nodes on storage, None when no node is open (no job runs)."""
@@ -272,54 +269,53 @@ def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int | Non
     )
 
 
-#: Levels that are settled in one pass, with a single write. Planning time grows fast with their number.
-PASS_LEVELS = 3
+#: Levels after which the rows are stored again.
+MATERIALIZE_EVERY = 3
 
 
-def grow_trees(store: LevelStore, rows: DataFrame, feature_domains: DataFrame, groups: DataFrame, width: int, branching: int,
+def grow_trees(store: LevelStore, rows: DataFrame, feature_domains: DataFrame, groups: DataFrame,
                *, id_type: T.DataType = LONG_ID, max_depth: int | None = None, level_budget: int | None = None,
-               pass_levels: int = PASS_LEVELS) -> DataFrame | None:
+               materialize_every: int = MATERIALIZE_EVERY) -> DataFrame | None:
     """Grow every group's tree to completion, resuming from the store's last committed level.
 
     ``rows``: ``_g, vals array<int>, label string, weight bigint, unused array<int>`` (NULL-free, encoded,
     ``unused`` the attributes available at the root). They are read more than once, so they should come from a stored table.
     ``feature_domains``: ``[_g,] attr_idx, attr, values array<string>`` (declared values in
     order); without ``_g`` the domains are shared by every group. They are small and broadcast.
-    ``groups``: ``_g, branching bigint, unused array<int>``. ``width`` and ``branching`` are the greatest
-    number of attributes and of declared values of any group.
+    ``groups``: ``_g, branching bigint, unused array<int>``.
     Returns the node table with ``_g``, ``path`` and ``ordinal`` alongside the node columns.
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
 
-    A pass settles ``pass_levels`` levels, which are complete once their node table is committed. The
-    rows are then written too, which cuts the lineage; a resumed fit starts from both. Whether a frontier
-    is empty, and whether it is small enough to broadcast, is read from the size of its folder, without a Spark job;
-    within a pass the size is bounded by that of the last frontier and the number of declared values.
+    A level is complete once its node table is committed. Rows stay persisted from one level to the next
+    and are written every ``materialize_every`` levels, which cuts the lineage; a resumed fit rebuilds them from the
+    last written rows through the committed node tables. Whether a frontier is empty, and whether it is small
+    enough to broadcast, is read from the size of its folder, without a Spark job. Levels are not chained into
+    one plan: rows and nodes depend on each other, so such a plan doubles with every level.
     """
     if not store.levels("nodes"):
         root_rows = rows.withColumn("node_id", F.lit(0).cast(id_type))
         store.write_nodes(0, _root_nodes(root_rows, groups, id_type, max_depth))
     first = depth = store.levels("nodes")[-1]
-    level_rows = _rebuild_rows(store, rows, depth, id_type)
-    while (size := store.open_bytes(depth)) is not None:
-        levels = min(pass_levels, width - depth, *([] if level_budget is None else [level_budget - depth + first]))
-        if not levels:
-            return None
-        frontier, grown, cached = store.read_nodes(depth).filter("is_open"), [], []
-        for _ in range(levels):
+    level_rows, cached = _rebuild_rows(store, rows, depth, id_type), []
+    try:
+        while (size := store.open_bytes(depth)) is not None:
+            if level_budget is not None and depth - first >= level_budget:
+                return None
             cached.append(level_rows := level_rows.persist(StorageLevel.MEMORY_AND_DISK))
             counts = level_counts(level_rows).repartition("_g", "node_id")
-            grown.append(_grow_level(frontier, counts, feature_domains, id_type, max_depth, size).persist(StorageLevel.MEMORY_AND_DISK))
-            level_rows, frontier = _advance_rows(level_rows, grown[-1], size, id_type), grown[-1].filter("is_open")
-            size *= branching
-        depth += levels
-        try:
-            store.write_nodes(depth, reduce(DataFrame.unionByName, grown))
+            frontier = store.read_nodes(depth).filter("is_open")
+            depth += 1
+            store.write_nodes(depth, _grow_level(frontier, counts, feature_domains, id_type, max_depth, size))
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
             if store.open_bytes(depth) is not None:
-                level_rows = store.write_rows(depth, level_rows)
-        finally:
-            for df in cached + grown:
-                df.unpersist()
+                level_rows = _advance_rows(level_rows, store.read_nodes(depth), size, id_type)
+                if depth % materialize_every == 0:
+                    level_rows = store.write_rows(depth, level_rows)
+    finally:
+        for df in cached:
+            df.unpersist()
     return assemble_nodes(store)
 
 

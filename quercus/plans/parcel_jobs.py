@@ -397,6 +397,14 @@ def score_requests_with_tree(spark: SparkSession, base: str, out: str | None = N
     return spark.read.parquet(f"{folder}/predictions")
 
 
+def score_incomplete_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Label every score request with the stored tree, also those with missing or unknown values, and say how sure the label is.
+
+    Where a value leads nowhere, the request is shared among all branches by the training parcels that took them.
+    """
+    return TO.share_out(_t(spark, base, "score_requests"), "request_id", stored_tree(spark, base), TO.attr_map(P.ATTRIBUTES), node_majority_label(spark, base))
+
+
 def render_tree_report(spark: SparkSession, base: str, out: str | None = None, branching: int = STORED_BRANCHING) -> DataFrame:
     """Report lines of the stored tree, also stored as ``report.txt`` in the latest version below ``out``."""
     lines = TO.render_report(stored_tree(spark, base), branching=branching)

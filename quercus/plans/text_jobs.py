@@ -201,7 +201,7 @@ def _clean_fit(spark: SparkSession, base: str) -> tuple[DataFrame, dict[int, Sch
     return fit_text_datasets(spark, lines, schemas), schemas, lines
 
 
-def _attribute_names(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
+def attribute_names(spark: SparkSession, schemas: dict[int, Schema]) -> DataFrame:
     """One row per header: its attribute names in order."""
     return spark.createDataFrame([(ds, list(sc.features)) for ds, sc in schemas.items()], "dataset_id bigint, names array<string>")
 
@@ -209,7 +209,7 @@ def _attribute_names(spark: SparkSession, schemas: dict[int, Schema]) -> DataFra
 def text_dataset_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per clean dataset: how many of its own lines its tree labels correctly."""
     nodes, schemas, lines = _clean_fit(spark, base)
-    named = lines.join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id")
+    named = lines.join(F.broadcast(attribute_names(spark, schemas)), "dataset_id")
     scored = TO.predict(named, nodes, F.map_from_arrays("names", "vals"), ["dataset_id"])
     right = F.when(F.col("predicted") == F.col("label"), F.col("weight")).otherwise(0)
     acc = scored.groupBy("dataset_id").agg(F.sum("weight").alias("n_lines"), F.sum(right).alias("n_correct"))
@@ -255,7 +255,7 @@ def predict_text_dataset_lines(spark: SparkSession, base: str, out: str | None =
         grown.write.parquet(f"{folder}/nodes")
         nodes = spark.read.parquet(f"{folder}/nodes")
         lines = (D.first_loads(_t(spark, base, "new_lines")).select("dataset_id", "file_name", "line_no", split_fields("line").alias("fields"))
-                 .join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id", "left"))
+                 .join(F.broadcast(attribute_names(spark, schemas)), "dataset_id", "left"))
         values = F.map_from_arrays("names", F.transform("names", lambda _, i: F.get("fields", i)))
         scored = TO.predict(lines, nodes, values, ["dataset_id"])
         (scored.select(F.col("dataset_id").cast("long"), "file_name", F.col("line_no").cast("long"), "predicted", F.col("leaf_depth").cast("int").alias("depth"))
@@ -272,7 +272,7 @@ def prune_text_dataset_trees(spark: SparkSession, base: str, out: str | None = N
     """
     lines, schemas = folded_lines(spark, base, (F.col("line_no") % 5 == 0).cast("int"))
     grown = fit_text_datasets(spark, lines.filter("fold = 0"), schemas)
-    held = lines.filter("fold = 1").join(F.broadcast(_attribute_names(spark, schemas)), "dataset_id")
+    held = lines.filter("fold = 1").join(F.broadcast(attribute_names(spark, schemas)), "dataset_id")
     pruned = prune(grown, held, F.map_from_arrays("names", "vals"), ["dataset_id"], weight="weight")
     with new_version(spark, out or new_scratch_path(spark, "pruned-trees")) as folder:
         pruned.write.parquet(f"{folder}/nodes")
