@@ -18,7 +18,7 @@ from quercus.sources.storage import new_scratch_path
 
 
 def dense_number(df: DataFrame, order_cols: Sequence[str], name: str = "line_no",
-                 restart_by: Sequence[str] = ()) -> DataFrame:
+                 restart_by: Sequence[str] = (), number_type: str = "int") -> DataFrame:
     """Add ``name``: the 1-based rank of each row under ``order_cols`` (which must be unique).
 
     With ``restart_by``, numbering restarts at 1 for each value of those columns; they are
@@ -47,4 +47,4 @@ def dense_number(df: DataFrame, order_cols: Sequence[str], name: str = "line_no"
         numbered = numbered.join(firsts, list(restart_by)).withColumn(
             "_rank", F.col("_rank") - F.col("_first") + F.lit(1)
         ).drop("_first")
-    return numbered.withColumn(name, F.col("_rank").cast("int")).drop("_mid", "_pid", "_cnt", "_off", "_rank")
+    return numbered.withColumn(name, F.col("_rank").cast(number_type)).drop("_mid", "_pid", "_cnt", "_off", "_rank")

@@ -4,7 +4,8 @@ A tree is a node table (``node_id, parent_id, depth, edge_attr, edge_value, spli
 is_leaf, label``), optionally with a group key when several trees are stored together.
 Rows are routed level by level: at each depth, rows sitting at an inner node look up the child
 whose ``edge_value`` equals their value of the node's ``split_attr`` (exact match). Each level
-is one broadcast hash join against that depth's inner nodes, so routing adds no shuffle.
+is one hash join of node and value with that depth's edges. The edges of a level are broadcast while they are small, so only
+the levels of a very large tree that are large themselves shuffle the rows, which are spread over many nodes by then.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from quercus.functions.columns import majority
 from quercus.functions.numbering import dense_number
 from quercus.sources.storage import new_scratch_path
 
-#: Trees up to this estimated size are sent to every executor; larger ones are joined by shuffle.
+#: Levels up to this estimated size are sent to every executor; larger ones are joined by shuffle.
 BROADCAST_TREE_BYTES = 64 << 20
 
 
@@ -122,16 +123,16 @@ def leaf_rules(nodes: DataFrame, group: Sequence[str] = (), branching: int | Non
     return out.filter("is_leaf").select(*g, "node_id", F.array_join("tests", " AND ").alias("rule"), "label", "depth")
 
 
-def _routing_steps(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per inner node: its depth, split attribute and a map from edge value to child."""
-    g = _keys(group)
-    kids = (
-        nodes.filter((F.col("depth") > 0) & F.col("edge_value").isNotNull())
-        .groupBy(*g, F.col("parent_id").alias("node_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("edge_value", F.struct("node_id", "edge_attr")))).alias("_kids"))
-    )
-    inner = nodes.filter(~F.col("is_leaf")).select(*g, "node_id", "depth", F.col("split_attr").alias("_split"))
-    return _stored(inner.join(kids, [*g, "node_id"], "left"))
+def _edges(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The edges of a tree: from which node and value to which child, with what the child does."""
+    return _stored(nodes.filter((F.col("depth") > 0) & F.col("edge_value").isNotNull()).select(
+        *group, F.col("parent_id").alias("node_id"), F.col("edge_value").alias("_value"), "depth", F.col("node_id").alias("_kid"),
+        F.col("edge_attr").alias("_edge"), *_at_node("_kid_split", "_kid_label")))
+
+
+def _at_node(split: str, label: str) -> list[Column]:
+    """The attribute that an inner node asks for, and the label that a leaf gives."""
+    return [F.when(~F.col("is_leaf"), F.col("split_attr")).alias(split), F.when(F.col("is_leaf"), F.col("label")).alias(label)]
 
 
 def _stored(steps: DataFrame) -> DataFrame:
@@ -149,28 +150,35 @@ def route(rows: DataFrame, nodes: DataFrame, attrs: Column, group: Sequence[str]
     ``visited``, also adds ``visited``: every node the row reached, the stopping node included,
     and ``used``: the attributes that the edges on its way name.
     """
+    return _walk(rows, nodes, attrs, group, visited).drop("_label")
+
+
+def _walk(rows: DataFrame, nodes: DataFrame, attrs: Column, group: Sequence[str], visited: bool = False) -> DataFrame:
+    """``route``, with the label of the leaf as ``_label``."""
     g = _keys(group)
-    steps = _routing_steps(nodes, g)
-    depth, size = steps.agg(F.max("depth")).collect()[0][0], tree_bytes(nodes)
-    id_type = nodes.schema["node_id"].dataType
-    cur = rows.withColumn("_attrs", attrs).withColumn("node_id", F.lit(0).cast(id_type)).withColumn("leaf_depth", F.lit(0))
+    edges = _edges(nodes, g)
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c in ("_value", "_edge", "_kid_split", "_kid_label")]
+    sizes = dict(edges.groupBy("depth").agg(F.sum(F.lit(100) + sum(text[1:], text[0]))).collect())
+    roots = nodes.filter(F.col("depth") == 0).select(*g, "node_id", *_at_node("_split", "_label"))
+    cur = (rows.withColumn("_attrs", attrs).withColumn("node_id", F.lit(0).cast(nodes.schema["node_id"].dataType))
+           .join(roots if g else F.broadcast(roots), [*g, "node_id"], "left").withColumn("leaf_depth", F.lit(0)))
     if visited:
         cur = cur.withColumn("visited", F.array(F.col("node_id"))).withColumn("used", F.array().cast("array<string>"))
-    for d in range(0, (depth if depth is not None else -1) + 1):
-        step = steps.filter(F.col("depth") == d).drop("depth")
-        step = _maybe_broadcast(step, size)
-        cur = cur.join(step, [*g, "node_id"], "left")
-        cur = cur.withColumn("_kid", F.try_element_at(F.col("_kids"), F.try_element_at(F.col("_attrs"), F.col("_split"))))
-        at_inner = F.col("_split").isNotNull()
-        cur = cur.withColumn("_next", F.when(at_inner, F.col("_kid.node_id")).otherwise(F.col("node_id")))
+    for depth in range(1, max(sizes, default=0) + 1):
+        level = _maybe_broadcast(edges.filter(F.col("depth") == depth).drop("depth"), sizes.get(depth, 0))
+        cur = cur.withColumn("_value", F.try_element_at("_attrs", F.col("_split"))).join(level, [*g, "node_id", "_value"], "left")
+        asked, moved = F.col("_split").isNotNull(), F.col("_kid").isNotNull()
+        new = {"node_id": F.when(asked, F.col("_kid")).otherwise(F.col("node_id")),
+               "leaf_depth": F.when(asked, F.when(moved, F.lit(depth))).otherwise(F.col("leaf_depth")),
+               "_split": F.col("_kid_split"),
+               "_label": F.when(asked, F.col("_kid_label")).otherwise(F.col("_label"))}
         if visited:
-            moves = at_inner & F.col("_next").isNotNull()
-            cur = cur.withColumn("visited", F.when(moves, F.array_append("visited", F.col("_next"))).otherwise(F.col("visited")))
-            cur = cur.withColumn("used", F.when(moves, F.array_append("used", F.col("_kid.edge_attr"))).otherwise(F.col("used")))
-        cur = cur.withColumn(
-            "leaf_depth", F.when(at_inner, F.when(F.col("_next").isNotNull(), F.lit(d + 1))).otherwise(F.col("leaf_depth"))
-        ).withColumn("node_id", F.col("_next")).drop("_kids", "_kid", "_split", "_next")
-    return cur.drop("_attrs")
+            new["visited"] = F.when(moved, F.array_append("visited", F.col("_kid"))).otherwise(F.col("visited"))
+            new["used"] = F.when(moved, F.array_append("used", F.col("_edge"))).otherwise(F.col("used"))
+        cur = cur.withColumns(new).drop("_value", "_kid", "_edge", "_kid_split", "_kid_label")
+    # an inner node without children leads nowhere
+    stuck = F.col("_split").isNotNull()
+    return cur.withColumns({c: F.when(~stuck, F.col(c)) for c in ("node_id", "leaf_depth")}).drop("_attrs", "_split")
 
 
 def attr_map(names: Sequence[str]) -> Column:
@@ -186,10 +194,8 @@ def predict(rows: DataFrame, nodes: DataFrame, attrs: Column | Sequence[str], gr
 
     ``attrs`` names the attribute columns, or is a map from attribute name to value.
     """
-    g = _keys(group)
-    routed = route(rows, nodes, attrs if isinstance(attrs, Column) else attr_map(attrs), g)
-    labels = nodes.filter("is_leaf").select(*g, "node_id", F.col("label").alias("predicted"))
-    return routed.join(_maybe_broadcast(labels, tree_bytes(nodes)), [*g, "node_id"], "left")
+    routed = _walk(rows, nodes, attrs if isinstance(attrs, Column) else attr_map(attrs), group)
+    return routed.withColumnRenamed("_label", "predicted")
 
 
 def node_class_distribution(rows: DataFrame, nodes: DataFrame, names: Sequence[str], label: str = "label",

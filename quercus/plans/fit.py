@@ -2,7 +2,8 @@
 
 ``fit_tree`` takes a DataFrame, the feature columns in order, the label column and,
 optionally, the declared domains. Without declared domains they are derived as the sorted
-distinct values of the *whole* table, so every node still gets a child per value seen anywhere.
+distinct values of the *whole* table, so every node still gets a child per value seen anywhere. Columns
+may have millions of values: these stay in a stored table, with which the rows are joined.
 A NULL or undeclared cell makes the fit fail with a sample of the offending rows.
 
 ``by`` grows one tree per value of a column in the same passes, and ``used`` removes attributes
@@ -11,14 +12,20 @@ from the start (they still count for numbering and attribute order).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quercus.functions.numbering import dense_number
 from quercus.plans.learner import LevelStore, grow_trees, id_type_for
 from quercus.sources.schema_text import Schema
+from quercus.sources.storage import committed_path, write_committed
+
+#: Derived values, over all columns, up to which they are fetched and written into the plan.
+PLAN_VALUES = 10_000
+
 
 class InvalidTrainingData(ValueError):
     """Raised when training rows hold NULL or undeclared values."""
@@ -37,19 +44,18 @@ def collapse_rows(df: DataFrame, features: Sequence[str], label: str, by: str |
     return base.groupBy("_g", *features, "label").agg(F.sum("_w").alias("weight"))
 
 
-def derive_domains(df: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted (binary order) distinct non-NULL values of each column over the whole table.
+def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct non-NULL values of the columns: ``attr_idx`` (place in ``columns``) and ``value``."""
+    cells = F.array(*[F.struct(F.lit(i).alias("attr_idx"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)])
+    return df.select(F.inline(cells)).filter(F.col("value").isNotNull()).distinct()
 
-    Only the distinct values reach the driver.
-    """
-    cells = df.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f).cast("string").alias("v")) for i, f in enumerate(features)])).alias("c")
-    ).select("c.i", "c.v").filter(F.col("v").isNotNull()).distinct()
-    rows = cells.collect()
-    out: dict[str, list[str]] = {f: [] for f in features}
-    for r in rows:
-        out[features[r["i"]]].append(r["v"])
-    return {f: sorted(v, key=_binary_key) for f, v in out.items()}
+
+def _domains(values: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Values of each column in binary order, as lists on the driver."""
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for i, value in values.collect():
+        out[columns[i]].append(value)
+    return {c: sorted(v, key=_binary_key) for c, v in out.items()}
 
 
 def _binary_key(value: str) -> bytes:
@@ -62,28 +68,37 @@ def _ordinal(col: str, domain: Sequence[str]):
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def _check(collapsed: DataFrame, schema: Schema) -> None:
-    bad = None
-    for f, d in zip(schema.features, schema.domains):
-        c = ~F.coalesce(F.col(f).isin(list(d)), F.lit(False))
-        bad = c if bad is None else bad | c
-    c = ~F.coalesce(F.col("label").isin(list(schema.classes)), F.lit(False))
-    bad = c if bad is None else bad | c
-    shown = F.to_json(F.struct(*schema.features, "label"), {"ignoreNullFields": "false"})
-    rows, example = collapsed.filter(bad).agg(F.sum("weight"), F.min(shown)).first()
-    if rows:
-        raise InvalidTrainingData(f"{rows} training rows hold NULL or undeclared values, for example: {example}")
+def _check(rows: DataFrame, features: Sequence[str], classes: Sequence[str] | None) -> None:
+    """Fail if a row has no ordinal for a value, or a label that is NULL or not among the ``classes``."""
+    known = F.col("label").isNotNull() if classes is None else F.coalesce(F.col("label").isin(list(classes)), F.lit(False))
+    shown = F.to_json(F.struct(*features, "label"), {"ignoreNullFields": "false"})
+    n, example = rows.filter(F.exists("vals", F.isnull) | ~known).agg(F.sum("weight"), F.min(shown)).first()
+    if n:
+        raise InvalidTrainingData(f"{n} training rows hold NULL or undeclared values, for example: {example}")
 
 
-def schema_from(df: DataFrame, features: Sequence[str], label: str,
-                domains: dict[str, Sequence[str]] | None, classes: Sequence[str] | None) -> Schema:
-    if domains is None:
-        derived = derive_domains(df, [*features, label])
-        domains = {f: derived[f] for f in features}
-        classes = classes if classes is not None else derived[label]
-    elif classes is None:
-        classes = derive_domains(df, [label])[label]
-    return Schema(tuple(features), tuple(tuple(domains[f]) for f in features), tuple(classes))
+def encode_by_schema(collapsed: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``vals``, the ordinals of their values, and the domains, where both fit into the plan."""
+    rows = collapsed.withColumn("vals", F.array(*[_ordinal(f, d) for f, d in zip(schema.features, schema.domains)]))
+    domains = collapsed.sparkSession.createDataFrame(
+        [(i, f, list(d)) for i, (f, d) in enumerate(zip(schema.features, schema.domains))],
+        "attr_idx int, attr string, values array<string>")
+    return rows, F.broadcast(domains)
+
+
+def encode_by_table(collapsed: DataFrame, features: Sequence[str], ordinals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same by joins with ``ordinals`` (``attr_idx``, ``value``, ``ordinal``), for columns of any number of values.
+
+    Each column is one join, which Spark broadcasts where the table is small.
+    """
+    rows = collapsed
+    for i, f in enumerate(features):
+        own = ordinals.filter(F.col("attr_idx") == i).select(F.col("value").alias(f), F.col("ordinal").alias(f"_ordinal_{i}"))
+        rows = rows.join(own, f, "left")
+    rows = rows.withColumn("vals", F.array(*[f"_ordinal_{i}" for i in range(len(features))]))
+    listed = F.array_sort(F.collect_list(F.struct("ordinal", "value")))
+    domains = ordinals.filter(F.col("attr_idx") < len(features)).groupBy("attr_idx").agg(F.transform(listed, lambda v: v["value"]).alias("values"))
+    return rows, domains.withColumn("attr", F.element_at(F.array(*map(F.lit, features)), F.col("attr_idx") + 1))
 
 
 def fit_tree(df: DataFrame, features: Sequence[str], label: str,
@@ -104,24 +119,27 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
     store = store or LevelStore.fresh(spark)
     resuming = bool(store.levels("nodes"))
     features = list(features)
-    if resuming:
-        collapsed = store.spark.read.parquet(_committed_input(store))
+    collapsed = _kept(store, "input", lambda: collapse_rows(df, features, label, by, weight))
+    wanted = [*(features if domains is None else []), *(["label"] if classes is None else [])]
+    values = _kept(store, "values", lambda: distinct_values(collapsed, wanted)) if wanted else None
+    if domains is None and values.count() > PLAN_VALUES:
+        ordinals = _kept(store, "ordinals", lambda: dense_number(values, ["value"], "place", restart_by=["attr_idx"]).select(
+            "attr_idx", "value", (F.col("place") - 1).alias("ordinal")))
+        rows, fdom = encode_by_table(collapsed, features, ordinals)
+        largest = max(ordinals.agg(F.max("ordinal")).first()[0] + 1, len(classes or ()))
     else:
-        collapsed = _write_input(store, collapse_rows(df, features, label, by, weight))
-    schema = schema_from(collapsed, features, "label", domains, classes)
-    unused = [i for i, f in enumerate(features) if f not in set(used)]
-    B = branching or schema.branching
-    depth_bound = len(unused) if max_depth is None else min(len(unused), max_depth)
-    id_type = id_type_for(B, depth_bound)
+        derived = _domains(values, wanted) if wanted else {}
+        classes = derived["label"] if classes is None else classes
+        schema = Schema(tuple(features), tuple(tuple((domains or derived)[f]) for f in features), tuple(classes))
+        rows, fdom = encode_by_schema(collapsed, schema)
+        largest = schema.branching
     if not resuming:
-        _check(collapsed, schema)
+        _check(rows, features, classes)
+    unused = [i for i, f in enumerate(features) if f not in set(used)]
+    B = branching or largest
+    id_type = id_type_for(B, len(unused) if max_depth is None else min(len(unused), max_depth))
     available = F.array(*[F.lit(i) for i in unused]).cast(T.ArrayType(T.IntegerType()))
-    rows = collapsed.select(
-        "_g", F.array(*[_ordinal(f, d) for f, d in zip(schema.features, schema.domains)]).alias("vals"), "label", "weight", available.alias("unused"))
-    fdom = spark.createDataFrame(
-        [(i, f, list(d)) for i, (f, d) in enumerate(zip(schema.features, schema.domains))],
-        "attr_idx int, attr string, values array<string>",
-    )
+    rows = rows.select("_g", "vals", "label", "weight", available.alias("unused"))
     if by:
         groups = collapsed.select("_g").distinct()
     else:
@@ -133,22 +151,12 @@ def fit_tree(df: DataFrame, features: Sequence[str], label: str,
     return nodes.withColumnRenamed("_g", by) if by else nodes.drop("_g")
 
 
-def _write_input(store: LevelStore, collapsed: DataFrame) -> DataFrame:
-    from quercus.sources.storage import write_committed
-
-    path = write_committed(collapsed, store.root, "input")
+def _kept(store: LevelStore, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """A table of the store, made first if it is not there yet."""
+    path = committed_path(store.spark, store.root, name) or write_committed(make(), store.root, name)
     return store.spark.read.parquet(path)
 
 
-def _committed_input(store: LevelStore) -> str:
-    from quercus.sources.storage import committed_path
-
-    path = committed_path(store.spark, store.root, "input")
-    if path is None:
-        raise ValueError(f"store {store.root} has levels but no input")
-    return path
-
-
 def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int, Schema], *,
                       store: LevelStore | None = None, max_depth: int | None = None) -> DataFrame:
     """One tree per dataset of validated text lines, each with its own header's domains.
@@ -171,5 +179,5 @@ def fit_text_datasets(spark: SparkSession, valid: DataFrame, schemas: dict[int,
     )
     rows = (valid.withColumn("_g", F.col("dataset_id").cast("long")).join(F.broadcast(groups.select("_g", "unused")), "_g")
             .groupBy("_g", F.col("ords").alias("vals"), "label", "unused").agg(F.sum("weight").alias("weight")))
-    nodes = grow_trees(store, rows, fdom, F.broadcast(groups), id_type=id_type, max_depth=max_depth)
+    nodes = grow_trees(store, rows, F.broadcast(fdom), F.broadcast(groups), id_type=id_type, max_depth=max_depth)
     return nodes.withColumnRenamed("_g", "dataset_id")

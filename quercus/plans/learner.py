@@ -11,7 +11,8 @@ Rules:
 - A split makes one child per *declared* value, in domain order, rows or not.
 - Node ids: root 0, child ``parent * B + ordinal + 1`` with ``B`` the largest declared domain
   (class domain included). Ids use ``bigint`` and switch to ``decimal(38,0)`` when the deepest
-  possible id would overflow it.
+  possible id would overflow it. Where even 38 digits are too few, as with many attributes of many
+  values, the nodes that exist are counted instead: level by level, in path order, from the root's 0.
 
 Plan per level, all on Spark:
 
@@ -45,6 +46,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quercus.functions.columns import majority, xlog2x
+from quercus.functions.numbering import dense_number
 from quercus.sources.storage import committed_path, content_bytes, list_names, new_scratch_path, read_committed, write_committed
 
 LONG_ID = T.LongType()
@@ -54,14 +56,12 @@ BROADCAST_BYTES_LIMIT = 16 * 1024 * 1024
 NODE_COLUMNS = ["node_id", "parent_id", "depth", "edge_attr", "edge_value", "split_attr", "is_leaf", "label", "n"]
 
 
-def id_type_for(branching: int, depth: int) -> T.DataType:
-    """``bigint`` when every id down to ``depth`` fits, else ``decimal(38,0)``."""
+def id_type_for(branching: int, depth: int) -> T.DataType | None:
+    """``bigint`` when every id down to ``depth`` fits, else ``decimal(38,0)``; None when 38 digits are too few."""
     largest = sum(branching ** i for i in range(depth + 1))
     if largest < 2 ** 63:
         return LONG_ID
-    if largest < 10 ** 38:
-        return WIDE_ID
-    raise ValueError(f"node ids of a {depth}-level tree with {branching} branches exceed 38 digits")
+    return WIDE_ID if largest < 10 ** 38 else None
 
 
 @dataclass
@@ -149,7 +149,7 @@ def _root_nodes(rows: DataFrame, groups: DataFrame, id_type: T.DataType, max_dep
         F.coalesce(F.col("n_classes"), F.lit(0)).cast("int").alias("n_classes"),
         F.col("unused"),
         F.col("branching").cast("long").alias("branching"),
-        F.array().cast(T.ArrayType(T.IntegerType())).alias("open_ords"),
+        F.array().cast("array<boolean>").alias("open_kids"),
     ).withColumn("is_open", _open_flag(F.col("n_classes"), F.col("unused"), F.col("depth"), max_depth))
 
 
@@ -161,10 +161,6 @@ def level_counts(rows: DataFrame) -> DataFrame:
     ).agg(F.sum("weight").alias("n"))
 
 
-def _child_id(ordinal: str) -> Column:
-    return F.col("node_id") * F.col("branching") + F.col(ordinal) + 1
-
-
 def attribute_scores(counts: DataFrame, keys: list[str], attr: str = "attr_idx", value: str = "ord") -> DataFrame:
     """Per ``keys`` and attribute: ``n``, ``score = sum_v (n_v log2 n_v - sum_c n_vc log2 n_vc)``
     (``N`` times the conditional class entropy) and ``cond_entropy = score / n``."""
@@ -184,18 +180,19 @@ def best_attribute(scores: DataFrame, keys: list[str], attr: str = "attr_idx") -
     return best.select(*keys, F.col("b.a").alias(attr), F.col("b.ce").alias("cond_entropy"))
 
 
-def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFrame, id_type: T.DataType,
+def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFrame, id_type: T.DataType | None,
                 max_depth: int | None, open_bytes: int | None) -> DataFrame:
     """Children of every frontier node, with class totals taken from the parent's counts.
 
     ``counts`` is the level's contingency table, hash-partitioned by node. Three chained
     aggregations on the node key then stay inside that partitioning with no join and no
-    further exchange: per value (class totals, majority), per attribute (score and an
-    ``ordinal -> totals`` map) and per node (the best attribute by rounded conditional
-    entropy then index, and that attribute's map via ``min_by``). Each node then explodes
-    the declared values of its split attribute (a small broadcast table of domain arrays),
-    so unseen values still get a child. A node's counts are bounded by its declared domains
-    times the classes, so one node per task is never too much.
+    further exchange: per value (class totals, majority), per attribute (score and the
+    values seen with their totals) and per node (the best attribute by rounded conditional
+    entropy then index, and that attribute's values via ``min_by``). Declared values that were not
+    seen are added from the attribute's domain, so they still get a child. This takes time in
+    proportion to the number of values. A node's counts are bounded by its declared domains
+    times the classes, so one node per task is never too much. The first child of a node tells in ``open_kids``
+    which of its children are open.
     """
     node = ["_g", "node_id"]
     per_value = counts.groupBy(*node, "attr_idx", "ord").agg(
@@ -207,9 +204,7 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
     per_attr = per_value.groupBy(*node, "attr_idx").agg(
         F.sum("n_v").alias("n"),
         F.sum(xlog2x("n_v") - F.col("s_v")).alias("score"),
-        F.map_from_entries(
-            F.collect_list(F.struct("ord", F.struct(F.col("n_v").alias("n"), "label", "n_classes")))
-        ).alias("seen"),
+        F.collect_list(F.struct("ord", F.col("n_v").alias("n"), "label", "n_classes")).alias("seen"),
     )
     key = F.struct(F.round(F.col("score") / F.col("n").cast("double"), 9).alias("k"), F.col("attr_idx").alias("a"))
     decided = per_attr.groupBy(*node).agg(F.min(key)["a"].alias("split_idx"), F.min_by("seen", key).alias("seen"))
@@ -218,53 +213,64 @@ def _grow_level(frontier: DataFrame, counts: DataFrame, feature_domains: DataFra
     dom = feature_domains.select(
         *([] if shared else ["_g"]), F.col("attr_idx").alias("split_idx"), F.col("attr").alias("edge_attr"), "values"
     )
-    dom_keys = ["split_idx"] if shared else ["_g", "split_idx"]
-    kids = decided.join(parents, node).join(F.broadcast(dom), dom_keys)
+    kids = decided.join(parents, node).join(dom, ["split_idx"] if shared else ["_g", "split_idx"])
+    unseen = F.array_except(F.sequence(F.lit(0), F.size("values") - 1), F.transform("seen", lambda k: k["ord"]))
+    empty = F.transform(unseen, lambda o: F.struct(
+        o.alias("ord"), F.lit(0).cast("long").alias("n"), F.lit(None).cast("string").alias("label"), F.lit(0).alias("n_classes")))
+    kids = kids.withColumn("all", F.array_sort(F.concat("seen", empty)))
     can_open = F.size("unused") > 1
     if max_depth is not None:
         can_open = can_open & (F.col("depth") + 1 < F.lit(max_depth))
-    open_ords = F.array_sort(F.map_keys(F.map_filter("seen", lambda k, v: v["n_classes"] > 1)))
-    kids = kids.withColumn(
-        "open_ords", F.when(can_open, open_ords).otherwise(F.array().cast(T.ArrayType(T.IntegerType())))
-    )
-    kids = kids.select("*", F.posexplode("values").alias("ordinal", "edge_value"))
-    stats = F.element_at(F.col("seen"), F.col("ordinal"))
-    depth = F.col("depth") + 1
-    unused = F.array_remove("unused", F.col("split_idx"))
+    open_kids = F.when(can_open, F.transform("all", lambda k: k["n_classes"] > 1))
+    kids = kids.withColumn("open_kids", open_kids)
+    child = F.transform("all", lambda k: F.struct(
+        k.alias("stats"), F.element_at("values", k["ord"] + 1).alias("edge_value"), F.when(k["ord"] == 0, F.col("open_kids")).alias("open_kids")))
+    kids = kids.select(
+        "_g", F.col("node_id").alias("parent_id"), (F.col("depth") + 1).alias("depth"), "path", "split_idx", "edge_attr", "branching",
+        F.array_remove("unused", F.col("split_idx")).alias("unused"), F.explode(child).alias("kid"))
+    ordinal = F.col("kid.stats.ord")
+    node_id = F.lit(None).cast(LONG_ID) if id_type is None else (F.col("parent_id") * F.col("branching") + ordinal + 1).cast(id_type)
     kids = kids.select(
         "_g",
-        _child_id("ordinal").cast(id_type).alias("node_id"),
-        F.col("node_id").cast(id_type).alias("parent_id"),
-        depth.alias("depth"),
-        F.array_append("path", F.col("ordinal")).alias("path"),
-        F.col("ordinal").cast("int").alias("ordinal"),
+        node_id.alias("node_id"),
+        F.col("parent_id").cast(id_type or LONG_ID).alias("parent_id"),
+        "depth",
+        F.array_append("path", ordinal).alias("path"),
+        ordinal.cast("int").alias("ordinal"),
         F.col("split_idx").alias("edge_attr_idx"),
         "edge_attr",
-        "edge_value",
-        stats["label"].alias("label"),
-        F.coalesce(stats["n"], F.lit(0)).cast("long").alias("n"),
-        F.coalesce(stats["n_classes"], F.lit(0)).cast("int").alias("n_classes"),
-        unused.alias("unused"),
+        "kid.edge_value",
+        "kid.stats.label",
+        "kid.stats.n",
+        "kid.stats.n_classes",
+        "unused",
         "branching",
-        "open_ords",
+        F.coalesce("kid.open_kids", F.array().cast("array<boolean>")).alias("open_kids"),
     )
     return kids.withColumn("is_open", _open_flag(F.col("n_classes"), F.col("unused"), F.col("depth"), max_depth))
 
 
-def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int | None, id_type: T.DataType) -> DataFrame:
+def _count_on(children: DataFrame, above: DataFrame) -> DataFrame:
+    """Number the children in path order, from each tree's greatest number in the level above on."""
+    last = above.groupBy("_g").agg(F.max("node_id").alias("_last"))
+    ranked = dense_number(children, ["parent_id", "ordinal"], "_place", restart_by=["_g"], number_type="long")
+    return ranked.join(last, "_g").withColumn("node_id", F.col("_last") + F.col("_place")).select(children.columns)
+
+
+def _advance_rows(rows: DataFrame, children: DataFrame, parents_bytes: int | None) -> DataFrame:
     """Move each row one edge down and keep it only if its child is still open.
 
-    Every child carries its parent's split attribute and the ordinals of the open children, so the first
-    children say it all and nothing is aggregated. They are broadcast when the parents' size is
+    The first child of a node carries the node's split attribute and which of the children are open. Children are
+    numbered in a row, so it says it all and nothing is aggregated. First children are broadcast when the parents' size is
     under the limit, else joined with a shuffle on the node key.
     """
-    moves = children.filter((F.col("ordinal") == 0) & (F.size("open_ords") > 0)).select(
-        "_g", F.col("parent_id").alias("node_id"), "open_ords", F.col("edge_attr_idx").alias("split_idx"), "branching")
+    moves = children.filter((F.col("ordinal") == 0) & F.exists("open_kids", lambda is_open: is_open)).select(
+        "_g", F.col("parent_id").alias("node_id"), F.col("node_id").alias("first_kid"), "open_kids", F.col("edge_attr_idx").alias("split_idx"))
     moved = rows.join(_small(moves, parents_bytes), ["_g", "node_id"]).withColumn(
         "ord", F.element_at("vals", F.col("split_idx") + 1)
     )
-    return moved.filter(F.array_contains("open_ords", F.col("ord"))).select(
-        "_g", _child_id("ord").cast(id_type).alias("node_id"), "vals", "label", "weight",
+    return moved.filter(F.element_at("open_kids", F.col("ord") + 1)).select(
+        "_g", (F.col("first_kid") + F.col("ord")).cast(children.schema["node_id"].dataType).alias("node_id"), "vals", "label", "weight",
         F.array_remove("unused", F.col("split_idx")).alias("unused"),
     )
 
@@ -274,15 +280,15 @@ MATERIALIZE_EVERY = 3
 
 
 def grow_trees(store: LevelStore, rows: DataFrame, feature_domains: DataFrame, groups: DataFrame,
-               *, id_type: T.DataType = LONG_ID, max_depth: int | None = None, level_budget: int | None = None,
+               *, id_type: T.DataType | None = LONG_ID, max_depth: int | None = None, level_budget: int | None = None,
                materialize_every: int = MATERIALIZE_EVERY) -> DataFrame | None:
     """Grow every group's tree to completion, resuming from the store's last committed level.
 
     ``rows``: ``_g, vals array<int>, label string, weight bigint, unused array<int>`` (NULL-free, encoded,
     ``unused`` the attributes available at the root). They are read more than once, so they should come from a stored table.
     ``feature_domains``: ``[_g,] attr_idx, attr, values array<string>`` (declared values in
-    order); without ``_g`` the domains are shared by every group. They are small and broadcast.
-    ``groups``: ``_g, branching bigint, unused array<int>``.
+    order); without ``_g`` the domains are shared by every group. Mark them for broadcast if they are small.
+    ``groups``: ``_g, branching bigint, unused array<int>``. ``id_type`` comes from ``id_type_for``.
     Returns the node table with ``_g``, ``path`` and ``ordinal`` alongside the node columns.
     With ``level_budget``, at most that many levels are grown in this call; if the tree is not
     finished by then the call returns None and a later call with the same store continues.
@@ -294,10 +300,9 @@ def grow_trees(store: LevelStore, rows: DataFrame, feature_domains: DataFrame, g
     one plan: rows and nodes depend on each other, so such a plan doubles with every level.
     """
     if not store.levels("nodes"):
-        root_rows = rows.withColumn("node_id", F.lit(0).cast(id_type))
-        store.write_nodes(0, _root_nodes(root_rows, groups, id_type, max_depth))
+        store.write_nodes(0, _root_nodes(rows, groups, id_type or LONG_ID, max_depth))
     first = depth = store.levels("nodes")[-1]
-    level_rows, cached = _rebuild_rows(store, rows, depth, id_type), []
+    level_rows, cached = _rebuild_rows(store, rows, depth, id_type or LONG_ID), []
     try:
         while (size := store.open_bytes(depth)) is not None:
             if level_budget is not None and depth - first >= level_budget:
@@ -305,12 +310,15 @@ def grow_trees(store: LevelStore, rows: DataFrame, feature_domains: DataFrame, g
             cached.append(level_rows := level_rows.persist(StorageLevel.MEMORY_AND_DISK))
             counts = level_counts(level_rows).repartition("_g", "node_id")
             frontier = store.read_nodes(depth).filter("is_open")
+            children = _grow_level(frontier, counts, feature_domains, id_type, max_depth, size)
+            if id_type is None:
+                children = _count_on(children, store.read_nodes(depth))
             depth += 1
-            store.write_nodes(depth, _grow_level(frontier, counts, feature_domains, id_type, max_depth, size))
+            store.write_nodes(depth, children)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             if store.open_bytes(depth) is not None:
-                level_rows = _advance_rows(level_rows, store.read_nodes(depth), size, id_type)
+                level_rows = _advance_rows(level_rows, store.read_nodes(depth), size)
                 if depth % materialize_every == 0:
                     level_rows = store.write_rows(depth, level_rows)
     finally:
@@ -329,7 +337,7 @@ def _rebuild_rows(store: LevelStore, rows: DataFrame, depth: int, id_type: T.Dat
         rows = rows.join(_small(open_roots, store.open_bytes(0)), "_g", "left_semi").withColumn("node_id", F.lit(0).cast(id_type))
     for d in range(start, depth):
         if store.open_bytes(d) is not None:
-            rows = _advance_rows(rows, store.read_nodes(d + 1), store.open_bytes(d), id_type)
+            rows = _advance_rows(rows, store.read_nodes(d + 1), store.open_bytes(d))
     return rows.select("_g", "node_id", "vals", "label", "weight", "unused")
 
 
