@@ -34,18 +34,24 @@ def pack_documents(docs: DataFrame, window: int = 1024, end_id: int = 0, ranks_p
     ``sequence_id`` (the window) and ``offset`` in it. Pieces fill a window from 0 without gaps.
     Repeated rows and rows with a null ``doc_id`` are packed like any other. An empty table
     gives an empty result.
+
+    ``docs`` may say in ``stretch`` (a number from 0 to 2^36 - 1) to which part of an ordered stream a document belongs.
+    Then a window holds documents of one stretch only, and ``sequence_id`` follows the order of stretches.
+    A stretch is packed by one task, so it should have some thousands of documents. Where ``stretch`` is absent or
+    null, documents are spread at random.
     """
     pieces = keep(_pieces(docs, window, end_id, ranks_path or default_ranks()), "pieces")
     tasks = 1 + pieces.count() // TASK_PIECES
+    spread = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(tasks))
 
     def place(task: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
         number, pieces["offset"] = pack_lengths(pieces["length"].to_numpy(), window)
-        pieces["sequence_id"] = number * tasks + task[0]
+        pieces["sequence_id"] = number + (task[0] << 27)
         return pieces.drop(columns="task")
 
     # pandas would turn ids beside a null into floats, so they pass as text
-    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(tasks))).withColumn("doc_id", F.col("doc_id").cast("string"))
+    return (pieces.withColumn("task", F.coalesce("stretch", spread)).drop("stretch").withColumn("doc_id", F.col("doc_id").cast("string"))
             .groupBy("task").applyInPandas(place, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, offset long, sequence_id long")
             .select(F.col("doc_id").cast("long"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
@@ -60,11 +66,12 @@ def _pieces(docs: DataFrame, window: int, end_id: int, ranks_path: str) -> DataF
         encoder = TextEncoder(ranks_path)
         for batch in portions(batches):
             found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, text, stretch in zip(batch["doc_id"].to_pylist(), batch["text"], batch["stretch"].to_pylist()):
                 ids = encoder.encode(text.as_py(), end_id)
-                found += [(doc_id, at, n, zlib.crc32(ids[at : at + n].data), len(ids)) for at, n in cut(len(ids), window)]
+                found += [(doc_id, at, n, zlib.crc32(ids[at : at + n].data), len(ids), stretch) for at, n in cut(len(ids), window)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "stretch"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    stretch = F.col("stretch") if "stretch" in docs.columns else F.lit(None)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), stretch.cast("long").alias("stretch")).mapInArrow(
+        encode, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, stretch long")

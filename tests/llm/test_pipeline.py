@@ -40,6 +40,15 @@ def test_documents_made_up_of_repeated_lines_go(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 3: "Another line"}
 
 
+def test_windows_follow_the_stored_order(spark, monkeypatch):
+    monkeypatch.setattr(P, "STRETCH", 50)
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), (F.col("id") % 90).cast("int")).alias("text"))
+    stored = P.keep(docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"), "stream")
+    windows = P.pack_windows(spark, stored, "").groupBy("sequence_id").agg(F.min("doc_id"), F.max("doc_id")).orderBy("sequence_id").collect()
+    assert len(windows) > 20 and all(last - first < 50 for _, first, last in windows)
+    assert all(before[1] - after[2] < 50 for before, after in zip(windows, windows[1:]))
+
+
 def test_repeats_of_a_document_lie_an_epoch_apart(spark):
     rows = [(i, f"text {i}", "big" if i < 400 else "small") for i in range(420)] + [(None, "a", "big"), (None, "b", "big")]
     got = P.keep(P.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), ""), "mixed").collect()
