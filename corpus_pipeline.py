@@ -6,6 +6,7 @@ read again as the next stage's documents. All but the last return the columns of
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from quercus.llm.near_duplicates import near_duplicates
 from quercus.llm.packing import pack_documents
 from quercus.llm.tables import keep, table
 
+#: Documents that are packed together, so that windows keep to the order of the stream.
+STRETCH = 10_000
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or come from a host of mostly failing ones.
@@ -60,7 +64,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in windows of 1024."""
+    """Place the tokens of every document in windows of 1024, which follow the order of the stored documents.
+
+    The order is that of the files and of the rows in them. Documents that do not come straight from files have none.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    try:
+        docs = docs.select("doc_id", "text", (part * 65536 + F.floor(F.col("_metadata.row_index") / STRETCH)).alias("stretch"))
+    except AnalysisException:
+        docs = docs.select("doc_id", "text")
     return pack_documents(docs)
 
 
