@@ -1,5 +1,6 @@
 """Training from files, feeds that arrive in any order, and results free of session settings."""
 
+import datetime as dt
 import hashlib
 import os
 
@@ -68,6 +69,37 @@ def test_streamed_outcomes_and_counts_do_not_depend_on_arrival(spark, shuffled,
         rows_of(PJ.merge_shard_counts(spark, shuffled).collect(), cols)
 
 
+def test_later_records_move_a_parcel_between_cells(spark, scratch):
+    feeds, out, noon = os.path.join(scratch, "feeds"), os.path.join(scratch, "r"), dt.datetime(2026, 1, 1, 12)
+    domains = {"carrier": "a, b", "service": "s", "origin_zone": "z1, z2", "dest_zone": "z1", "weight_band": "light, heavy",
+               "packaging": "box", "insured": "yes, no", "weekday": "mon", "Class values": "delivered, late"}
+    header = ["Name File: parcels", *(f"{name}: {values}" for name, values in domains.items())]
+
+    def deliver(name, rows, columns):
+        spark.createDataFrame(rows, columns).write.mode("append").parquet(f"{feeds}/{name}.parquet")
+
+    def parcels(ids):
+        deliver("parcels", [(k, 1, "abx"[k % 3], "s", f"z{1 + k % 2}", "z1", 10 + 9000 * (k % 2), "box", "yes", "mon", noon, noon) for k in ids],
+                "parcel_id long, sender_id long, carrier string, service string, origin_zone string, dest_zone string, weight_g long, "
+                "packaging string, insured string, weekday string, shipped_at timestamp, loaded_at timestamp")
+
+    def outcomes(records):
+        deliver("parcel_events", [(k, outcome, noon + dt.timedelta(days=day), "scan") for k, outcome, day in records],
+                "parcel_id long, outcome string, recorded_at timestamp, source string")
+
+    deliver("schema_lines", [(100, "parcels.names", n, line) for n, line in enumerate(header, 1)], "dataset_id long, file_name string, line_no long, line string")
+    batches = [(range(40), [(k, "late", 1) for k in range(60)]),
+               (range(30, 60), [(k, ("delivered", None, "late")[k % 3], k % 4) for k in range(0, 60, 2)]),
+               (range(5), [(k, "delivered", 9) for k in range(1, 60, 7)])]
+    for n, (ids, records) in enumerate(batches):
+        parcels(ids)
+        outcomes(records)
+        for _ in range(2):
+            got = rows_of(SJ.stream_root_class_counts(spark, feeds, out).collect(), ["attr", "value", "label", "n"])
+            assert got and got == rows_of(PJ.merge_shard_counts(spark, feeds).collect(), ["attr", "value", "label", "n"])
+        assert f"parcels-{n}" in os.listdir(f"{out}/_commits")
+
+
 def test_a_rewritten_header_counts_at_once(spark, shuffled, scratch):
     headers, parcels = (spark.read.parquet(os.path.join(shuffled, f"{t}.parquet")) for t in ("schema_lines", "parcels"))
     parcels.write.parquet(os.path.join(scratch, "parcels.parquet"))
