@@ -42,6 +42,17 @@ def test_car_table_from_files(spark, scratch):
     assert written.split("\n", 1)[1] == f"\n---new tree---\n\n{tree}\n---end tree---"
 
 
+def test_report_lines_are_rendered_once_and_stored(spark, scratch):
+    header, data, out = (os.path.join(scratch, n) for n in ("small.names", "small.data", "out"))
+    with open(header, "w") as f:
+        f.write("Name File: small\nsize: low, high\nClass values: no, yes\n")
+    with open(data, "w") as f:
+        f.write("low,no\nhigh,yes\n")
+    report = TJ.train_tree_from_files(spark, header, [data], out)
+    stored = spark.read.parquet(f"{latest_version(spark, out)}/lines")
+    assert sorted(report.collect()) == sorted(stored.collect()) and report.inputFiles() == stored.inputFiles()
+
+
 def test_bad_lines_are_counted_in_full(spark, scratch):
     header, data = os.path.join(scratch, "car.names"), os.path.join(scratch, "car.data")
     with open(header, "w", newline="") as f:
